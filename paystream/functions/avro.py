@@ -9,10 +9,13 @@ without reading the bytes before them.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import struct
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType,
@@ -21,6 +24,10 @@ from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType,
 
 from paystream.functions.binary import double_le, varint, zigzag
 
+# The Arrow UDFs below travel to Python workers by value, so executors need
+# no copy of this package to decode.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPARK_TYPES = {
     "string": StringType(), "long": LongType(), "int": IntegerType(),
     "double": DoubleType(), "float": FloatType(), "boolean": BooleanType(),

@@ -9,15 +9,22 @@ and anything the runtime rejects is quarantined with its reason.
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paystream.functions.binary import varint
 
+# The Arrow UDFs below travel to Python workers by value, so executors need
+# no copy of this package to decode.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # proto3 tags of the two string fields: (field number << 3) | wire type 2.
 CONTENT_TAG = "0A"
 DATE_TIME_TAG = "12"

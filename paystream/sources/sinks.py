@@ -35,7 +35,7 @@ def read_changelog(spark: SparkSession, folder: str, schema: StructType | None =
 def fold_changelog(log: DataFrame, key: list[str], order: list[str] | None = None) -> DataFrame:
     """Last update per key: the row of the highest batch (and ``order`` inside it)."""
     order = order or []
-    cols = [c for c in log.columns if c not in key]
+    cols = [c for c in log.columns if c not in key and c != BATCH]
     pick = F.struct(F.col(BATCH), *[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in cols])
     latest = log.groupBy(*key).agg(F.max(pick).alias("_last"))
     return latest.select(*key, *[F.col(f"_last._v_{c}").alias(c) for c in cols])

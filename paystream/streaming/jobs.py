@@ -346,11 +346,14 @@ def text_ingest_stream_job(spark: SparkSession, folder: str, out: str,
 
 def register_streams(spark: SparkSession, source: str,
                      names: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Register the payment and account logs as streaming views for SQL."""
+    """Register the payment and account logs as streaming views for SQL.
+
+    The views hold records: copies of a log position are dropped first.
+    """
     names = names or {"card_payments": "payments_stream", "account_updates": "accounts_stream"}
     views = {}
     for table, view in names.items():
-        df = stream_table(spark, source, table)
+        df = unique_records(stream_table(spark, source, table))
         df.createOrReplaceTempView(view)
         views[view] = df
     return views

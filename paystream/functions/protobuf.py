@@ -43,25 +43,22 @@ def encode_message(content: Column, date_time: Column) -> Column:
 
 # ---------------------------------------------------------------- decoding
 
-_MESSAGE_CLASS = None
-
-
 def _message_class():
-    global _MESSAGE_CLASS
-    if _MESSAGE_CLASS is None:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-        fdp = descriptor_pb2.FileDescriptorProto(
-            name="paystream_test_message.proto", package="paystream", syntax="proto3")
-        msg = fdp.message_type.add(name="TestMessage")
-        for name, number, json_name in (("content", 1, "content"), ("date_time", 2, "dateTime")):
-            msg.field.add(name=name, number=number, json_name=json_name,
-                          type=descriptor_pb2.FieldDescriptorProto.TYPE_STRING,
-                          label=descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL)
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(fdp)
-        _MESSAGE_CLASS = message_factory.GetMessageClass(
-            pool.FindMessageTypeByName("paystream.TestMessage"))
-    return _MESSAGE_CLASS
+    """The test message's class, built from a descriptor made in code.
+
+    Built once per Arrow batch (descriptors cannot travel to workers).
+    """
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    fdp = descriptor_pb2.FileDescriptorProto(
+        name="paystream_test_message.proto", package="paystream", syntax="proto3")
+    msg = fdp.message_type.add(name="TestMessage")
+    for name, number, json_name in (("content", 1, "content"), ("date_time", 2, "dateTime")):
+        msg.field.add(name=name, number=number, json_name=json_name,
+                      type=descriptor_pb2.FieldDescriptorProto.TYPE_STRING,
+                      label=descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL)
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fdp)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("paystream.TestMessage"))
 
 
 MESSAGE_STRUCT = StructType([StructField("status", StringType()),
@@ -72,10 +69,9 @@ _MESSAGE_ARROW = pa.struct([("status", pa.string()), ("reason", pa.string()),
                             ("content", pa.string()), ("date_time", pa.string())])
 
 
-def parse_message(data: bytes) -> tuple[str, str]:
+def parse_message(data: bytes, cls=None) -> tuple[str, str]:
     """(content, date_time) of one message; raises ``ValueError`` if it does not parse."""
-    cls = _message_class()
-    m = cls()
+    m = (cls or _message_class())()
     try:
         m.ParseFromString(data)
     except Exception as e:
@@ -84,6 +80,7 @@ def parse_message(data: bytes) -> tuple[str, str]:
 
 
 def _decode_messages(bodies: pa.Array) -> pa.Array:
+    cls = _message_class()
     status, reason, content, dt = [], [], [], []
     for b in bodies.to_pylist():
         st, why, c, d = "ok", None, None, None
@@ -91,7 +88,7 @@ def _decode_messages(bodies: pa.Array) -> pa.Array:
             st = "tombstone"
         else:
             try:
-                c, d = parse_message(b)
+                c, d = parse_message(b, cls)
             except ValueError as e:
                 st, why = "rejected", str(e)
         status.append(st)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -58,3 +60,12 @@ def flow_metrics() -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("deleted")).alias("tombstones"),
             F.max("event_ts").alias("max_event_ts")]
+
+
+def log_sample(df: DataFrame, what: str, n: int = 5,
+               logger: logging.Logger | None = None) -> None:
+    """Log at most ``n`` rows of ``df`` - a bounded peek, never the whole data."""
+    log = logger or logging.getLogger("paystream")
+    if log.isEnabledFor(logging.INFO):
+        for row in df.limit(n).collect():
+            log.info("%s: %s", what, row.asDict())

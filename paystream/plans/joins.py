@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators.joins import fk_join, hot_keys, interval_join
 from paystream.operators.records import live_records
-from paystream.plans.tables import current_accounts_of, current_payments_of
+from paystream.operators.tables import current_table
 from paystream.sources.logs import read_table
 
 # Field order of the joined record (account fields, then payment fields).
@@ -32,15 +32,17 @@ def join_current_tables(payments: DataFrame, accounts: DataFrame,
     an older version of a renamed account).  Accounts holding many payments
     are split across tasks.
     """
-    pays = current_payments_of(payments.select(
+    pays = current_table(payments.select(
         "payment_id", "account_id", "card_number", "card_type", "amount",
-        "event_ts", "log_partition", "log_offset", "deleted")).select(
+        "log_offset", "deleted"), "payment_id").select(
         F.col("payment_id").alias("transactionId"),
         F.col("account_id").alias("payAccountId"),
         F.col("card_number").alias("cardNumber"),
         F.col("card_type").alias("cardType"),
         "amount")
-    accts = current_accounts_of(accounts).select(
+    accts = current_table(accounts.select(
+        "account_id", "surname", "lastname", "street", "city", "log_offset", "deleted"),
+        "account_id").select(
         F.col("account_id").alias("accountId"), "surname", "lastname", "street", "city")
     if lastname is not None:
         accts = accts.where(F.col("lastname") == F.lit(lastname))

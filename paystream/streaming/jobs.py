@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.operators.records import unique_records
-from paystream.operators.routing import flow_metrics
+from paystream.operators.routing import flow_metrics, log_sample
 from paystream.operators.tables import latest_by_key
 from paystream.plans import aggregates, formats, payments
 from paystream.sources.logs import stream_table
@@ -123,7 +123,9 @@ def flow_metrics_stream_job(spark, source, out, **kw):
     """
     def transform(df: DataFrame) -> DataFrame:
         return df.observe("payment_flow", *flow_metrics())
-    return append_stream_job(spark, source, out, transform, **kw)
+    query = append_stream_job(spark, source, out, transform, **kw)
+    log_sample(spark.read.parquet(f"{out}/data"), "payment flow sample")
+    return query
 
 
 # ---------------------------------------------------------------- aggregates

@@ -17,6 +17,7 @@ from paystream.plans.joins import JOINED_COLUMNS
 from paystream.session import job_dir
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs
+from paystream.streaming.no_grace import no_grace_stream_job
 from paystream.streaming.table_join import change_events, run_table_join
 
 
@@ -103,3 +104,11 @@ def final_events(events: DataFrame) -> DataFrame:
     """Fold change events to the current result (last event per transaction)."""
     folded = fold_changelog(events, ["transactionId"])
     return folded.where(F.col("op") == "upsert").select(*JOINED_COLUMNS)
+
+
+def per_minute_counts_no_grace_stream(spark: SparkSession, folder: str,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Final no-grace counts of the stateful stream (equal to the batch job's)."""
+    out = job_dir(spark, "no_grace", fresh=True)
+    no_grace_stream_job(spark, folder, out, max_files_per_trigger=max_files_per_trigger)
+    return fold_changelog(read_changelog(spark, f"{out}/counts"), ["card_type", "window_start"])

@@ -28,6 +28,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
 
 from paystream.operators.joins import fk_join
 from paystream.operators.records import unique_records
+from paystream.operators.routing import log_sample
 from paystream.operators.tables import latest_by_key
 from paystream.plans.joins import JOINED_COLUMNS
 from paystream.sources.logs import stream_table
@@ -121,6 +122,8 @@ class TableJoinState:
                              for c in JOINED_COLUMNS if c != "transactionId"]))
         events = upserts.unionByName(deletes).select(*EVENT.names)
         write_batch(events, self.path("events"), n)
+        log_sample(read_changelog(spark, f"{self.path('events')}/batch_id={n}"),
+                   f"join events of batch {n}")
 
         kept = r_prev.join(affected.withColumnRenamed("payment_id", "transactionId"),
                            "transactionId", "left_anti")

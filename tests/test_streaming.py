@@ -156,3 +156,8 @@ def test_interval_sums_in_two_stages(spark, replay, sf0001):
     jobs.interval_sum_stream_job(spark, replay, out, delay="3650 days", max_files_per_trigger=1)
     folded = fold_changelog(read_changelog(spark, f"{out}/sums"), ["account_id"])
     assert_same(folded, sf0001, joins.ACCOUNT_INTERVAL_PAYMENT_SUMS_SQL)
+
+
+def test_no_grace_stream_equals_batch(spark, replay, sf0001):
+    got = replays.per_minute_counts_no_grace_stream(spark, replay, max_files_per_trigger=1)
+    assert_same(got, sf0001, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)

@@ -18,14 +18,15 @@ from paystream.session import job_dir
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs
 from paystream.streaming.no_grace import no_grace_stream_job
-from paystream.streaming.table_join import change_events, run_table_join
+from paystream.streaming.state_join import run_state_join
+from paystream.streaming.table_join import change_events
 
 
 def fischer_join_change_events(spark: SparkSession, folder: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Upserts and deletes of the last-name join, with the batch that emitted them."""
     out = job_dir(spark, "fischer_join", fresh=True)
-    run_table_join(spark, folder, out, "Fischer", max_files_per_trigger)
+    run_state_join(spark, folder, out, "Fischer", max_files_per_trigger)
     return change_events(spark, out)
 
 
@@ -33,7 +34,7 @@ def payments_with_accounts_change_events(spark: SparkSession, folder: str,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upserts and deletes of the full payment-account join, batch by batch."""
     out = job_dir(spark, "payment_account_join", fresh=True)
-    run_table_join(spark, folder, out, None, max_files_per_trigger)
+    run_state_join(spark, folder, out, None, max_files_per_trigger)
     return change_events(spark, out)
 
 

@@ -1,0 +1,245 @@
+"""The payment-account join kept current in Spark's state store.
+
+Spark joins two streams only as event streams (each row once); a
+table-table join, where an account change re-emits the account's earlier
+payments, needs keyed state.  Two stateful steps keep it, each in the
+RocksDB state store, so a batch touches only the keys it carries:
+
+1. **By payment id.**  The latest version of each payment (highest log
+   offset; older versions arriving later are ignored).  A new version
+   becomes events for the account side: ``put`` to its account, and
+   ``remove`` from the account it left (or on a tombstone).
+2. **By account id (and sub-key).**  The account's current row and a map
+   of the payments that point to it.  An account change re-emits that
+   account's payments; a payment event emits just that payment.  Upserts
+   go out for rows entering or changing, deletes for rows leaving.
+
+An account holding many payments is split into sub-keys: its payments are
+spread by a hash of the payment id, and its account rows are repeated once
+per sub-key, so re-emitting a busy account runs on several tasks.
+
+The two steps run as two queries joined by a staging folder of payment
+events (an exactly-once file sink and source).  Per batch, the second step
+keeps one event per transaction id (an upsert wins, since a payment moving
+between accounts is removed from one and put to the other in one batch) and
+writes it to ``events/batch_id=<n>`` with overwrite, so a retried batch
+replaces its own output.  Folding the events gives the join of the current
+tables.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from paystream.operators.joins import hot_keys, repeat_small_side, salt_large_side
+from paystream.operators.routing import log_sample
+from paystream.plans.joins import JOINED_COLUMNS
+from paystream.sources.logs import read_table, stream_table
+from paystream.sources.sinks import read_changelog, write_batch
+from paystream.streaming.runner import run
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+PAYMENT_EVENT = ("account_id string, payment_id string, kind string, card_number bigint, "
+                 "card_type string, amount double, ord bigint")
+JOIN_EVENT = ("op string, accountId string, surname string, lastname string, street string, "
+              "city string, transactionId string, cardNumber bigint, cardType string, "
+              "amount double")
+
+
+def _same(a, b) -> bool:
+    """Equality that treats NaN as equal to NaN (a re-sent NaN amount is no change)."""
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    return a == b
+
+
+class LatestPayment(StatefulProcessor):
+    """Step 1, keyed by payment id: keep the newest version, emit account-side events."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState(
+            "latest", "account_id string, card_number bigint, card_type string, "
+                      "amount double, log_offset bigint, deleted boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        best = None
+        for r in rows:
+            if best is None or r.log_offset > best.log_offset:
+                best = r
+        prev = self.latest.get() if self.latest.exists() else None
+        if best is None or (prev is not None and prev[4] >= best.log_offset):
+            return iter([])
+        self.latest.update((best.account_id, best.card_number, best.card_type, best.amount,
+                            best.log_offset, bool(best.deleted)))
+        pid = key[0]
+        old_acct = prev[0] if prev is not None and not prev[5] else None
+        new_acct = best.account_id if not best.deleted else None
+        out = []
+        if old_acct is not None and old_acct != new_acct:
+            out.append(Row(account_id=old_acct, payment_id=pid, kind="remove", card_number=None,
+                           card_type=None, amount=None, ord=best.log_offset))
+        if new_acct is not None:
+            unchanged = (old_acct == new_acct and _same(prev[1], best.card_number)
+                         and _same(prev[2], best.card_type) and _same(prev[3], best.amount))
+            if not unchanged:
+                out.append(Row(account_id=new_acct, payment_id=pid, kind="put",
+                               card_number=best.card_number, card_type=best.card_type,
+                               amount=best.amount, ord=best.log_offset))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
+
+
+class AccountPayments(StatefulProcessor):
+    """Step 2, keyed by (account id, sub-key): the account row and its payments."""
+
+    def __init__(self, lastname: str | None):
+        self.lastname = lastname
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.account = handle.getValueState(
+            "account", "surname string, lastname string, street string, city string, "
+                       "ord bigint, deleted boolean")
+        self.payments = handle.getMapState(
+            "payments", "payment_id string",
+            "card_number bigint, card_type string, amount double, ord bigint")
+
+    def _visible(self, acct) -> bool:
+        return (acct is not None and not acct[5]
+                and (self.lastname is None or acct[1] == self.lastname))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        account_id = key[0]
+        best_acct, events = None, {}
+        for r in rows:
+            if r.side == "a":
+                if best_acct is None or r.ord > best_acct.ord:
+                    best_acct = r
+            else:
+                cur = events.get(r.payment_id)
+                if cur is None or r.ord > cur.ord:
+                    events[r.payment_id] = r
+        old = self.account.get() if self.account.exists() else None
+        new = old
+        if best_acct is not None and (old is None or best_acct.ord > old[4]):
+            new = (best_acct.surname, best_acct.lastname, best_acct.street, best_acct.city,
+                   best_acct.ord, bool(best_acct.deleted))
+            self.account.update(new)
+        old_vis, new_vis = self._visible(old), self._visible(new)
+        account_changed = old_vis != new_vis or (
+            new_vis and any(not _same(a, b) for a, b in zip(old[:4], new[:4])))
+
+        changes = {}
+        for pid, ev in events.items():
+            before = self.payments.getValue((pid,))
+            if before is not None and before[3] >= ev.ord:
+                continue
+            if ev.kind == "put":
+                after = (ev.card_number, ev.card_type, ev.amount, ev.ord)
+                self.payments.updateValue((pid,), after)
+            else:
+                after = None
+                if before is not None:
+                    self.payments.removeKey((pid,))
+            changes[pid] = (before, after)
+
+        def upsert(pid, entry):
+            return Row(op="upsert", accountId=account_id, surname=new[0], lastname=new[1],
+                       street=new[2], city=new[3], transactionId=pid, cardNumber=entry[0],
+                       cardType=entry[1], amount=entry[2])
+
+        def delete(pid):
+            return Row(op="delete", accountId=None, surname=None, lastname=None, street=None,
+                       city=None, transactionId=pid, cardNumber=None, cardType=None, amount=None)
+
+        out = []
+        if account_changed:
+            for (pid,), entry in self.payments.iterator():
+                out.append(upsert(pid, entry) if new_vis else delete(pid))
+            if old_vis:
+                out += [delete(pid) for pid, (before, after) in changes.items()
+                        if after is None and before is not None]
+        elif new_vis:
+            for pid, (before, after) in changes.items():
+                if after is not None:
+                    out.append(upsert(pid, after))
+                elif before is not None:
+                    out.append(delete(pid))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
+
+
+def payment_events(payments_stream: DataFrame) -> DataFrame:
+    """Step 1 over a payment changelog stream."""
+    return (payments_stream.select("payment_id", "account_id", "card_number", "card_type",
+                                   "amount", "log_offset", "deleted")
+            .groupBy("payment_id")
+            .transformWithState(LatestPayment(), PAYMENT_EVENT, "Append", "None"))
+
+
+def join_events(events_stream: DataFrame, accounts_stream: DataFrame,
+                lastname: str | None, hot: dict | None = None) -> DataFrame:
+    """Step 2 over the staged payment events and the account changelog stream."""
+    pays = salt_large_side(events_stream, "account_id", hot or {}, ["payment_id"]).select(
+        "account_id", "_salt", F.lit("p").alias("side"), "payment_id", "kind", "card_number",
+        "card_type", "amount", "ord",
+        *[F.lit(None).cast("string").alias(c) for c in ("surname", "lastname", "street", "city")],
+        F.lit(None).cast("boolean").alias("deleted"))
+    accts = repeat_small_side(accounts_stream.where(F.col("account_id").isNotNull()),
+                              "account_id", hot or {}).select(
+        "account_id", "_salt", F.lit("a").alias("side"),
+        F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("bigint").alias("card_number"),
+        F.lit(None).cast("string").alias("card_type"), F.lit(None).cast("double").alias("amount"),
+        F.col("log_offset").alias("ord"), "surname", "lastname", "street", "city", "deleted")
+    return (pays.unionByName(accts).groupBy("account_id", "_salt")
+            .transformWithState(AccountPayments(lastname), JOIN_EVENT, "Append", "None"))
+
+
+def one_event_per_key(events: DataFrame) -> DataFrame:
+    """One event per transaction id per batch; an upsert wins over a delete."""
+    pick = F.max_by(F.struct(*[F.col(c) for c in events.columns]), F.col("op") == "upsert")
+    return events.groupBy("transactionId").agg(pick.alias("_e")).select(
+        *[F.col(f"_e.{c}").alias(c) for c in events.columns])
+
+
+def run_state_join(spark: SparkSession, source: str, folder: str, lastname: str | None = None,
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   hot: dict | None = None, rows_per_task: int = 2_000_000):
+    """Run both steps over the logs in ``source``; events and checkpoints go under ``folder``.
+
+    ``hot`` maps busy accounts to their number of sub-keys; by default it is
+    measured once from the payment log present at start.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    if hot is None:
+        try:
+            hot = hot_keys(read_table(spark, source, "card_payments").select("account_id"),
+                           "account_id", rows_per_task)
+        except Exception:
+            hot = {}
+    staged = f"{folder}/payment_events"
+    step1 = payment_events(stream_table(spark, source, "card_payments", max_files_per_trigger))
+    q1 = run(step1.writeStream.format("parquet").option("path", staged).outputMode("append"),
+             f"{folder}/_checkpoint_payments", available_now)
+    staged_stream = spark.readStream.schema(PAYMENT_EVENT).parquet(staged)
+    step2 = join_events(staged_stream,
+                        stream_table(spark, source, "account_updates", max_files_per_trigger),
+                        lastname, hot)
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        write_batch(one_event_per_key(events), f"{folder}/events", batch_id)
+        log_sample(read_changelog(spark, f"{folder}/events/batch_id={batch_id}"),
+                   f"join events of batch {batch_id}")
+
+    q2 = run(step2.writeStream.foreachBatch(write), f"{folder}/_checkpoint_accounts", available_now)
+    return q1, q2

@@ -59,9 +59,9 @@ def encode_field(col: Column, avro_type: str) -> Column:
     """Avro binary form of one value as a Spark expression."""
     if avro_type == "string":
         data = col.cast("binary")
-        return F.concat(varint(zigzag(F.octet_length(data))), data)
+        return F.concat(varint(zigzag(F.octet_length(data)), 5), data)
     if avro_type == "bytes":
-        return F.concat(varint(zigzag(F.octet_length(col))), col)
+        return F.concat(varint(zigzag(F.octet_length(col)), 5), col)
     if avro_type in ("long", "int"):
         return varint(zigzag(col))
     if avro_type == "double":

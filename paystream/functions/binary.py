@@ -20,13 +20,17 @@ def _hex_byte(b: Column) -> Column:
     return F.lpad(F.hex(b), 2, "0")
 
 
-def varint(z: Column) -> Column:
-    """Base-128 varint of a 64-bit value read as unsigned, least significant group first."""
+def varint(z: Column, max_bytes: int = 10) -> Column:
+    """Base-128 varint of a 64-bit value read as unsigned, least significant group first.
+
+    ``max_bytes`` bounds the encoded size (10 for any 64-bit value, 5 for
+    values below 2^35 such as lengths), keeping the generated code small.
+    """
     z = z.cast("bigint")
     parts = []
-    for i in range(10):
+    for i in range(max_bytes):
         chunk = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < max_bytes - 1 else F.lit(False)
         byte = F.when(more, (chunk.bitwiseAND(0x7F)).bitwiseOR(0x80)).otherwise(chunk.bitwiseAND(0x7F))
         present = F.lit(True) if i == 0 else (chunk != 0)
         parts.append(F.when(present, _hex_byte(byte)).otherwise(F.lit("")))

@@ -32,7 +32,7 @@ DATE_TIME_TAG = "12"
 
 def _string_field(tag_hex: str, value: Column) -> Column:
     data = value.cast("binary")
-    enc = F.concat(F.unhex(F.lit(tag_hex)), varint(F.octet_length(data)), data)
+    enc = F.concat(F.unhex(F.lit(tag_hex)), varint(F.octet_length(data), 5), data)
     return F.when(F.coalesce(F.octet_length(data), F.lit(0)) > 0, enc).otherwise(F.unhex(F.lit("")))
 
 

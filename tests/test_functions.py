@@ -150,3 +150,10 @@ def test_avro_record_round_trip(spark):
         avro.decode_body(bytes(enc[0].b)[:-1], fields)
     with pytest.raises(ValueError):
         avro.decode_body(bytes(enc[0].b) + b"\x00", fields)
+
+
+@pytest.mark.parametrize("n", [0, 127, 128, 16383, 16384, 2 ** 21, 2 ** 28 - 1, 2 ** 31 - 1])
+def test_short_varint_for_lengths(spark, n):
+    full = spark.range(1).select(varint(F.lit(n).cast("bigint"))).first()[0]
+    short = spark.range(1).select(varint(F.lit(n).cast("bigint"), 5)).first()[0]
+    assert bytes(full) == bytes(short)

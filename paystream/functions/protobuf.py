@@ -167,3 +167,16 @@ def message_json(content: Column, date_time: Column) -> Column:
     """Protobuf's JSON form: camel-case names, empty strings omitted (``{}`` if both are)."""
     return F.to_json(F.struct(F.nullif(content, F.lit("")).alias("content"),
                               F.nullif(date_time, F.lit("")).alias("dateTime")))
+
+
+def remap_json(doc: Column, schema: str, fields: dict[str, Column]) -> Column:
+    """Build a JSON document from a parsed one: copy its fields, then set ``fields``.
+
+    ``schema`` (DDL) names the fields copied from ``doc``; each entry of
+    ``fields`` adds or replaces one field with a computed value (for example
+    a time stamp).  Fields that end up null are left out of the document.
+    """
+    parsed = F.from_json(doc, schema)
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    copied = [parsed.getField(n).alias(n) for n in names if n not in fields]
+    return F.to_json(F.struct(*copied, *[c.alias(n) for n, c in fields.items()]))

@@ -69,3 +69,15 @@ def stream_topic(spark: SparkSession, servers: str, topic: str,
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("event_ts"))
+
+
+def register_views(spark: SparkSession, folder: str,
+                   names: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Name tables for SQL: ``{table: view}``, by default each table under its own name."""
+    names = names or {t: t for t in TABLES}
+    views = {}
+    for table, view in names.items():
+        df = read_table(spark, folder, table)
+        df.createOrReplaceTempView(view)
+        views[view] = df
+    return views

@@ -157,3 +157,24 @@ def test_short_varint_for_lengths(spark, n):
     full = spark.range(1).select(varint(F.lit(n).cast("bigint"))).first()[0]
     short = spark.range(1).select(varint(F.lit(n).cast("bigint"), 5)).first()[0]
     assert bytes(full) == bytes(short)
+
+
+def test_stable_key_and_remap(spark):
+    from paystream.functions.keys import stable_key
+    from paystream.functions.protobuf import remap_json
+    df = spark.createDataFrame([("a", 1, '{"content": "hi", "x": 1}'), ("a", None, '{"x": 2}')],
+                               "s string, n int, doc string")
+    rows = df.select(stable_key(F.col("s"), F.col("n")).alias("k"),
+                     remap_json(F.col("doc"), "content string",
+                                {"date_time": F.lit("2026-03-04 12:00:00")}).alias("j")).collect()
+    assert rows[0].k != rows[1].k and len(rows[0].k) == 32
+    assert rows[0].k == df.select(stable_key(F.col("s"), F.col("n"))).first()[0]
+    assert rows[0].j == '{"content":"hi","date_time":"2026-03-04 12:00:00"}'
+    assert rows[1].j == '{"date_time":"2026-03-04 12:00:00"}'
+
+
+def test_batch_views_for_sql(spark, sf0001):
+    from paystream.sources.logs import register_views
+    register_views(spark, sf0001, {"card_payments": "payments_view"})
+    n = spark.sql("SELECT count(*) FROM payments_view WHERE NOT deleted").first()[0]
+    assert n > 0

@@ -170,3 +170,12 @@ def test_interval_sums_in_two_stages(spark, replay, sf0001):
 def test_no_grace_stream_equals_batch(spark, replay, sf0001):
     got = replays.per_minute_counts_no_grace_stream(spark, replay, max_files_per_trigger=1)
     assert_same(got, sf0001, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
+
+
+def test_state_join_on_odd_tables(spark, odd, scratch):
+    """Copies, nulls and repeated keys replayed in five batches fold to the batch join."""
+    for t in ["card_payments", "account_updates"]:
+        split_table(odd, t, scratch, 5)
+    out = job_dir(spark, "state_join_odd", fresh=True)
+    run_state_join(spark, scratch, out, "Fischer", max_files_per_trigger=1)
+    assert_same(folded_result(spark, out), odd, joins.FISCHER_PAYMENTS_SQL)

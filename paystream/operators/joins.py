@@ -95,11 +95,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     band_r = F.floor(F.unix_micros(F.col(right_ts)) / F.lit(width_us))
     lft = left.withColumn(BUCKET, band_l)
     rgt = (right.withColumn("_rband", F.explode(F.array(band_r - 1, band_r, band_r + 1))))
-    span = F.expr(f"INTERVAL '{int(within_seconds)}' SECOND")
+    # Compared in epoch microseconds: Spark adds the day part of an interval
+    # in the session time zone, which would bend the bound across DST changes.
+    gap = F.abs(F.unix_micros(F.col(right_ts)) - F.unix_micros(F.col(left_ts)))
     cond = ((F.col(left_key) == F.col(right_key))
             & (F.col(BUCKET) == F.col("_rband"))
-            & (F.col(right_ts) >= F.col(left_ts) - span)
-            & (F.col(right_ts) <= F.col(left_ts) + span))
+            & (gap <= F.lit(width_us)))
     if hot:
         lft = salt_large_side(lft, left_key, hot, spread_by or left.columns)
         rgt = repeat_small_side(rgt, right_key, hot).withColumnRenamed(SALT, "_rsalt")

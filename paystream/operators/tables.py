@@ -8,6 +8,8 @@ last arrival wins even when its event time is older.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,24 @@ def compact_log(df: DataFrame, key: str, order: str = "log_offset") -> DataFrame
     return latest_by_key(df, key, order).select(*df.columns)
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration such as ``"5 minutes"`` or ``"7 days"`` (fixed-length days)."""
+    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day|week)s?\s*", text.lower())
+    if not m:
+        raise ValueError(f"unsupported duration {text!r}")
+    return int(m.group(1)) * _UNIT_SECONDS[m.group(2)] * 1_000_000
+
+
 def expire_by_age(df: DataFrame, as_of: Column, horizon: str = "5 minutes",
                   ts: str = "event_ts") -> DataFrame:
     """Keep records whose time is at or after ``as_of - horizon``.
 
-    ``as_of`` is a Column (a literal or a scalar subquery).  A filter on
-    ``ts`` with a literal bound reaches the Parquet scan as a pushed filter.
+    ``as_of`` is a Column (a literal or a scalar subquery).  The bound is
+    computed in epoch microseconds, so it does not depend on the session
+    time zone.
     """
-    return df.where(F.col(ts) >= as_of - F.expr(f"INTERVAL {horizon}"))
+    bound = F.timestamp_micros(F.unix_micros(as_of) - F.lit(duration_micros(horizon)))
+    return df.where(F.col(ts) >= bound)

@@ -162,20 +162,20 @@ SELECT p.log_partition, p.log_offset, p.payment_id, p.account_id, p.amount, p.ev
        a.log_partition AS account_log_partition, a.log_offset AS account_log_offset,
        a.lastname, a.event_ts AS account_ts
 FROM p LEFT JOIN a ON p.account_id = a.account_id
-  AND a.event_ts BETWEEN p.event_ts - INTERVAL 7 DAY AND p.event_ts + INTERVAL 7 DAY
+  AND abs(epoch_us(a.event_ts) - epoch_us(p.event_ts)) <= 604800000000
 """
 
 FISCHER_PAYMENTS_WITHIN_7_DAYS_SQL = _RECORDS + """
 SELECT p.payment_id, p.account_id, p.card_number, p.card_type, p.amount, p.event_ts,
        p.log_partition, p.log_offset
 FROM p JOIN a ON p.account_id = a.account_id
-  AND a.event_ts BETWEEN p.event_ts - INTERVAL 7 DAY AND p.event_ts + INTERVAL 7 DAY
+  AND abs(epoch_us(a.event_ts) - epoch_us(p.event_ts)) <= 604800000000
 WHERE a.lastname = 'Fischer'
 """
 
 ACCOUNT_INTERVAL_PAYMENT_SUMS_SQL = _RECORDS + """
 SELECT a.account_id, sum(p.amount) AS sum_all_transactions
 FROM p JOIN a ON p.account_id = a.account_id
-  AND a.event_ts BETWEEN p.event_ts - INTERVAL 7 DAY AND p.event_ts + INTERVAL 7 DAY
+  AND abs(epoch_us(a.event_ts) - epoch_us(p.event_ts)) <= 604800000000
 GROUP BY a.account_id
 """

@@ -17,6 +17,7 @@ deduplication state keyed by the position.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,6 +201,23 @@ def recent_count_stream_job(spark, source, out, seconds: int = 60, **kw):
 
 # ---------------------------------------------------------------- stream-stream join
 
+@contextmanager
+def utc_session(spark: SparkSession):
+    """Run with the session time zone set to UTC, then restore it.
+
+    A stream-stream join needs its time bound as interval arithmetic on the
+    event-time columns (that is how Spark finds when state can be dropped),
+    and Spark adds an interval's days in the session time zone; in UTC a day
+    is always 24 hours.  A streaming query keeps the settings it started with.
+    """
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def interval_join_streams(payments_stream: DataFrame, accounts_stream: DataFrame,
                           within: str = "7 days", delay: str = "1 hour",
                           how: str = "left_outer") -> DataFrame:
@@ -233,7 +251,8 @@ def interval_join_stream_job(spark: SparkSession, source: str, out: str, within:
                                    stream_table(spark, source, "account_updates", max_files_per_trigger),
                                    within, delay)
     writer = joined.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
-    return run(writer, _checkpoint(out, checkpoint), available_now)
+    with utc_session(spark):
+        return run(writer, _checkpoint(out, checkpoint), available_now)
 
 
 def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within: str = "7 days",
@@ -248,8 +267,9 @@ def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within:
                                   stream_table(spark, source, "account_updates", max_files_per_trigger),
                                   within, delay, how="inner")
     staged = f"{out}/staged_pairs"
-    run(pairs.writeStream.format("parquet").option("path", staged).outputMode("append"),
-        f"{out}/_checkpoint_join")
+    with utc_session(spark):
+        run(pairs.writeStream.format("parquet").option("path", staged).outputMode("append"),
+            f"{out}/_checkpoint_join")
     schema = spark.read.parquet(staged).schema
     sums = (spark.readStream.schema(schema).parquet(staged)
             .groupBy(F.col("a_account_id").alias("account_id") if "a_account_id" in schema.names

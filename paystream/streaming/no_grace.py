@@ -18,10 +18,13 @@ The state per group is one number, whatever the data volume.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,6 +34,10 @@ from paystream.sources.logs import stream_table
 from paystream.sources.sinks import write_batch
 from paystream.streaming.runner import run
 
+# The stateful functions below travel to Python workers by value, so
+# executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEPT_SCHEMA = "card_type string, log_partition int, log_offset bigint, event_us bigint"
 STATE_SCHEMA = "clock bigint"
 

@@ -29,9 +29,12 @@ tables.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -43,6 +46,10 @@ from paystream.sources.logs import read_table, stream_table
 from paystream.sources.sinks import read_changelog, write_batch
 from paystream.streaming.runner import run
 
+# The stateful functions below travel to Python workers by value, so
+# executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 PAYMENT_EVENT = ("account_id string, payment_id string, kind string, card_number bigint, "

@@ -178,3 +178,15 @@ def test_batch_views_for_sql(spark, sf0001):
     register_views(spark, sf0001, {"card_payments": "payments_view"})
     n = spark.sql("SELECT count(*) FROM payments_view WHERE NOT deleted").first()[0]
     assert n > 0
+
+
+def test_time_texts_ignore_session_zone(spark):
+    ts = dt.datetime(2026, 3, 29, 0, 30, 5, 120000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Zurich")
+    try:
+        row = df.select(iso_local_text(F.col("ts")).alias("iso"),
+                        second_text(F.col("ts")).alias("sec")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.iso, row.sec) == ("2026-03-29T00:30:05.120", "2026-03-29 00:30:05")

@@ -79,7 +79,7 @@ class LatestPayment(StatefulProcessor):
         for r in rows:
             if best is None or r.log_offset > best.log_offset:
                 best = r
-        prev = self.latest.get() if self.latest.exists() else None
+        prev = self.latest.get()
         if best is None or (prev is not None and prev[4] >= best.log_offset):
             return iter([])
         self.latest.update((best.account_id, best.card_number, best.card_type, best.amount,
@@ -133,7 +133,7 @@ class AccountPayments(StatefulProcessor):
                 cur = events.get(r.payment_id)
                 if cur is None or r.ord > cur.ord:
                     events[r.payment_id] = r
-        old = self.account.get() if self.account.exists() else None
+        old = self.account.get()
         new = old
         if best_acct is not None and (old is None or best_acct.ord > old[4]):
             new = (best_acct.surname, best_acct.lastname, best_acct.street, best_acct.city,
@@ -143,19 +143,17 @@ class AccountPayments(StatefulProcessor):
         account_changed = old_vis != new_vis or (
             new_vis and any(not _same(a, b) for a, b in zip(old[:4], new[:4])))
 
+        # Events of one payment arrive in version order (the first step drops
+        # older versions), so each is applied without reading the map first.
         changes = {}
         for pid, ev in events.items():
-            before = self.payments.getValue((pid,))
-            if before is not None and before[3] >= ev.ord:
-                continue
             if ev.kind == "put":
                 after = (ev.card_number, ev.card_type, ev.amount, ev.ord)
                 self.payments.updateValue((pid,), after)
             else:
                 after = None
-                if before is not None:
-                    self.payments.removeKey((pid,))
-            changes[pid] = (before, after)
+                self.payments.removeKey((pid,))
+            changes[pid] = after
 
         def upsert(pid, entry):
             return Row(op="upsert", accountId=account_id, surname=new[0], lastname=new[1],
@@ -166,19 +164,18 @@ class AccountPayments(StatefulProcessor):
             return Row(op="delete", accountId=None, surname=None, lastname=None, street=None,
                        city=None, transactionId=pid, cardNumber=None, cardType=None, amount=None)
 
+        # A payment that left this account is deleted from the result only if
+        # it was visible here; if it moved to a visible account in the same
+        # batch, that account's upsert wins when events are merged per key.
         out = []
         if account_changed:
             for (pid,), entry in self.payments.iterator():
                 out.append(upsert(pid, entry) if new_vis else delete(pid))
             if old_vis:
-                out += [delete(pid) for pid, (before, after) in changes.items()
-                        if after is None and before is not None]
+                out += [delete(pid) for pid, after in changes.items() if after is None]
         elif new_vis:
-            for pid, (before, after) in changes.items():
-                if after is not None:
-                    out.append(upsert(pid, after))
-                elif before is not None:
-                    out.append(delete(pid))
+            for pid, after in changes.items():
+                out.append(upsert(pid, after) if after is not None else delete(pid))
         return iter(out)
 
     def close(self) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.plans import formats, payments, tables
+from paystream.plans.joins import join_current_tables
 from paystream.sources.logs import read_table
 from paystream.sources.sinks import publish_table, write_version
 
@@ -116,3 +117,12 @@ def decode_job(spark: SparkSession, source: str, out: str, topic: str = "payment
     decoded.write.mode("overwrite").partitionBy("status").parquet(out)
     counts = spark.read.parquet(out).groupBy("status").count().collect()
     return {r["status"]: r["count"] for r in counts}
+
+
+def join_snapshot_job(spark: SparkSession, source: str, folder: str,
+                      lastname: str | None = "Fischer", name: str | None = "fischer_payments") -> str:
+    """Store the payment-account join (optionally for one last name) as a new version,
+    keyed by transaction id, and publish it under ``name``."""
+    joined = join_current_tables(read_table(spark, source, "card_payments"),
+                                 read_table(spark, source, "account_updates"), lastname)
+    return write_snapshot(spark, joined.repartition("transactionId"), folder, name)

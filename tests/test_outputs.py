@@ -45,3 +45,9 @@ def test_decode_job_outputs(spark, odd, scratch):
         .dropDuplicates(["topic", "log_partition", "log_offset"]).count()
     assert sum(counts.values()) == raw
     assert counts["ok"] == formats.avro_payments_decode(spark, odd).count()
+
+
+def test_join_snapshot(spark, sf0001, scratch):
+    from paystream.plans import joins
+    outputs.join_snapshot_job(spark, sf0001, f"{scratch}/fischer", name="fischer_test")
+    assert_same(spark.read.table("fischer_test"), sf0001, joins.FISCHER_PAYMENTS_SQL)

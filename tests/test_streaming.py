@@ -179,3 +179,76 @@ def test_state_join_on_odd_tables(spark, odd, scratch):
     out = job_dir(spark, "state_join_odd", fresh=True)
     run_state_join(spark, scratch, out, "Fischer", max_files_per_trigger=1)
     assert_same(folded_result(spark, out), odd, joins.FISCHER_PAYMENTS_SQL)
+
+
+def _two_halves(folder, scratch, tables=("card_payments",)):
+    """A source holding the first half of each table's files, and a function adding the rest."""
+    full, src = os.path.join(scratch, "full"), os.path.join(scratch, "src")
+    for t in tables:
+        split_table(folder, t, full, 4)
+        os.makedirs(os.path.join(src, f"{t}.parquet"))
+
+    def add(parts):
+        for t in tables:
+            for k in parts:
+                name = f"part-{k:03d}.parquet"
+                os.link(os.path.join(full, f"{t}.parquet", name), os.path.join(src, f"{t}.parquet", name))
+    add(range(2))
+    return src, lambda: add(range(2, 4))
+
+
+def test_append_job_resumes_without_loss_or_doubles(spark, sf0001, scratch):
+    src, add_rest = _two_halves(sf0001, scratch)
+    out = os.path.join(scratch, "out")
+    jobs.high_value_stream_job(spark, src, out, max_files_per_trigger=1)
+    add_rest()
+    jobs.high_value_stream_job(spark, src, out, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/data")
+    want = payments.high_value_payments(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_changelog_job_resumes_with_counts_intact(spark, sf0001, scratch):
+    src, add_rest = _two_halves(sf0001, scratch)
+    out = os.path.join(scratch, "counts")
+    jobs.card_type_count_stream_job(spark, src, out, max_files_per_trigger=1)
+    add_rest()
+    jobs.card_type_count_stream_job(spark, src, out, max_files_per_trigger=1)
+    folded = fold_changelog(read_changelog(spark, out), ["card_type"])
+    assert_same(folded, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)
+
+
+def test_rerun_batch_gives_same_output(spark, sf0001, scratch):
+    """Running a micro-batch again (after a failure) replaces its own output."""
+    from paystream.sources.sinks import write_batch
+    df = payments.high_value_payments(spark, sf0001)
+    write_batch(df, f"{scratch}/log", 0)
+    write_batch(df, f"{scratch}/log", 0)
+    assert read_changelog(spark, f"{scratch}/log").count() == df.count()
+
+
+def test_producer_stream(spark, replay, sf0001):
+    out = job_dir(spark, "producer", fresh=True)
+    jobs.message_producer_stream_job(spark, replay, out, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/messages").drop("batch_id")
+    want = formats.protobuf_message_producer(spark, sf0001)
+    assert sorted(got.collect()) == sorted(want.collect())
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() + got.count() == read_table(spark, sf0001, "message_drafts").count()
+
+
+def test_text_lines(spark, scratch):
+    # Made-up text for the test: CRLF, a lone CR, empty lines, spaces, non-ASCII.
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "wb") as f:
+        f.write("one\r\n\n  two \nth\rree\n{\"content\": \"Zürich\"}\n".encode("utf-8"))
+    out = os.path.join(scratch, "lines")
+    jobs.text_ingest_stream_job(spark, folder, out)
+    got = sorted(r.value for r in spark.read.parquet(f"{out}/data").collect())
+    assert got == sorted(["one", "", "  two ", "th\rree", "{\"content\": \"Zürich\"}"])
+    with open(os.path.join(folder, "b.txt"), "wb") as f:
+        f.write(b"four\n")
+    jobs.text_ingest_stream_job(spark, folder, out)
+    assert spark.read.parquet(f"{out}/data").count() == 6

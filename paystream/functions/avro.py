@@ -50,6 +50,7 @@ def record_fields(schema_text: str) -> list[tuple[str, str]]:
 
 
 def spark_schema(fields: list[tuple[str, str]]) -> StructType:
+    """Spark struct type of a flat Avro record."""
     return StructType([StructField(n, SPARK_TYPES[t], True) for n, t in fields])
 
 

@@ -57,6 +57,7 @@ def observe_flow(df: DataFrame, name: str = "payment_flow") -> tuple[DataFrame,
 
 
 def flow_metrics() -> list[Column]:
+    """Row count, tombstone count and newest event time, as aggregate columns."""
     return [F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("deleted")).alias("tombstones"),
             F.max("event_ts").alias("max_event_ts")]

@@ -110,34 +110,42 @@ def counts_with_payments(payments: DataFrame, rows_per_range: int = 1_000_000) -
 # ---------------------------------------------------------------- jobs
 
 def payment_count_by_card_type(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time payment record count per card type, card types taken as written."""
     return card_type_counts(read_table(spark, folder, "card_payments"))
 
 
 def payment_total_by_card_type(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time amount total per card type, folded from 0.0 (NaN propagates, nulls skipped)."""
     return card_type_totals(read_table(spark, folder, "card_payments"))
 
 
 def payment_total_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Record count and amount total per account id, every re-send counted as in a stream fold."""
     return account_totals(read_table(spark, folder, "card_payments"))
 
 
 def per_minute_card_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per card type in one-minute epoch-aligned windows; late records still count."""
     return minute_counts(read_table(spark, folder, "card_payments"))
 
 
 def per_minute_counts_no_grace(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute counts that drop a record once its window closed, clock per card type and partition."""
     return minute_counts_no_grace(read_table(spark, folder, "card_payments"))
 
 
 def last_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per card type in the minute before the newest record (exactly 60 s old excluded)."""
     return last_minute(read_table(spark, folder, "card_payments"))
 
 
 def running_card_type_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and total of the card type after each record, in event order (a table's changelog)."""
     return running_totals(read_table(spark, folder, "card_payments"))
 
 
 def counts_mixed_with_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records and running card-type counts in one output, as one shared topic would hold them."""
     return counts_with_payments(read_table(spark, folder, "card_payments"))
 
 

@@ -56,6 +56,7 @@ def join_frame(body: Column, schema_id: Column | int) -> Column:
 
 
 def schema_id_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw Avro records split into registry schema id and body, for routing by schema."""
     return split_frame(read_table(spark, folder, "avro_records"))
 
 
@@ -80,6 +81,7 @@ def decode_topic(records: DataFrame, registry: DataFrame, topic: str, subject: s
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
+    """The records that decoded, without status columns."""
     return decoded.where(F.col("status") == "ok").drop("status", "reason")
 
 
@@ -90,17 +92,20 @@ def tombstone_deletes(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
+    """Rejected records with the reason they were rejected."""
     return decoded.where(F.col("status") == "rejected").select(
         "log_partition", "log_offset", "record_key", "reason", "event_ts")
 
 
 def avro_payments_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records of the payments topic decoded under the registry's Payment schema."""
     return decoded_rows(decode_topic(read_table(spark, folder, "avro_records"),
                                      read_table(spark, folder, "schema_registry"),
                                      "payments", PAYMENT_SUBJECT))
 
 
 def avro_accounts_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Account records of the accounts topic decoded under the registry's Account schema."""
     return decoded_rows(decode_topic(read_table(spark, folder, "avro_records"),
                                      read_table(spark, folder, "schema_registry"),
                                      "accounts", ACCOUNT_SUBJECT))
@@ -156,16 +161,19 @@ def joined_export(payments: DataFrame, accounts: DataFrame, registry: DataFrame,
 
 
 def avro_payment_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payments as registry-framed Avro records keyed by payment id."""
     return payment_export(read_table(spark, folder, "card_payments"),
                           read_table(spark, folder, "schema_registry"))[0]
 
 
 def account_bulk_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Current accounts as registry-framed Avro records keyed by account id, ready to publish."""
     return account_export(read_table(spark, folder, "account_updates"),
                           read_table(spark, folder, "schema_registry"))[0]
 
 
 def fischer_join_avro_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The Fischer join as registry-framed Avro AccountPayment records keyed by transaction id."""
     return joined_export(read_table(spark, folder, "card_payments"),
                          read_table(spark, folder, "account_updates"),
                          read_table(spark, folder, "schema_registry"))[0]
@@ -203,6 +211,7 @@ def framed_messages(drafts: DataFrame, clock: Column | None = None,
 
 
 def rejected_drafts(drafts: DataFrame) -> DataFrame:
+    """Drafts that cannot become messages, with the reason."""
     return checked_drafts(drafts).where(F.col("status") == "rejected").select(
         "draft_id", "body", "reason", "received_ts")
 
@@ -242,14 +251,17 @@ def consumed_messages(records: DataFrame, schema_id: int = MESSAGE_SCHEMA_ID) ->
 
 
 def protobuf_message_producer(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted JSON drafts as unkeyed Protobuf test messages stamped with their received time."""
     return produced_messages(read_table(spark, folder, "message_drafts"))
 
 
 def protobuf_framed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted drafts as registry-framed Protobuf messages in ISO local time, keyed by new UUIDs."""
     return framed_messages(read_table(spark, folder, "message_drafts"))
 
 
 def protobuf_message_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-message records decoded to JSON documents (framed or bare payloads)."""
     out = consumed_messages(read_table(spark, folder, "proto_records"))
     return out.where(F.col("status") == "ok").select("log_partition", "log_offset",
                                                      "record_key", "json")
@@ -262,6 +274,7 @@ def keyed_messages(records: DataFrame) -> DataFrame:
 
 
 def assign_missing_message_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test-message record keyed: existing keys kept, missing ones a fresh UUID."""
     return keyed_messages(read_table(spark, folder, "proto_records"))
 
 

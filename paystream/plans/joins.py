@@ -128,6 +128,7 @@ def interval_payment_sums(pairs: DataFrame) -> DataFrame:
 
 
 def account_interval_payment_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of payment amounts per account over payment/account record pairs at most 7 days apart."""
     pairs = pair_within(read_table(spark, folder, "card_payments"),
                         read_table(spark, folder, "account_updates"))
     return interval_payment_sums(pairs)

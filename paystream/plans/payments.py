@@ -109,36 +109,44 @@ def checked(payments: DataFrame) -> DataFrame:
 
 
 def valid_payments(payments: DataFrame) -> DataFrame:
+    """Payment records that fit the schema (live with all fields, or an empty tombstone)."""
     return checked(payments).where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantined_payments(payments: DataFrame) -> DataFrame:
+    """Payment records that break the schema, with the reason."""
     return checked(payments).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- jobs
 
 def high_value_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Filter job: payment records with an amount strictly above 500."""
     return high_value(read_table(spark, folder, "card_payments"))
 
 
 def rounded_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Map job: payment records with the amount rounded up to a whole number."""
     return rounded(read_table(spark, folder, "card_payments"))
 
 
 def payments_by_card_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Split job: each payment record tagged debit, credit or undefined by its card type."""
     return branched(read_table(spark, folder, "card_payments"))
 
 
 def payment_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """One read feeding the rounded, branch and high-value outputs."""
     return fanned_out(read_table(spark, folder, "card_payments"))
 
 
 def payments_rekeyed_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records keyed and hash-partitioned by account id."""
     return rekeyed_by_account(read_table(spark, folder, "card_payments"))
 
 
 def validated_payment_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records that fit the declared schema (the others go to quarantine)."""
     return valid_payments(read_table(spark, folder, "card_payments"))
 
 
@@ -161,6 +169,7 @@ def record_ages(payments: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 
 def payment_record_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment record's event time and age in epoch milliseconds, relative to the newest record."""
     return record_ages(read_table(spark, folder, "card_payments"))
 
 

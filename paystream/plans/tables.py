@@ -22,10 +22,12 @@ def current_accounts_of(accounts: DataFrame) -> DataFrame:
 
 
 def current_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment changelog reduced to its latest non-deleted version per payment id."""
     return current_payments_of(read_table(spark, folder, "card_payments"))
 
 
 def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account changelog reduced to its latest non-deleted version per account id."""
     return current_accounts_of(read_table(spark, folder, "account_updates"))
 
 
@@ -48,6 +50,7 @@ def retained_payments(payments: DataFrame, as_of: Column | None = None,
 
 
 def payment_log_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment log without records older than 5 minutes before its newest record."""
     return retained_payments(read_table(spark, folder, "card_payments"))
 
 

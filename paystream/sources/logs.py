@@ -17,6 +17,7 @@ from paystream.sources.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

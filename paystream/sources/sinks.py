@@ -42,6 +42,7 @@ def fold_changelog(log: DataFrame, key: list[str], order: list[str] | None = Non
 
 
 def version_path(folder: str, version: int) -> str:
+    """Location of a stored table version."""
     return f"{folder}/v={int(version)}"
 
 

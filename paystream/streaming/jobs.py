@@ -310,6 +310,7 @@ class AccountTable:
 def account_table_stream_job(spark: SparkSession, source: str, out: str,
                              name: str = "current_accounts", checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep the stored account table ``name`` current from the account changelog stream."""
     table = AccountTable(spark, out, name)
     writer = (stream_table(spark, source, "account_updates", max_files_per_trigger)
               .writeStream.foreachBatch(table.apply))

@@ -10,18 +10,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from paystream.sources.schemas import RECORD_ID
 
 
 def unique_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """One row per log position.
-
-    Plans as a hash aggregate on the position with a map-side partial step,
-    so copies inside one input split are dropped before the shuffle.  Project
-    the columns you need first: the shuffle then carries only those.
+    """One row per log position (``id_cols``, by default partition and offset).
+
+    Rows sharing a position are identical copies, so on a batch table this
+    groups by every column and keeps the floating-point columns with ``max``
+    (identical values, sign of zero and NaN kept): a hash aggregate with a
+    map-side partial step, where ``dropDuplicates`` would sort.  On a stream
+    it is ``dropDuplicates`` on the position, with the seen positions in
+    state.  Project the columns you need first: the shuffle then carries
+    only those.
     """
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    ids = id_cols or RECORD_ID
+    if df.isStreaming:
+        return df.dropDuplicates(ids)
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    keys = [c for c in df.columns if c not in floats]
+    if not floats:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in floats]).select(*df.columns)
 
 
 def live_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType,
+from pyspark.sql.types import (BinaryType, BooleanType, DoubleType,
                                FloatType, IntegerType, LongType, StringType,
                                StructField, StructType)
 

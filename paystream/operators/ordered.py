@@ -89,16 +89,11 @@ def running_aggregates(df: DataFrame, by: list[str], order: list[str],
         elif kind == "sum":
             out.append((F.lit(0.0) + F.coalesce(p, F.lit(0.0)) + F.coalesce(w, F.lit(0.0))).alias(name))
         else:
-            out.append(_greatest_nullsafe(p, w).alias(name))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *out)
+            out.append(F.greatest(p, w).alias(name))
+    return joined.select(*df.columns, *out)
 
 
 def _combine_over(kind: str, col: Column, w: Window) -> Column:
     if kind in ("count", "sum"):
         return F.sum(col).over(w)
     return F.max(col).over(w)
-
-
-def _greatest_nullsafe(a: Column, b: Column) -> Column:
-    return F.greatest(a, b)

@@ -41,7 +41,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from paystream.operators.joins import hot_keys, repeat_small_side, salt_large_side
 from paystream.operators.routing import log_sample
-from paystream.plans.joins import JOINED_COLUMNS
 from paystream.sources.logs import read_table, stream_table
 from paystream.sources.sinks import read_changelog, write_batch
 from paystream.streaming.runner import run

@@ -23,8 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paystream.operators.joins import fk_join
 from paystream.operators.records import unique_records

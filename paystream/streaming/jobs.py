@@ -42,10 +42,20 @@ def append_stream_job(spark: SparkSession, source: str, out: str,
                       transform: Callable[[DataFrame], DataFrame],
                       table: str = "card_payments", partition_by: list[str] | None = None,
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
-    """Stream ``table`` through ``transform`` and append the rows to ``out`` (Parquet)."""
+                      available_now: bool = True, fmt: str = "parquet",
+                      options: dict | None = None):
+    """Stream ``table`` through ``transform`` and append the rows to ``out``.
+
+    The default sink is Parquet files under ``out/data`` (exactly once per
+    record).  ``fmt="kafka"`` sends to a topic instead (``options`` carry
+    ``kafka.bootstrap.servers`` and ``topic``); the transform must then give
+    ``key`` and ``value`` columns, for example with
+    :func:`paystream.plans.formats.encode_framed`.
+    """
     rows = transform(stream_table(spark, source, table, max_files_per_trigger))
-    writer = rows.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+    writer = rows.writeStream.format(fmt).outputMode("append").options(**(options or {}))
+    if fmt != "kafka":
+        writer = writer.option("path", f"{out}/data")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return run(writer, _checkpoint(out, checkpoint), available_now)
@@ -153,6 +163,23 @@ def card_type_total_stream_job(spark, source, out, **kw):
     return changelog_stream_job(spark, source, out, aggregates.card_type_totals, **kw)
 
 
+def counts_with_payments_stream_job(spark, source, out, **kw):
+    """Raw payment records and card-type count updates written into one output.
+
+    Two queries share the output folder: the records (``kind=payment``) are
+    appended as they arrive, and each batch's updated counts
+    (``kind=count``) are written as a changelog.
+    """
+    def raw(df: DataFrame) -> DataFrame:
+        recs = payments.payment_records(df, "payment_id", "card_type", "amount",
+                                        "log_partition", "log_offset")
+        return recs.select(F.col("payment_id").alias("key"), "log_partition", "log_offset", "amount")
+    append_stream_job(spark, source, f"{out}/kind=payment", raw,
+                      checkpoint=f"{out}/_checkpoint_payments", **kw)
+    return changelog_stream_job(spark, source, f"{out}/kind=count", aggregates.card_type_counts,
+                                checkpoint=f"{out}/_checkpoint_counts", **kw)
+
+
 def account_total_stream_job(spark, source, out, **kw):
     """Running count and total per account; each update keyed by account id."""
     return changelog_stream_job(spark, source, out, aggregates.account_totals, **kw)

@@ -252,3 +252,13 @@ def test_text_lines(spark, scratch):
         f.write(b"four\n")
     jobs.text_ingest_stream_job(spark, folder, out)
     assert spark.read.parquet(f"{out}/data").count() == 6
+
+
+def test_counts_and_payments_share_one_output(spark, replay, sf0001):
+    out = job_dir(spark, "mixed", fresh=True)
+    jobs.counts_with_payments_stream_job(spark, replay, out, max_files_per_trigger=1)
+    pays = spark.read.parquet(f"{out}/kind=payment/data")
+    counts = fold_changelog(read_changelog(spark, f"{out}/kind=count"), ["card_type"])
+    assert pays.count() == payments.payment_records(
+        read_table(spark, sf0001, "card_payments")).count()
+    assert_same(counts, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)

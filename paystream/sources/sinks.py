@@ -8,10 +8,12 @@ update per key gives the current result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paystream.operators.tables import latest_by_key
+
 BATCH = "batch_id"
 
 
@@ -71,3 +73,49 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
+class BucketedTable:
+    """A stored keyed table, upserted per micro-batch by rewriting touched buckets only.
+
+    Rows live in ``path`` partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
+    An upsert reads just the buckets its keys fall in (partition pruning),
+    keeps the newest row per key by ``order``, and overwrites those buckets
+    (dynamic partition overwrite); other buckets are not touched.  Deleted
+    keys stay as tombstone rows, so a bucket never empties and an older
+    version arriving later cannot revive a key.  Re-running an upsert gives
+    the same table.  ``publish`` names a view of the live rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType,
+                 order: str = "log_offset", buckets: int = 64):
+        self.spark, self.path, self.key, self.order = spark, path, key, order
+        self.schema, self.buckets = schema, buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:
+            return self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0))
+
+    def upsert(self, updates: DataFrame) -> None:
+        upd = updates.select(*self.schema.names).withColumn("bucket", self._bucket()).persist()
+        try:
+            touched = [r[0] for r in upd.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = self.read().where(F.col("bucket").isin(touched)).select(*upd.columns)
+            merged = latest_by_key(current.unionByName(upd), self.key, self.order)
+            (merged.select(*upd.columns).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        finally:
+            upd.unpersist()
+
+    def publish(self, name: str, columns: list[str], live: str = "NOT deleted") -> None:
+        """Create or replace the view ``name``: the live rows, with ``columns``."""
+        cols = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} "
+                       f"FROM parquet.`{self.path}` WHERE {live}")

@@ -28,7 +28,7 @@ from paystream.operators.tables import latest_by_key
 from paystream.plans import aggregates, formats, payments
 from paystream.sources.logs import stream_table
 from paystream.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_UPDATES
-from paystream.sources.sinks import publish_table, read_version, write_batch, write_version
+from paystream.sources.sinks import BucketedTable, write_batch
 from paystream.streaming.runner import run
 
 
@@ -309,38 +309,27 @@ def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within:
 
 # ---------------------------------------------------------------- stored account table
 
-class AccountTable:
-    """A named, stored account table kept current by upserts and deletes.
-
-    Each batch folds its rows into the previous state (last log offset wins,
-    tombstones remembered so an older offset arriving later cannot revive a
-    deleted or newer version), stores version ``n`` and points the catalog
-    table at it.  A retried batch rewrites the same version.
+def account_table_stream_job(spark: SparkSession, source: str, out: str,
+                             name: str = "current_accounts", checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             buckets: int = 64):
+    """Keep the stored account table ``name`` current from the account changelog stream.
+
+    The newest row per account (highest log offset, tombstones included) is
+    kept in the streaming state store by a grouped aggregation in update
+    mode, so each batch yields only the accounts it changed.  Those rows are
+    upserted into a table stored under ``out/table`` by key bucket, rewriting
+    only the touched buckets, and ``name`` is a view of its live rows.
     """
+    table = BucketedTable(spark, f"{out}/table", "account_id", ACCOUNT_UPDATES, buckets=buckets)
+    latest = latest_by_key(stream_table(spark, source, "account_updates", max_files_per_trigger),
+                           "account_id")
 
-    STATE = ACCOUNT_UPDATES
-
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark, self.folder, self.name = spark, folder, name
-
-    def apply(self, batch: DataFrame, n: int) -> None:
-        prev = read_version(self.spark, f"{self.folder}/state", n - 1, self.STATE)
-        state = latest_by_key(prev.unionByName(batch.select(*self.STATE.names)),
-                              "account_id").select(*self.STATE.names)
-        write_version(state, f"{self.folder}/state", n)
-        state = read_version(self.spark, f"{self.folder}/state", n, self.STATE)
-        path = write_version(state.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS),
-                             f"{self.folder}/table", n)
-        publish_table(self.spark, self.name, path)
+    def each(updates: DataFrame, batch_id: int) -> None:
+        table.upsert(updates)
+        table.publish(name, ACCOUNT_COLUMNS)
 
-
-def account_table_stream_job(spark: SparkSession, source: str, out: str,
-                             name: str = "current_accounts", checkpoint: str | None = None,
-                             max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep the stored account table ``name`` current from the account changelog stream."""
-    table = AccountTable(spark, out, name)
-    writer = (stream_table(spark, source, "account_updates", max_files_per_trigger)
-              .writeStream.foreachBatch(table.apply))
+    writer = latest.writeStream.outputMode("update").foreachBatch(each)
     return run(writer, _checkpoint(out, checkpoint), available_now)
 
 

@@ -262,3 +262,19 @@ def test_counts_and_payments_share_one_output(spark, replay, sf0001):
     assert pays.count() == payments.payment_records(
         read_table(spark, sf0001, "card_payments")).count()
     assert_same(counts, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)
+
+
+def test_account_table_rewrites_only_touched_buckets(spark, sf0001, scratch):
+    src, add_rest = _two_halves(sf0001, scratch, tables=("account_updates",))
+    out = os.path.join(scratch, "accounts")
+    jobs.account_table_stream_job(spark, src, out, "accounts_buckets_test", buckets=512,
+                                  max_files_per_trigger=1)
+    before = {p: os.path.getmtime(os.path.join(out, "table", p))
+              for p in os.listdir(os.path.join(out, "table")) if p.startswith("bucket=")}
+    add_rest()
+    jobs.account_table_stream_job(spark, src, out, "accounts_buckets_test", buckets=512,
+                                  max_files_per_trigger=1)
+    after = {p: os.path.getmtime(os.path.join(out, "table", p))
+             for p in os.listdir(os.path.join(out, "table")) if p.startswith("bucket=")}
+    assert any(before[p] == after.get(p) for p in before)
+    assert_same(spark.read.table("accounts_buckets_test"), sf0001, tables.CURRENT_ACCOUNTS_SQL)

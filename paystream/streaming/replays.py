@@ -18,8 +18,7 @@ from paystream.session import job_dir
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs
 from paystream.streaming.no_grace import no_grace_stream_job
-from paystream.streaming.state_join import run_state_join
-from paystream.streaming.table_join import change_events
+from paystream.streaming.state_join import change_events, run_state_join
 
 
 def fischer_join_change_events(spark: SparkSession, folder: str,

@@ -38,11 +38,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
+                               StructType)
 
 from paystream.operators.joins import hot_keys, repeat_small_side, salt_large_side
 from paystream.operators.routing import log_sample
+from paystream.plans.joins import JOINED_COLUMNS
 from paystream.sources.logs import read_table, stream_table
-from paystream.sources.sinks import read_changelog, write_batch
+from paystream.sources.sinks import BucketedTable, read_changelog, write_batch
 from paystream.streaming.runner import run
 
 # The stateful functions below travel to Python workers by value, so
@@ -208,6 +211,24 @@ def join_events(events_stream: DataFrame, accounts_stream: DataFrame,
             .transformWithState(AccountPayments(lastname), JOIN_EVENT, "Append", "None"))
 
 
+RESULT_STATE = StructType([StructField(n, t) for n, t in (
+    ("accountId", StringType()), ("surname", StringType()), ("lastname", StringType()),
+    ("street", StringType()), ("city", StringType()), ("transactionId", StringType()),
+    ("cardNumber", LongType()), ("cardType", StringType()), ("amount", DoubleType()),
+    ("deleted", BooleanType()), ("batch_id", LongType()))])
+
+
+def change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every emitted event with the batch that emitted it."""
+    return read_changelog(spark, f"{folder}/events")
+
+
+def folded_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored result table: the join of the current tables after the last batch."""
+    return (BucketedTable(spark, f"{folder}/result", "transactionId", RESULT_STATE).read()
+            .where(~F.col("deleted")).select(*JOINED_COLUMNS))
+
+
 def one_event_per_key(events: DataFrame) -> DataFrame:
     """One event per transaction id per batch; an upsert wins over a delete."""
     pick = F.max_by(F.struct(*[F.col(c) for c in events.columns]), F.col("op") == "upsert")
@@ -217,9 +238,13 @@ def one_event_per_key(events: DataFrame) -> DataFrame:
 
 def run_state_join(spark: SparkSession, source: str, folder: str, lastname: str | None = None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   hot: dict | None = None, rows_per_task: int = 2_000_000):
-    """Run both steps over the logs in ``source``; events and checkpoints go under ``folder``.
+                   hot: dict | None = None, rows_per_task: int = 2_000_000,
+                   table_name: str | None = None, result_buckets: int = 64):
+    """Run both steps over the logs in ``source``; events, result and checkpoints go under ``folder``.
 
+    Each batch's events go to ``folder/events/batch_id=<n>`` and are applied
+    to the stored result table (``folder/result``, keyed by transaction id,
+    touched buckets rewritten), published as the view ``table_name`` if given.
     ``hot`` maps busy accounts to their number of sub-keys; by default it is
     measured once from the payment log present at start.
     """
@@ -239,10 +264,17 @@ def run_state_join(spark: SparkSession, source: str, folder: str, lastname: str
                         stream_table(spark, source, "account_updates", max_files_per_trigger),
                         lastname, hot)
 
+    result = BucketedTable(spark, f"{folder}/result", "transactionId", RESULT_STATE,
+                           order="batch_id", buckets=result_buckets)
+
     def write(events: DataFrame, batch_id: int) -> None:
         write_batch(one_event_per_key(events), f"{folder}/events", batch_id)
-        log_sample(read_changelog(spark, f"{folder}/events/batch_id={batch_id}"),
-                   f"join events of batch {batch_id}")
+        written = read_changelog(spark, f"{folder}/events/batch_id={batch_id}")
+        result.upsert(written.withColumn("deleted", F.col("op") == "delete")
+                      .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if table_name:
+            result.publish(table_name, JOINED_COLUMNS)
+        log_sample(written, f"join events of batch {batch_id}")
 
     q2 = run(step2.writeStream.foreachBatch(write), f"{folder}/_checkpoint_accounts", available_now)
     return q1, q2

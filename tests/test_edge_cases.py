@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.plans import aggregates, joins
-from paystream.streaming.state_join import run_state_join
-from paystream.streaming.table_join import change_events, run_table_join
+from paystream.streaming.state_join import change_events, run_state_join
 from tests.helpers import write_table
 
 PAYMENT = pa.schema([("payment_id", pa.string()), ("account_id", pa.string()),
@@ -57,9 +56,8 @@ STEPS = [
 ]
 
 
-@pytest.mark.parametrize("runner", [run_table_join, run_state_join], ids=["snapshots", "state"])
 @pytest.mark.parametrize("lastname,col", [(None, 2), ("Fischer", 3)], ids=["all", "fischer"])
-def test_table_join_over_time(spark, scratch, lastname, col, runner):
+def test_table_join_over_time(spark, scratch, lastname, col):
     src, out = f"{scratch}/src", f"{scratch}/job"
     for step, row in enumerate(STEPS):
         if row[0]:
@@ -68,7 +66,7 @@ def test_table_join_over_time(spark, scratch, lastname, col, runner):
             write_table(row[1], ACCOUNT, src, "account_updates", step)
         if step == 0:
             write_table([], ACCOUNT, src, "account_updates", 99)
-        runner(spark, src, out, lastname)
+        run_state_join(spark, src, out, lastname)
         got = {(r.op, r.transactionId) for r in
                change_events(spark, out).where(F.col("batch_id") == step).collect()}
         assert got == row[col], f"step {step + 1}"

@@ -12,8 +12,7 @@ from paystream.session import job_dir
 from paystream.sources.logs import read_table
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs, replays
-from paystream.streaming.state_join import run_state_join
-from paystream.streaming.table_join import change_events, folded_result, run_table_join
+from paystream.streaming.state_join import change_events, folded_result, run_state_join
 from tests.helpers import assert_same, split_table
 
 
@@ -28,10 +27,12 @@ def replay(sf0001, tmp_path_factory) -> str:
 
 def test_table_join_events_fold_to_batch_result(spark, replay, sf0001):
     out = job_dir(spark, "test_fischer_join", fresh=True)
-    run_table_join(spark, replay, out, "Fischer", max_files_per_trigger=1)
+    run_state_join(spark, replay, out, "Fischer", max_files_per_trigger=1, table_name="fischer_join_test")
     events = change_events(spark, out)
     assert events.select("batch_id").distinct().count() > 1
     assert_same(folded_result(spark, out), sf0001, joins.FISCHER_PAYMENTS_SQL)
+    assert_same(spark.read.table("fischer_join_test"), sf0001, joins.FISCHER_PAYMENTS_SQL)
+    assert_same(replays.final_events(events), sf0001, joins.FISCHER_PAYMENTS_SQL)
 
 
 def test_table_join_all_lastnames(spark, replay, sf0001):
@@ -46,8 +47,7 @@ def test_state_join_with_split_accounts(spark, replay, sf0001):
     assert_same(folded_result(spark, out), sf0001, joins.PAYMENTS_WITH_ACCOUNTS_SQL)
 
 
-@pytest.mark.parametrize("runner", [run_table_join, run_state_join], ids=["snapshots", "state"])
-def test_table_join_resumes_after_stop(spark, sf0001, scratch, runner):
+def test_table_join_resumes_after_stop(spark, sf0001, scratch):
     """Stop after two files, add the rest, resume: the fold still equals the batch result."""
     src = os.path.join(scratch, "src")
     full = os.path.join(scratch, "full")
@@ -58,13 +58,13 @@ def test_table_join_resumes_after_stop(spark, sf0001, scratch, runner):
             name = f"part-{k:03d}.parquet"
             os.link(os.path.join(full, f"{t}.parquet", name), os.path.join(src, f"{t}.parquet", name))
     out = os.path.join(scratch, "job")
-    runner(spark, src, out, "Fischer", max_files_per_trigger=1)
+    run_state_join(spark, src, out, "Fischer", max_files_per_trigger=1)
     first = change_events(spark, out).count()
     for t in ["card_payments", "account_updates"]:
         for k in range(2, 4):
             name = f"part-{k:03d}.parquet"
             os.link(os.path.join(full, f"{t}.parquet", name), os.path.join(src, f"{t}.parquet", name))
-    runner(spark, src, out, "Fischer", max_files_per_trigger=1)
+    run_state_join(spark, src, out, "Fischer", max_files_per_trigger=1)
     assert change_events(spark, out).count() >= first
     assert_same(folded_result(spark, out), sf0001, joins.FISCHER_PAYMENTS_SQL)
 

@@ -22,13 +22,13 @@ def unique_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame
     groups by every column and keeps the floating-point columns with ``max``
     (identical values, sign of zero and NaN kept): a hash aggregate with a
     map-side partial step, where ``dropDuplicates`` would sort.  On a stream
-    it is ``dropDuplicates`` on the position, with the seen positions in
-    state.  Project the columns you need first: the shuffle then carries
-    only those.
+    the session setting ``paystream.stream.dedup`` chooses how (see
+    :func:`_unique_in_stream`).  Project the columns you need first: the
+    shuffle then carries only those.
     """
     ids = id_cols or RECORD_ID
     if df.isStreaming:
-        return df.dropDuplicates(ids)
+        return _unique_in_stream(df, ids)
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     keys = [c for c in df.columns if c not in floats]
     if not floats:
@@ -48,3 +48,25 @@ def is_number_above(col: Column, limit: float) -> Column:
     explicit NaN test keeps NaN out.
     """
     return F.coalesce((col > F.lit(limit)) & ~F.isnan(col), F.lit(False))
+
+
+DEDUP_SETTING = "paystream.stream.dedup"
+
+
+def _unique_in_stream(df: DataFrame, ids: list[str]) -> DataFrame:
+    """Copies dropped on a stream, as the session setting ``paystream.stream.dedup`` says.
+
+    * ``state`` (default): exact; every seen position is kept in state, which
+      grows with the log.
+    * ``none``: for sources whose positions are unique (a Kafka topic has no
+      stored copies).
+    * a delay such as ``"6 hours"``: positions are remembered until the
+      event-time watermark passes them by that delay, which bounds the state;
+      records later than the delay are dropped by the watermark.
+    """
+    mode = df.sparkSession.conf.get(DEDUP_SETTING, "state").strip().lower()
+    if mode == "none":
+        return df
+    if mode == "state":
+        return df.dropDuplicates(ids)
+    return df.withWatermark("event_ts", mode).dropDuplicatesWithinWatermark(ids)

@@ -278,3 +278,19 @@ def test_account_table_rewrites_only_touched_buckets(spark, sf0001, scratch):
              for p in os.listdir(os.path.join(out, "table")) if p.startswith("bucket=")}
     assert any(before[p] == after.get(p) for p in before)
     assert_same(spark.read.table("accounts_buckets_test"), sf0001, tables.CURRENT_ACCOUNTS_SQL)
+
+
+def test_stream_dedup_setting(spark, replay, sf0001):
+    from paystream.operators.records import DEDUP_SETTING
+    exact = payments.high_value_payments(spark, sf0001).count()
+    counts = {}
+    for mode in ("state", "none", "3650 days"):
+        spark.conf.set(DEDUP_SETTING, mode)
+        try:
+            out = job_dir(spark, "dedup", fresh=True)
+            jobs.high_value_stream_job(spark, replay, out, max_files_per_trigger=1)
+            counts[mode] = spark.read.parquet(f"{out}/data").count()
+        finally:
+            spark.conf.unset(DEDUP_SETTING)
+    assert counts["state"] == exact == counts["3650 days"]
+    assert counts["none"] >= exact

@@ -5,8 +5,9 @@ table-table join, where an account change re-emits the account's earlier
 payments, needs keyed state.  Two stateful steps keep it, each in the
 RocksDB state store, so a batch touches only the keys it carries:
 
-1. **By payment id.**  The latest version of each payment (highest log
-   offset; older versions arriving later are ignored).  A new version
+1. **By payment id** (grouped by a hash bucket of it).  The latest version
+   of each payment (highest log offset; older versions arriving later are
+   ignored).  A new version
    becomes events for the account side: ``put`` to its account, and
    ``remove`` from the account it left (or on a tombstone).
 2. **By account id (and sub-key).**  The account's current row and a map
@@ -69,24 +70,36 @@ def _same(a, b) -> bool:
 
 
 class LatestPayment(StatefulProcessor):
-    """Step 1, keyed by payment id: keep the newest version, emit account-side events."""
+    """Step 1, keyed by a hash bucket of the payment id: keep each payment's
+    newest version (a map by payment id) and emit account-side events.
+
+    Grouping by bucket rather than by payment id lets one call handle many
+    payments; the map lives in the state store entry by entry.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState(
-            "latest", "account_id string, card_number bigint, card_type string, "
-                      "amount double, log_offset bigint, deleted boolean")
+        self.latest = handle.getMapState(
+            "latest", "payment_id string",
+            "account_id string, card_number bigint, card_type string, "
+            "amount double, log_offset bigint, deleted boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        best = None
+        newest = {}
         for r in rows:
-            if best is None or r.log_offset > best.log_offset:
-                best = r
-        prev = self.latest.get()
-        if best is None or (prev is not None and prev[4] >= best.log_offset):
-            return iter([])
-        self.latest.update((best.account_id, best.card_number, best.card_type, best.amount,
-                            best.log_offset, bool(best.deleted)))
-        pid = key[0]
+            cur = newest.get(r.payment_id)
+            if cur is None or r.log_offset > cur.log_offset:
+                newest[r.payment_id] = r
+        out = []
+        for pid, best in newest.items():
+            out += self._apply(pid, best)
+        return iter(out)
+
+    def _apply(self, pid: str, best: Row) -> list[Row]:
+        prev = self.latest.getValue((pid,))
+        if prev is not None and prev[4] >= best.log_offset:
+            return []
+        self.latest.updateValue((pid,), (best.account_id, best.card_number, best.card_type,
+                                         best.amount, best.log_offset, bool(best.deleted)))
         old_acct = prev[0] if prev is not None and not prev[5] else None
         new_acct = best.account_id if not best.deleted else None
         out = []
@@ -100,7 +113,7 @@ class LatestPayment(StatefulProcessor):
                 out.append(Row(account_id=new_acct, payment_id=pid, kind="put",
                                card_number=best.card_number, card_type=best.card_type,
                                amount=best.amount, ord=best.log_offset))
-        return iter(out)
+        return out
 
     def close(self) -> None:
         pass
@@ -184,11 +197,13 @@ class AccountPayments(StatefulProcessor):
         pass
 
 
-def payment_events(payments_stream: DataFrame) -> DataFrame:
-    """Step 1 over a payment changelog stream."""
-    return (payments_stream.select("payment_id", "account_id", "card_number", "card_type",
-                                   "amount", "log_offset", "deleted")
-            .groupBy("payment_id")
+def payment_events(payments_stream: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Step 1 over a payment changelog stream (rows with a null payment id are skipped)."""
+    return (payments_stream.where(F.col("payment_id").isNotNull())
+            .select("payment_id", "account_id", "card_number", "card_type",
+                    "amount", "log_offset", "deleted")
+            .withColumn("_bucket", F.pmod(F.xxhash64("payment_id"), F.lit(buckets)).cast("int"))
+            .groupBy("_bucket")
             .transformWithState(LatestPayment(), PAYMENT_EVENT, "Append", "None"))
 
 

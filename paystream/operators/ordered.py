@@ -44,17 +44,19 @@ def range_width(df: DataFrame, range_col: Column, rows_per_range: int) -> int:
 def running_aggregates(df: DataFrame, by: list[str], order: list[str],
                        range_col: Column, aggs: dict[str, tuple[str, str]],
                        inclusive: bool = True, rows_per_range: int = 1_000_000,
-                       width: int | None = None) -> DataFrame:
+                       width: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per ``by`` in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind ``count``
     (rows), ``sum`` (nulls skipped, 0.0 when none, NaN propagates) or ``max``
     (nulls skipped).  ``inclusive`` includes the current row; otherwise the
     value covers strictly earlier rows.  ``range_col`` must not decrease along
-    ``order`` within a key.
+    ``order`` within a key.  The range width is measured on ``stats`` when
+    given - a cheaper DataFrame with the same spread of ``range_col``, such
+    as the rows before copies are removed - and on ``df`` otherwise.
     """
     if width is None:
-        width = range_width(df, range_col, rows_per_range)
+        width = range_width(stats if stats is not None else df, range_col, rows_per_range)
     ranged = df.withColumn(RANGE, F.floor(range_col / F.lit(width)))
 
     def part(kind: str, col: str) -> Column:

@@ -162,7 +162,7 @@ def record_ages(payments: DataFrame, as_of: Column | None = None) -> DataFrame:
     """
     recs = payment_records(payments, "event_ts", "log_partition", "log_offset")
     if as_of is None:
-        as_of = recs.select(F.max("event_ts")).scalar()
+        as_of = payments.where(~F.col("deleted")).select(F.max("event_ts")).scalar()
     event_ms = epoch_millis(F.col("event_ts"))
     return recs.select("log_partition", "log_offset", event_ms.alias("event_ms"),
                        (epoch_millis(as_of) - event_ms).alias("age_ms"))

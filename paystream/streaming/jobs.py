@@ -247,7 +247,7 @@ def utc_session(spark: SparkSession):
 
 
 def interval_join_streams(payments_stream: DataFrame, accounts_stream: DataFrame,
-                          within: str = "7 days", delay: str = "1 hour",
+                          within: str = "7 days", delay: str = "6 hours",
                           how: str = "left_outer") -> DataFrame:
     """Left join of the payment and account streams within ``within``.
 
@@ -272,7 +272,7 @@ def interval_join_streams(payments_stream: DataFrame, accounts_stream: DataFrame
 
 
 def interval_join_stream_job(spark: SparkSession, source: str, out: str, within: str = "7 days",
-                             delay: str = "1 hour", checkpoint: str | None = None,
+                             delay: str = "6 hours", checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the 7-day left interval join continuously, appending pairs to ``out``."""
     joined = interval_join_streams(stream_table(spark, source, "card_payments", max_files_per_trigger),
@@ -284,7 +284,7 @@ def interval_join_stream_job(spark: SparkSession, source: str, out: str, within:
 
 
 def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within: str = "7 days",
-                            delay: str = "1 hour", max_files_per_trigger: int | None = None):
+                            delay: str = "6 hours", max_files_per_trigger: int | None = None):
     """Interval-join sums per account as two stages.
 
     An aggregate cannot follow a stream-stream join in one query, so the

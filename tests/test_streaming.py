@@ -294,3 +294,12 @@ def test_stream_dedup_setting(spark, replay, sf0001):
             spark.conf.unset(DEDUP_SETTING)
     assert counts["state"] == exact == counts["3650 days"]
     assert counts["none"] >= exact
+
+
+def test_command_line(spark, sf0001, scratch):
+    from paystream.__main__ import main
+    main(["--source", sf0001, "--out", scratch, "--jobs", "high_value,card_type_counts"])
+    got = spark.read.parquet(f"{scratch}/high_value/data")
+    assert got.count() == payments.high_value_payments(spark, sf0001).count()
+    counts = fold_changelog(read_changelog(spark, f"{scratch}/card_type_counts"), ["card_type"])
+    assert_same(counts, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)

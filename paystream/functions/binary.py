@@ -48,11 +48,42 @@ def int32_be(n: Column) -> Column:
     return F.unhex(F.lpad(F.hex(n.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
+def double_bits(x: Column) -> Column:
+    """The IEEE-754 bit pattern of a double as a 64-bit integer, by arithmetic.
+
+    Exponent and mantissa come from ``log2`` corrected against exact powers of
+    two, so the expression stays in generated code (no reflection call).
+    NaN gives the canonical quiet NaN; the sign of zero is kept.
+    """
+    x = x.cast("double")
+    a = F.abs(x)
+    min_normal = F.lit(2.2250738585072014e-308)
+    # Each branch gets a value it can compute without overflow: Spark may
+    # evaluate shared parts of all branches for every row.
+    finite_normal = F.when((a >= min_normal) & (a < F.lit(float("inf"))), a).otherwise(F.lit(1.0))
+    tiny = F.when(a < min_normal, a).otherwise(F.lit(0.0))
+    e0 = F.floor(F.log2(finite_normal))
+    # log2 can be one off near powers of two; fix it with exact powers.
+    e1 = F.when(F.pow(F.lit(2.0), e0) > finite_normal, e0 - 1).otherwise(e0)
+    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= finite_normal, e1 + 1).otherwise(e1)
+    normal_mant = ((finite_normal / F.pow(F.lit(2.0), e) - F.lit(1.0))
+                   * F.lit(float(2 ** 52))).cast("bigint")
+    normal = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(normal_mant)
+    # 2^1074 is beyond the double range: scale in two exact steps.
+    subnormal = (tiny * F.lit(2.0 ** 537) * F.lit(2.0 ** 537)).cast("bigint")
+    magnitude = (F.when(a == 0, F.lit(0).cast("bigint"))
+                 .when(a < min_normal, subnormal)
+                 .when(a == F.lit(float("inf")), F.lit(0x7FF0000000000000))
+                 .otherwise(normal))
+    # The sign of zero shows only in its text form (-0.0 compares equal to 0.0).
+    negative = (x < 0) | ((x == 0) & (x.cast("string") == F.lit("-0.0")))
+    signed = F.when(negative, magnitude.bitwiseOR(F.lit(-(2 ** 63)).cast("bigint"))).otherwise(magnitude)
+    return F.when(F.isnan(x), F.lit(0x7FF8000000000000)).otherwise(signed)
+
+
 def double_le(x: Column) -> Column:
     """The 8 little-endian IEEE-754 bytes of a double (NaN and infinities kept)."""
-    raw = F.call_function("java_method", F.lit("java.lang.Double"),
-                          F.lit("doubleToRawLongBits"), x.cast("double")).cast("bigint")
-    h = F.lpad(F.hex(raw), 16, "0")
+    h = F.lpad(F.hex(double_bits(x)), 16, "0")
     return F.unhex(F.concat(*[F.substring(h, 15 - 2 * i, 2) for i in range(8)]))
 
 

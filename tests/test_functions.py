@@ -7,6 +7,8 @@ import math
 import struct
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paystream.functions import avro
@@ -190,3 +192,15 @@ def test_time_texts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.iso, row.sec) == ("2026-03-29T00:30:05.120", "2026-03-29 00:30:05")
+
+
+@settings(max_examples=40, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(xs=st.lists(st.floats(allow_nan=False, allow_infinity=True, allow_subnormal=True),
+                   min_size=1, max_size=60))
+def test_double_bytes_match_ieee(spark, xs):
+    xs = xs + [0.0, -0.0, 5e-324, -5e-324, 2.2250738585072014e-308, 2.225073858507201e-308,
+               1.7976931348623157e308, 1.0, 2.0, 0.5, 3.0, 1e300, float("nan")]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [bytes(r[0]) for r in df.select(double_le(F.col("x"))).collect()]
+    assert got == [struct.pack("<d", x) for x in xs]

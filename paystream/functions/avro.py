@@ -22,7 +22,7 @@ from pyspark.sql.types import (BinaryType, BooleanType, DoubleType,
                                FloatType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from paystream.functions.binary import double_le, varint, zigzag
+from paystream.functions.binary import bits_le, varint, with_double_bits, zigzag
 
 # The Arrow UDFs below travel to Python workers by value, so executors need
 # no copy of this package to decode.
@@ -66,17 +66,32 @@ def encode_field(col: Column, avro_type: str) -> Column:
     if avro_type in ("long", "int"):
         return varint(zigzag(col))
     if avro_type == "double":
-        return double_le(col)
+        raise ValueError("doubles are encoded from their bit pattern: use encode_columns")
     if avro_type == "boolean":
         return F.unhex(F.when(col, F.lit("01")).otherwise(F.lit("00")))
     raise ValueError(f"cannot encode Avro type {avro_type}")
 
 
-def encode_record(cols: list[Column], fields: list[tuple[str, str]]) -> Column:
-    """Concatenate the encoded fields in schema order."""
-    if len(cols) != len(fields):
+def encode_columns(df: DataFrame, columns: list[str], fields: list[tuple[str, str]],
+                   out: str = "avro") -> DataFrame:
+    """Add ``out``: the Avro binary record of ``columns`` in schema field order.
+
+    Double fields are first turned into their bit patterns (see
+    :func:`paystream.functions.binary.with_double_bits`), then every field is
+    encoded and concatenated, all with built-in expressions.
+    """
+    if len(columns) != len(fields):
         raise ValueError("one column per schema field is needed")
-    return F.concat(*[encode_field(c, t) for c, (_, t) in zip(cols, fields)])
+    parts = []
+    for i, (c, (_, t)) in enumerate(zip(columns, fields)):
+        if t == "double":
+            bits = f"_{out}_bits{i}"
+            df = with_double_bits(df, c, bits)
+            parts.append(bits_le(F.col(bits)))
+        else:
+            parts.append(encode_field(F.col(c), t))
+    bit_cols = [c for c in df.columns if c.startswith(f"_{out}_bits")]
+    return df.withColumn(out, F.concat(*parts)).drop(*bit_cols)
 
 
 # ---------------------------------------------------------------- decoding

@@ -7,7 +7,7 @@ functions only, so encoding runs inside generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wire framing of a schema registry: a zero "magic" byte, then the schema id
@@ -48,42 +48,47 @@ def int32_be(n: Column) -> Column:
     return F.unhex(F.lpad(F.hex(n.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
-def double_bits(x: Column) -> Column:
-    """The IEEE-754 bit pattern of a double as a 64-bit integer, by arithmetic.
+MIN_NORMAL = 2.2250738585072014e-308
 
-    Exponent and mantissa come from ``log2`` corrected against exact powers of
-    two, so the expression stays in generated code (no reflection call).
-    NaN gives the canonical quiet NaN; the sign of zero is kept.
+
+def with_double_bits(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the IEEE-754 bit pattern of double column ``col`` as a bigint.
+
+    Computed by arithmetic in three projections (magnitude, binary exponent,
+    bits), so every intermediate is evaluated once per row inside generated
+    code.  ``log2`` is corrected against exact powers of two; NaN gives the
+    canonical quiet NaN and the sign of zero is kept.
     """
-    x = x.cast("double")
+    x = F.col(col).cast("double")
     a = F.abs(x)
-    min_normal = F.lit(2.2250738585072014e-308)
-    # Each branch gets a value it can compute without overflow: Spark may
-    # evaluate shared parts of all branches for every row.
-    finite_normal = F.when((a >= min_normal) & (a < F.lit(float("inf"))), a).otherwise(F.lit(1.0))
-    tiny = F.when(a < min_normal, a).otherwise(F.lit(0.0))
-    e0 = F.floor(F.log2(finite_normal))
-    # log2 can be one off near powers of two; fix it with exact powers.
-    e1 = F.when(F.pow(F.lit(2.0), e0) > finite_normal, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= finite_normal, e1 + 1).otherwise(e1)
-    normal_mant = ((finite_normal / F.pow(F.lit(2.0), e) - F.lit(1.0))
-                   * F.lit(float(2 ** 52))).cast("bigint")
-    normal = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(normal_mant)
-    # 2^1074 is beyond the double range: scale in two exact steps.
+    staged = df.withColumn(f"{out}_a", F.when((a >= F.lit(MIN_NORMAL)) & (a < F.lit(float("inf"))), a)
+                           .otherwise(F.lit(1.0)))
+    fn = F.col(f"{out}_a")
+    e0 = F.floor(F.log2(fn))
+    staged = staged.withColumn(f"{out}_e0", e0)
+    e0 = F.col(f"{out}_e0")
+    p0 = F.pow(F.lit(2.0), e0)
+    staged = staged.withColumn(
+        f"{out}_e", F.when(p0 > fn, e0 - 1).when(p0 * F.lit(2.0) <= fn, e0 + 1).otherwise(e0))
+    e = F.col(f"{out}_e")
+    mant = ((fn / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(2 ** 52))).cast("bigint")
+    normal = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(mant)
+    # 2^1074 is beyond the double range: scale subnormals in two exact steps.
+    tiny = F.when(a < F.lit(MIN_NORMAL), a).otherwise(F.lit(0.0))
     subnormal = (tiny * F.lit(2.0 ** 537) * F.lit(2.0 ** 537)).cast("bigint")
-    magnitude = (F.when(a == 0, F.lit(0).cast("bigint"))
-                 .when(a < min_normal, subnormal)
+    magnitude = (F.when(a < F.lit(MIN_NORMAL), subnormal)
                  .when(a == F.lit(float("inf")), F.lit(0x7FF0000000000000))
                  .otherwise(normal))
     # The sign of zero shows only in its text form (-0.0 compares equal to 0.0).
     negative = (x < 0) | ((x == 0) & (x.cast("string") == F.lit("-0.0")))
     signed = F.when(negative, magnitude.bitwiseOR(F.lit(-(2 ** 63)).cast("bigint"))).otherwise(magnitude)
-    return F.when(F.isnan(x), F.lit(0x7FF8000000000000)).otherwise(signed)
+    bits = F.when(F.isnan(x), F.lit(0x7FF8000000000000)).otherwise(signed)
+    return staged.withColumn(out, bits).drop(f"{out}_a", f"{out}_e0", f"{out}_e")
 
 
-def double_le(x: Column) -> Column:
-    """The 8 little-endian IEEE-754 bytes of a double (NaN and infinities kept)."""
-    h = F.lpad(F.hex(double_bits(x)), 16, "0")
+def bits_le(bits: Column) -> Column:
+    """The 8 little-endian bytes of a 64-bit value."""
+    h = F.lpad(F.hex(bits), 16, "0")
     return F.unhex(F.concat(*[F.substring(h, 15 - 2 * i, 2) for i in range(8)]))
 
 

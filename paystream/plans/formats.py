@@ -127,9 +127,9 @@ def encode_framed(df: DataFrame, registry: DataFrame, subject: str, key: str,
     cols = [F.col(columns[name]) for name, _ in fields]
     nulls = F.concat_ws(", ", *[F.when(F.col(columns[n]).isNull(), F.lit(n)) for n, _ in fields])
     complete = F.coalesce(*[F.when(c.isNull(), F.lit(False)) for c in cols], F.lit(True))
-    encoded = df.where(complete).select(
-        F.col(key).cast("string").alias("key"),
-        add_frame(avro.encode_record(cols, fields), schema_id).alias("value"))
+    body = avro.encode_columns(df.where(complete), [columns[n] for n, _ in fields], fields, "_body")
+    encoded = body.select(F.col(key).cast("string").alias("key"),
+                          add_frame(F.col("_body"), schema_id).alias("value"))
     rejected = df.where(~complete).withColumn("null_fields", nulls)
     return encoded, rejected
 

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paystream.functions import avro
-from paystream.functions.binary import (add_frame, double_le, frame_body, frame_schema_id,
-                                        int32_be, is_framed, varint, zigzag)
+from paystream.functions.binary import (add_frame, bits_le, frame_body, frame_schema_id,
+                                        int32_be, is_framed, varint, with_double_bits, zigzag)
 from paystream.functions.numeric import ceil_whole, round_half_up_cents
 from paystream.functions.protobuf import encode_message, message_json, parse_draft
 from paystream.functions.time import epoch_millis, iso_local_text, second_text
@@ -88,8 +88,8 @@ def test_zigzag_varint_matches_reference_encoding(spark, n):
 
 @pytest.mark.parametrize("x", [0.0, -0.0, 1.5, 286.1, -3.25, 1e300, float("inf"), float("nan")])
 def test_double_little_endian(spark, x):
-    got = spark.range(1).select(double_le(F.lit(x))).first()[0]
-    assert bytes(got) == struct.pack("<d", x)
+    df = with_double_bits(spark.createDataFrame([(x,)], "x double"), "x", "b")
+    assert bytes(df.select(bits_le(F.col("b"))).first()[0]) == struct.pack("<d", x)
 
 
 def test_frame_fixed_bytes(spark):
@@ -143,7 +143,7 @@ def test_avro_record_round_trip(spark):
             ("p-2", " 42", -5, "Débit", 1e300),
             ("p-3", "7", 0, "Credit", -0.0)]
     df = spark.createDataFrame(rows, "id string, a string, c bigint, t string, x double")
-    enc = df.select(avro.encode_record([F.col(c) for c in df.columns], fields).alias("b")).collect()
+    enc = avro.encode_columns(df, df.columns, fields, "b").select("b").collect()
     for row, e in zip(rows, enc):
         got = avro.decode_body(bytes(e.b), fields)
         assert got[:4] == list(row[:4])
@@ -201,6 +201,6 @@ def test_time_texts_ignore_session_zone(spark):
 def test_double_bytes_match_ieee(spark, xs):
     xs = xs + [0.0, -0.0, 5e-324, -5e-324, 2.2250738585072014e-308, 2.225073858507201e-308,
                1.7976931348623157e308, 1.0, 2.0, 0.5, 3.0, 1e300, float("nan")]
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    got = [bytes(r[0]) for r in df.select(double_le(F.col("x"))).collect()]
+    df = with_double_bits(spark.createDataFrame([(x,) for x in xs], "x double"), "x", "b")
+    got = [bytes(r[0]) for r in df.select(bits_le(F.col("b"))).collect()]
     assert got == [struct.pack("<d", x) for x in xs]

@@ -303,3 +303,13 @@ def test_command_line(spark, sf0001, scratch):
     assert got.count() == payments.high_value_payments(spark, sf0001).count()
     counts = fold_changelog(read_changelog(spark, f"{scratch}/card_type_counts"), ["card_type"])
     assert_same(counts, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)
+
+
+def test_stateful_streams_on_odd_tables(spark, odd, scratch):
+    """Odd rows replayed in five batches: no-grace counts and the account table equal batch."""
+    for t in ["card_payments", "account_updates"]:
+        split_table(odd, t, scratch, 5)
+    got = replays.per_minute_counts_no_grace_stream(spark, scratch, max_files_per_trigger=1)
+    assert_same(got, odd, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
+    table = replays.account_table_upsert(spark, scratch, max_files_per_trigger=1)
+    assert_same(table, odd, tables.CURRENT_ACCOUNTS_SQL)

@@ -40,7 +40,11 @@ def card_branches(card_type: Column) -> list[tuple[str, Column]]:
 
 
 def rekey(df: DataFrame, key: Column, partitions: int | None = None) -> DataFrame:
-    """Put ``key`` in front as the record key, optionally hash-partitioned by it."""
+    """Put ``key`` in front as the record key, optionally hash-partitioned by it.
+
+    Hash-partitioning puts each key in one task; with a key holding a large
+    share of the rows prefer a bucketed write, which spreads the writing.
+    """
     out = df.select(key.alias("key"), *df.columns)
     return out.repartition(partitions, "key") if partitions else out
 

@@ -58,9 +58,11 @@ def rekeyed_copy_job(spark: SparkSession, source: str, name: str = "payments_by_
 
     Bucketing writes each key's records to one of ``partitions`` buckets and
     records the layout in the catalog, so later joins and aggregations by
-    account on this table read co-located buckets without a shuffle.
+    account on this table read co-located buckets without a shuffle.  Every
+    writing task writes its own file per bucket, so a busy account does not
+    make one task write all of its records.
     """
-    df = payments.rekeyed_by_account(read_table(spark, source, "card_payments"), partitions)
+    df = payments.rekeyed_by_account(read_table(spark, source, "card_payments"))
     writer = df.write.mode("overwrite").bucketBy(partitions, "key").sortBy("key")
     if path:
         writer = writer.option("path", path)

@@ -70,14 +70,16 @@ def fanned_out(payments: DataFrame, limit: float = HIGH_VALUE_LIMIT) -> DataFram
                            "payment_id", F.col("t.amount").alias("amount"))
 
 
-def rekeyed_by_account(payments: DataFrame, partitions: int = 8) -> DataFrame:
-    """Payment records keyed by account id and hash-partitioned by it.
+def rekeyed_by_account(payments: DataFrame) -> DataFrame:
+    """Payment records keyed by account id.
 
-    All records of one account land in one partition, so later joins and
-    aggregations by account need no further shuffle.
+    Stored with :func:`paystream.plans.outputs.rekeyed_copy_job`, which
+    buckets the copy by the key: all records of one account land in one
+    bucket, written in parallel by every task (a busy account is not one
+    writer), and later joins by account read co-located buckets.
     """
     recs = payment_records(payments)
-    out = rekey(recs, F.col("account_id"), partitions)
+    out = rekey(recs, F.col("account_id"))
     return out.select("key", "payment_id", "account_id", "card_number", "card_type", "amount",
                       "event_ts", F.col("log_partition").alias("source_partition"),
                       F.col("log_offset").alias("source_offset"))

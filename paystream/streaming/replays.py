@@ -17,7 +17,7 @@ from paystream.plans.joins import JOINED_COLUMNS
 from paystream.session import job_dir
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs
-from paystream.streaming.no_grace import no_grace_stream_job
+from paystream.streaming.no_grace import no_grace_counts, no_grace_stream_job
 from paystream.streaming.state_join import change_events, run_state_join
 
 
@@ -111,4 +111,4 @@ def per_minute_counts_no_grace_stream(spark: SparkSession, folder: str,
     """Final no-grace counts of the stateful stream (equal to the batch job's)."""
     out = job_dir(spark, "no_grace", fresh=True)
     no_grace_stream_job(spark, folder, out, max_files_per_trigger=max_files_per_trigger)
-    return fold_changelog(read_changelog(spark, f"{out}/counts"), ["card_type", "window_start"])
+    return no_grace_counts(spark, out)

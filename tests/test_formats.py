@@ -8,6 +8,8 @@ import struct
 
 import pytest
 from google.protobuf import json_format
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paystream.functions import avro
@@ -168,3 +170,65 @@ def test_missing_keys_filled(spark, odd):
     assert all(after[k] == v for k, v in before.items() if v is not None)
     assert all(UUID4.match(k) for k in new)
     assert len(set(new)) == len(new) and not set(new) & {v for v in before.values() if v}
+
+
+def _zigzag_varint(n: int) -> bytes:
+    z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
+    out = bytearray()
+    while True:
+        b, z = z & 0x7F, z >> 7
+        out.append(b | (0x80 if z else 0))
+        if not z:
+            return bytes(out)
+
+
+def _encode_payment(pid, acct, card, ctype, amount) -> bytes:
+    """Avro binary Payment record, written independently of the library."""
+    def s(v):
+        raw = v.encode("utf-8")
+        return _zigzag_varint(len(raw)) + raw
+    return s(pid) + s(acct) + _zigzag_varint(card) + s(ctype) + struct.pack("<d", amount)
+
+
+
+
+
+payment = st.tuples(st.text(max_size=40), st.text(max_size=12),
+                    st.integers(-(2 ** 63), 2 ** 63 - 1), st.sampled_from(["Debit", "", "ü", "x" * 70]),
+                    st.floats(allow_nan=True, allow_infinity=True))
+mutation = st.one_of(st.just(("none", 0)), st.tuples(st.just("cut"), st.integers(0, 60)),
+                     st.tuples(st.just("add"), st.integers(0, 255)),
+                     st.tuples(st.just("flip"), st.integers(0, 60)))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(payment, mutation), min_size=1, max_size=40))
+def test_avro_decoder_on_independent_encodings(spark, rows):
+    """Records encoded by the test decode back exactly; cut or extended ones are rejected."""
+    fields = [("id", "string"), ("accountId", "string"), ("cardNumber", "long"),
+              ("cardType", "string"), ("amount", "double")]
+    payloads, kinds = [], []
+    for rec, (kind, arg) in rows:
+        body = bytearray(_encode_payment(*rec))
+        if kind == "cut":
+            arg = min(arg, len(body) - 1)
+            body = body[:arg]
+        elif kind == "add":
+            body.append(arg)
+        elif kind == "flip":
+            body[arg % len(body)] ^= 0xFF
+        payloads.append(b"\x00\x00\x00\x00\x01" + bytes(body))
+        kinds.append(kind)
+    df = spark.createDataFrame(list(enumerate(payloads)), "i int, payload binary")
+    dec = df.withColumn("d", avro.framed_decoder(fields, 1)(F.col("payload"))).select("i", "d.*")
+    got = {r.i: r for r in dec.collect()}
+    for i, ((rec, _), kind) in enumerate(zip(rows, kinds)):
+        if kind == "none":
+            assert got[i].status == "ok"
+            assert [got[i][n] for n, _ in fields[:4]] == list(rec[:4])
+            assert struct.pack("<d", got[i].amount) == struct.pack("<d", rec[4]) or (
+                rec[4] != rec[4] and got[i].amount != got[i].amount)
+        elif kind in ("cut", "add"):
+            assert got[i].status == "rejected"
+        else:
+            assert got[i].status in ("ok", "rejected")

@@ -30,26 +30,20 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of files with its declared schema.
 
-    A table that is a single file is streamed from its parent folder through a
-    file-name filter, since the file source watches folders.
+    A table that is a single local file is streamed from its parent folder
+    through a file-name filter, since the file source watches folders; on a
+    cluster a table is a folder of files.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path) or not _is_dir(spark, path):
+    if os.path.isfile(path):
         return (reader.option("pathGlobFilter", f"{name}.parquet")
                 .parquet(folder.rstrip("/")))
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_topic(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "earliest") -> DataFrame:
     """Read a Kafka topic as (key, payload, log_partition, log_offset, event_ts).

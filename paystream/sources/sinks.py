@@ -8,6 +8,7 @@ update per key gives the current result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,7 +99,7 @@ class BucketedTable:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0))
 
     def upsert(self, updates: DataFrame) -> None:

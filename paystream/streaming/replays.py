@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +88,7 @@ def sql_over_payment_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _folded(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
     try:
         log = read_changelog(spark, out)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "card_type string, payment_count bigint")
     return fold_changelog(log, key)
 

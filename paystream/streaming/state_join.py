@@ -36,6 +36,7 @@ import math
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -268,7 +269,7 @@ def run_state_join(spark: SparkSession, source: str, folder: str, lastname: str
         try:
             hot = hot_keys(read_table(spark, source, "card_payments").select("account_id"),
                            "account_id", rows_per_task)
-        except Exception:
+        except AnalysisException:
             hot = {}
     staged = f"{folder}/payment_events"
     step1 = payment_events(stream_table(spark, source, "card_payments", max_files_per_trigger))

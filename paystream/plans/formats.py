@@ -97,6 +97,31 @@ def quarantine(decoded: DataFrame) -> DataFrame:
         "log_partition", "log_offset", "record_key", "reason", "event_ts")
 
 
+def payment_log_from_records(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Raw payment-topic records as a payment log (the ``card_payments`` shape).
+
+    Decoded records become live rows; null payloads become tombstones of
+    their key; rejected records are left out (see :func:`quarantine`).  With
+    :func:`paystream.sources.logs.stream_topic` this runs every payment job
+    on a topic.
+    """
+    dec = decode_topic(records, registry, "payments", PAYMENT_SUBJECT)
+    return dec.where(F.col("status") != "rejected").select(
+        F.coalesce(F.col("id"), F.col("record_key")).alias("payment_id"),
+        F.col("accountId").alias("account_id"), F.col("cardNumber").alias("card_number"),
+        F.col("cardType").alias("card_type"), "amount", "event_ts", "log_partition",
+        "log_offset", (F.col("status") == "tombstone").alias("deleted"))
+
+
+def account_log_from_records(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Raw account-topic records as an account changelog (the ``account_updates`` shape)."""
+    dec = decode_topic(records, registry, "accounts", ACCOUNT_SUBJECT)
+    return dec.where(F.col("status") != "rejected").select(
+        F.coalesce(F.col("accountId"), F.col("record_key")).alias("account_id"),
+        "surname", "lastname", "street", "city", "event_ts", "log_partition", "log_offset",
+        (F.col("status") == "tombstone").alias("deleted"))
+
+
 def avro_payments_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Payment records of the payments topic decoded under the registry's Payment schema."""
     return decoded_rows(decode_topic(read_table(spark, folder, "avro_records"),

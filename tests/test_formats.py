@@ -232,3 +232,17 @@ def test_avro_decoder_on_independent_encodings(spark, rows):
             assert got[i].status == "rejected"
         else:
             assert got[i].status in ("ok", "rejected")
+
+
+def test_logs_from_topic_records(spark, odd):
+    from paystream.plans.tables import current_accounts_of, current_payments_of
+    from paystream.sources.schemas import ACCOUNT_UPDATES, CARD_PAYMENTS
+    raw = read_table(spark, odd, "avro_records")
+    reg = read_table(spark, odd, "schema_registry")
+    pays = formats.payment_log_from_records(raw, reg)
+    accts = formats.account_log_from_records(raw, reg)
+    assert pays.schema.names == CARD_PAYMENTS.names and accts.schema.names == ACCOUNT_UPDATES.names
+    dec = formats.decode_topic(raw, reg, "payments", formats.PAYMENT_SUBJECT)
+    assert pays.count() == dec.where("status != 'rejected'").count()
+    assert pays.where("deleted").where("account_id IS NOT NULL").count() == 0
+    assert current_payments_of(pays).count() > 0 and current_accounts_of(accts).count() > 0

@@ -122,6 +122,20 @@ def account_log_from_records(records: DataFrame, registry: DataFrame) -> DataFra
         (F.col("status") == "tombstone").alias("deleted"))
 
 
+def fischer_payments_from_topics(spark: SparkSession, folder: str,
+                                 lastname: str = "Fischer") -> DataFrame:
+    """The flagship join computed from the encoded topics instead of the decoded logs.
+
+    Both topics of ``avro_records`` are decoded under the registry schemas,
+    reduced to their current tables (tombstones applied, rejected records
+    left out) and joined for one last name.
+    """
+    raw = read_table(spark, folder, "avro_records")
+    reg = read_table(spark, folder, "schema_registry")
+    return join_current_tables(payment_log_from_records(raw, reg),
+                               account_log_from_records(raw, reg), lastname)
+
+
 def avro_payments_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Payment records of the payments topic decoded under the registry's Payment schema."""
     return decoded_rows(decode_topic(read_table(spark, folder, "avro_records"),

@@ -246,3 +246,39 @@ def test_logs_from_topic_records(spark, odd):
     assert pays.count() == dec.where("status != 'rejected'").count()
     assert pays.where("deleted").where("account_id IS NOT NULL").count() == 0
     assert current_payments_of(pays).count() > 0 and current_accounts_of(accts).count() > 0
+
+
+def test_join_from_topics_brute_force(spark, odd):
+    """Decode every record in Python, keep the last version per key, join: same rows."""
+    reg = read_table(spark, odd, "schema_registry")
+    pay_id, pay_text = avro.registry_schema(reg, formats.PAYMENT_SUBJECT)
+    acc_id, acc_text = avro.registry_schema(reg, formats.ACCOUNT_SUBJECT)
+    latest = {"payments": {}, "accounts": {}}
+    for r in read_table(spark, odd, "avro_records").collect():
+        sid, fields = (pay_id, avro.record_fields(pay_text)) if r.topic == "payments" else (
+            acc_id, avro.record_fields(acc_text))
+        p = None if r.payload is None else bytes(r.payload)
+        if p is None:
+            value = None
+        elif len(p) < 5 or p[0] != 0 or int.from_bytes(p[1:5], "big") != sid:
+            continue
+        else:
+            try:
+                value = avro.decode_body(p[5:], fields)
+            except ValueError:
+                continue
+        key = r.record_key if value is None else value[0]
+        cur = latest[r.topic].get(key)
+        if cur is None or r.log_offset > cur[0]:
+            latest[r.topic][key] = (r.log_offset, value)
+    accounts = {k: v for k, (_, v) in latest["accounts"].items() if v is not None}
+    want = set()
+    for pid, (_, v) in latest["payments"].items():
+        if v is None or v[1] not in accounts or accounts[v[1]][2] != "Fischer":
+            continue
+        a = accounts[v[1]]
+        want.add((a[0], a[1], a[2], a[3], a[4], v[0], v[2], v[3],
+                  struct.pack("<d", v[4])))
+    got = {tuple(r)[:8] + (struct.pack("<d", r.amount),)
+           for r in formats.fischer_payments_from_topics(spark, odd).collect()}
+    assert got == want and len(got) > 0

@@ -298,10 +298,9 @@ def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within:
     with utc_session(spark):
         run(pairs.writeStream.format("parquet").option("path", staged).outputMode("append"),
             f"{out}/_checkpoint_join")
-    schema = spark.read.parquet(staged).schema
-    sums = (spark.readStream.schema(schema).parquet(staged)
-            .groupBy(F.col("a_account_id").alias("account_id") if "a_account_id" in schema.names
-                     else F.col("account_id"))
+    # In an inner join the payment's account id equals the account record's.
+    sums = (spark.readStream.schema(pairs.schema).parquet(staged)
+            .groupBy("account_id")
             .agg(F.sum("amount").alias("sum_all_transactions")))
     writer = sums.writeStream.outputMode("update").foreachBatch(
         lambda df, n: write_batch(df, f"{out}/sums", n))

@@ -183,7 +183,7 @@ def _zigzag_varint(n: int) -> bytes:
 
 
 def _encode_payment(pid, acct, card, ctype, amount) -> bytes:
-    """Avro binary Payment record, written independently of the library."""
+    """Avro binary Payment record, written independently of the library (made-up rows)."""
     def s(v):
         raw = v.encode("utf-8")
         return _zigzag_varint(len(raw)) + raw

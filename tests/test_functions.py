@@ -115,6 +115,7 @@ def test_message_bytes_and_json(spark):
     assert got[0].j == '{"content":"hi","dateTime":"x"}'
 
 
+# Made-up JSON drafts for the tests below.
 @pytest.mark.parametrize("body,content", [
     ('{"content": "test", "date_time": ""}', "test"),
     ('  \n{"date_time": "2026"}\t', ""),

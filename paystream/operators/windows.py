@@ -27,4 +27,8 @@ def fresh_rows(df: DataFrame, as_of: Column, seconds: int = 60, ts: str = "event
     """
     t = F.unix_millis(F.col(ts))
     now = F.unix_millis(as_of)
-    return df.where((t > now - F.lit(seconds * 1000)) & (t <= now))
+    # A coarse bound on the raw column (one extra second of slack) that folds
+    # to a literal when as_of is one, so the scan can skip old row groups.
+    coarse = ((F.col(ts) >= F.timestamp_micros(F.unix_micros(as_of) - F.lit((seconds + 1) * 1_000_000)))
+              & (F.col(ts) <= F.timestamp_micros(F.unix_micros(as_of) + F.lit(1_000))))
+    return df.where(coarse & (t > now - F.lit(seconds * 1000)) & (t <= now))

@@ -9,6 +9,7 @@ from paystream.operators.aggregates import count_by, folded_total, total_by
 from paystream.operators.ordered import running_aggregates
 from paystream.operators.windows import fresh_rows, tumbling_counts
 from paystream.plans.payments import payment_records
+from paystream.plans.tables import latest_event_time
 from paystream.sources.logs import read_table
 
 EVENT_ORDER = ["event_ts", "log_partition", "log_offset"]
@@ -77,7 +78,7 @@ def last_minute(payments: DataFrame, as_of: Column | None = None, seconds: int =
     """
     recs = payment_records(payments, "card_type", "event_ts", "log_partition", "log_offset")
     if as_of is None:
-        as_of = payments.where(~F.col("deleted")).select(F.max("event_ts")).scalar()
+        as_of = latest_event_time(payments.where(~F.col("deleted")))
     return count_by(fresh_rows(recs, as_of, seconds), "card_type", "payment_count")
 
 

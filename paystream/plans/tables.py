@@ -37,8 +37,17 @@ def account_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_event_time(df: DataFrame, ts: str = "event_ts") -> Column:
-    """The largest event time of ``df`` as a scalar-subquery Column."""
-    return df.select(F.max(ts)).scalar()
+    """The largest event time of ``df`` as a literal timestamp Column.
+
+    One small aggregate over the (pruned) time column runs now; the value
+    enters the plan as a constant, so filters built on it fold to literals
+    and reach the Parquet scan, which then skips row groups by their time
+    statistics.  Null when ``df`` is empty.
+    """
+    micros = df.select(F.unix_micros(F.max(ts))).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(micros)))
 
 
 def retained_payments(payments: DataFrame, as_of: Column | None = None,

@@ -7,14 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from paystream.operators.records import is_number_above
 
 UNDEFINED = "undefined"
 
 
 def keep_above(df: DataFrame, col: str, limit: float) -> DataFrame:
-    """Rows whose ``col`` is a real number strictly above ``limit``."""
-    return df.where(is_number_above(F.col(col), limit))
+    """Rows whose ``col`` is a real number strictly above ``limit``.
+
+    Written as a bare comparison (a null result drops the row) so the
+    ``> limit`` part reaches the Parquet scan as a pushed filter.
+    """
+    c = F.col(col)
+    return df.where((c > F.lit(limit)) & ~F.isnan(c))
 
 
 def map_values(df: DataFrame, changes: dict[str, Column]) -> DataFrame:

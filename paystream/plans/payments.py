@@ -16,6 +16,7 @@ from paystream.functions.time import epoch_millis
 from paystream.operators.records import is_number_above, live_records, unique_records
 from paystream.operators.routing import (card_branches, first_match, flow_metrics,
                                          keep_above, rekey)
+from paystream.plans.tables import latest_event_time
 from paystream.sources.logs import read_table
 from paystream.sources.schemas import PAYMENT_COLUMNS
 
@@ -30,8 +31,12 @@ def payment_records(payments: DataFrame, *cols: str) -> DataFrame:
 
 
 def high_value(payments: DataFrame, limit: float = HIGH_VALUE_LIMIT) -> DataFrame:
-    """Payment records with an amount strictly above ``limit`` (NaN and null excluded)."""
-    return keep_above(payment_records(payments), "amount", limit)
+    """Payment records with an amount strictly above ``limit`` (NaN and null excluded).
+
+    Copies of a record are identical, so the filter runs before copies are
+    removed: it reaches the Parquet scan and only kept rows are shuffled.
+    """
+    return payment_records(keep_above(payments, "amount", limit))
 
 
 def rounded(payments: DataFrame) -> DataFrame:
@@ -164,7 +169,7 @@ def record_ages(payments: DataFrame, as_of: Column | None = None) -> DataFrame:
     """
     recs = payment_records(payments, "event_ts", "log_partition", "log_offset")
     if as_of is None:
-        as_of = payments.where(~F.col("deleted")).select(F.max("event_ts")).scalar()
+        as_of = latest_event_time(payments.where(~F.col("deleted")))
     event_ms = epoch_millis(F.col("event_ts"))
     return recs.select("log_partition", "log_offset", event_ms.alias("event_ms"),
                        (epoch_millis(as_of) - event_ms).alias("age_ms"))

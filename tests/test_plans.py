@@ -55,3 +55,8 @@ def test_time_bounds_reach_scan(spark, sf001):
     from paystream.plans import aggregates as agg
     for job in (agg.last_minute_counts, tables.payment_log_retention):
         assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(event_ts", plan_text(job(spark, sf001)))
+
+
+def test_amount_filter_reaches_scan(spark, sf001):
+    text = plan_text(payments.high_value_payments(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(amount,500", text)

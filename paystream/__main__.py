@@ -2,7 +2,7 @@
 
     python -m paystream --source /data/logs --out /data/out            # the flagship join
     python -m paystream --source /data/logs --out /data/out --jobs high_value,rounded
-    python -m paystream ... --continuous --interval "10 seconds"       # keep running
+    python -m paystream ... --continuous                               # keep running
 
 Without ``--jobs`` only the Fischer join runs; other jobs are switched on
 by name.  Each job keeps its checkpoint under ``--out/<job>``, so a rerun

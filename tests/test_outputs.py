@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from paystream.plans import formats, outputs, tables
 from paystream.sources.logs import read_table
 from tests.helpers import assert_same
@@ -51,3 +55,11 @@ def test_join_snapshot(spark, sf0001, scratch):
     from paystream.plans import joins
     outputs.join_snapshot_job(spark, sf0001, f"{scratch}/fischer", name="fischer_test")
     assert_same(spark.read.table("fischer_test"), sf0001, joins.FISCHER_PAYMENTS_SQL)
+
+
+def test_failed_publish_fails_the_job(spark, sf0001, scratch):
+    blocker = os.path.join(scratch, "not_a_folder")
+    with open(blocker, "w") as f:
+        f.write("a file where the output folder should be")
+    with pytest.raises(Exception):
+        outputs.bulk_publish_accounts(spark, sf0001, blocker)

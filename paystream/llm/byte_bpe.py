@@ -188,9 +188,19 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rows.mapInArrow(_decode(shared), f"{_ddl(rows)}, decoded binary")
 
 
+def default_ranks(path: str | None = None) -> dict[bytes, int]:
+    """The ranks in ``path``, by default those of the 50k vocabulary in the folder ``TOKENIZER_DIR``."""
+    return load_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with its column ``text`` replaced by ``ids``."""
+    return encode_texts(docs, default_ranks(ranks_path))
+
+
 def tokenize_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode the texts of ``docs``; digests of both, and the number of tokens, per row."""
-    ranks = load_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = default_ranks(ranks_path)
     both = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
     return both.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

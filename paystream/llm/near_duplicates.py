@@ -172,6 +172,16 @@ def possible_links(a: np.ndarray, b: np.ndarray, sketches: np.ndarray, sizes: np
     return (100 + LEAST_PERCENT) * least <= (100 - LEAST_PERCENT) * total
 
 
+def at_lowest_shared_key(a: np.ndarray, b: np.ndarray, keys: np.ndarray, all_keys: np.ndarray) -> np.ndarray:
+    """Whether the pairs stand at the lowest key that both signatures have, so that each pair comes up once."""
+    highest = np.iinfo(np.int64).max
+    out = np.zeros(len(a), bool)
+    for at in range(0, len(a), 50_000):
+        one, other = all_keys[a[at:at + 50_000]], all_keys[b[at:at + 50_000]]
+        out[at:at + 50_000] = np.where(one == other, one, highest).min(1) == keys[a[at:at + 50_000]]
+    return out
+
+
 def first_and_previous(start: int, end: int, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each member of a key with the first one and with the one before it."""
     later = np.arange(start + 1, end)
@@ -201,6 +211,8 @@ def _pairs(choose: Callable):
         for table in _runs(batches):
             keys, reps, components, sizes = (table[n].to_numpy() for n in ("key", "rep", "component", "n_shingles"))
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(keys), -1)
+            signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32)
+            all_keys = signature_keys(signatures.reshape(len(keys), -1))
             cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
             found: set[tuple[int, int]] = set()
             held_a, held_b, held = [], [], 0
@@ -210,7 +222,9 @@ def _pairs(choose: Callable):
                 if held:
                     a, b = np.concatenate(held_a), np.concatenate(held_b)
                     fits = possible_links(a, b, sketches, sizes)
-                    one, other = reps[a[fits]], reps[b[fits]]
+                    a, b = a[fits], b[fits]
+                    once = at_lowest_shared_key(a, b, keys, all_keys)
+                    one, other = reps[a[once]], reps[b[once]]
                     found.update(zip(np.minimum(one, other).tolist(), np.maximum(one, other).tolist()))
                 held_a.clear(), held_b.clear()
                 held = 0
@@ -299,14 +313,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
                       .dropDuplicates(["rep"]).mapInArrow(_sets, "rep bigint, shingles binary"), "shingles")
 
     def confirmed(choose: Callable, known: DataFrame | None) -> DataFrame:
-        facts = sets.select(F.col("rep").alias("member"), "n_shingles", "sketch")
+        facts = sets.select(F.col("rep").alias("member"), "n_shingles", "signature", "sketch")
         members = shared.join(facts, F.col("rep") == F.col("member"))
         if known is None:
             members = members.withColumn("component", F.col("rep"))
         else:
             members = (members.join(known, F.col("rep") == F.col("node"), "left")
                        .withColumn("component", F.coalesce("component", "rep")))
-        pairs = (members.select("key", "rep", "component", "n_shingles", "sketch")
+        pairs = (members.select("key", "rep", "component", "n_shingles", "signature", "sketch")
                  .repartition("key").sortWithinPartitions("key", "rep")
                  .mapInArrow(_pairs(choose), "a bigint, b bigint").distinct())
         one = shingles.select(F.col("rep").alias("a"), F.col("shingles").alias("one"))

@@ -114,6 +114,10 @@ _DRAFT_ARROW = pa.struct([("status", pa.string()), ("reason", pa.string()),
                           ("content", pa.string())])
 
 
+def _not_json(name: str):
+    raise ValueError(f"invalid JSON: {name} is no value")
+
+
 def parse_draft(body: str | None) -> str:
     """The message content of one JSON draft; raises ``ValueError`` if rejected.
 
@@ -127,9 +131,11 @@ def parse_draft(body: str | None) -> str:
     if not text:
         raise ValueError("empty body")
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_int=float, parse_constant=_not_json)
     except json.JSONDecodeError as e:
         raise ValueError(f"invalid JSON: {e.msg}") from None
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
     if not isinstance(doc, dict):
         raise ValueError("not a JSON object")
     content = doc.get("content")
@@ -177,6 +183,6 @@ def remap_json(doc: Column, schema: str, fields: dict[str, Column]) -> Column:
     a time stamp).  Fields that end up null are left out of the document.
     """
     parsed = F.from_json(doc, schema)
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    names = StructType.fromDDL(schema).names
     copied = [parsed.getField(n).alias(n) for n in names if n not in fields]
     return F.to_json(F.struct(*copied, *[c.alias(n) for n, c in fields.items()]))

@@ -5,8 +5,8 @@ payments.  A plain shuffle join sends every row of a key to one task, so a
 key holding a third of the data makes one task do a third of the work.  The
 joins here split such keys ("salting"): the large side spreads a hot key's
 rows over several sub-keys and the small side repeats its matching rows once
-per sub-key.  Only keys found hot are split, and the list of hot keys has a
-fixed upper size, so the map shipped with the plan stays small.
+per sub-key.  Only keys found hot are split; there are fewer of them than
+shuffle partitions, so the map shipped with the plan stays small.
 
 Broadcasting is never forced.  Adaptive execution turns a shuffle join into
 a broadcast join at run time when the measured size of a side is under
@@ -24,18 +24,20 @@ SALT = "_salt"
 BUCKET = "_band"
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = 2_000_000,
-             limit: int = 1000) -> dict:
-    """Keys with more than ``rows_per_task`` rows, with a split factor each.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = 2_000_000, partitions: int | None = None) -> dict:
+    """Keys with more rows than a task should handle, with a split factor each.
 
-    Runs one grouped count over the key column (pruned scan, partial
-    aggregation) and brings at most ``limit`` keys to the driver: the heavy
-    hitters.  Returns ``{key: parts}`` with ``parts = ceil(rows / rows_per_task)``.
+    A key is hot if it has more than ``rows_per_task`` rows and more than an
+    even share of all rows for one of ``partitions`` tasks (by default the
+    shuffle partitions).  Fewer keys than partitions can have that, so all of
+    them fit on the driver.  Runs one grouped count over the key column
+    (pruned scan, partial aggregation).
     """
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") > rows_per_task)
-              .orderBy(F.desc("count")).limit(limit))
-    return {r[0]: int(math.ceil(r[1] / rows_per_task)) for r in counts.collect()}
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_task)
+    share = df.count() / partitions if not counts.isEmpty() else 0
+    return {r[0]: int(math.ceil(r[1] / max(rows_per_task, share)))
+            for r in counts.where(F.col("count") > share).collect()}
 
 
 def _parts_of(key_col: Column, hot: dict) -> Column:

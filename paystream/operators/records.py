@@ -54,19 +54,12 @@ DEDUP_SETTING = "paystream.stream.dedup"
 
 
 def _unique_in_stream(df: DataFrame, ids: list[str]) -> DataFrame:
-    """Copies dropped on a stream, as the session setting ``paystream.stream.dedup`` says.
-
-    * ``state`` (default): exact; every seen position is kept in state, which
-      grows with the log.
-    * ``none``: for sources whose positions are unique (a Kafka topic has no
-      stored copies).
-    * a delay such as ``"6 hours"``: positions are remembered until the
-      event-time watermark passes them by that delay, which bounds the state;
-      records later than the delay are dropped by the watermark.
+    """Copies dropped on a stream; every seen position is kept in state.
+
+    Where the source never stores a copy, as a Kafka topic, the session
+    setting ``paystream.stream.dedup`` = ``none`` saves that state.
     """
     mode = df.sparkSession.conf.get(DEDUP_SETTING, "state").strip().lower()
-    if mode == "none":
-        return df
-    if mode == "state":
-        return df.dropDuplicates(ids)
-    return df.withWatermark("event_ts", mode).dropDuplicatesWithinWatermark(ids)
+    if mode not in ("state", "none"):
+        raise ValueError(f"{DEDUP_SETTING} is {mode!r}; it can be 'state' or 'none'")
+    return df if mode == "none" else df.dropDuplicates(ids)

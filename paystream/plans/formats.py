@@ -220,12 +220,12 @@ def fischer_join_avro_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Protobuf messages
 
-def checked_drafts(drafts: DataFrame) -> DataFrame:
-    """Drafts with ``status`` (ok or rejected), ``reason`` and the message ``content``."""
+def checked_drafts(drafts: DataFrame, *more: str) -> DataFrame:
+    """Drafts with ``status`` (ok or rejected), ``reason``, the message ``content`` and the columns ``more``."""
     parsed = drafts.withColumn("_p", parse_drafts(F.col("body")))
     return parsed.select("draft_id", "body", "received_ts",
                          F.col("_p.status").alias("status"), F.col("_p.reason").alias("reason"),
-                         F.col("_p.content").alias("content"))
+                         F.col("_p.content").alias("content"), *more)
 
 
 def produced_messages(drafts: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -238,13 +238,18 @@ def produced_messages(drafts: DataFrame, clock: Column | None = None) -> DataFra
     return ok.select("draft_id", encode_message(F.col("content"), stamp).alias("payload"))
 
 
-def framed_messages(drafts: DataFrame, clock: Column | None = None,
-                    schema_id: int = MESSAGE_SCHEMA_ID) -> DataFrame:
+def message_schema_id(registry: DataFrame) -> int:
+    """The registry's schema id of the test messages."""
+    return avro.registry_schema(registry, MESSAGE_SUBJECT)[0]
+
+
+def framed_messages(drafts: DataFrame, schema_id: int = MESSAGE_SCHEMA_ID, clock: Column | None = None) -> DataFrame:
     """Accepted drafts as registry-framed messages stamped in ISO local time,
     each keyed by a fresh random UUID."""
-    ok = checked_drafts(drafts).where(F.col("status") == "ok")
-    stamp = iso_local_text(clock if clock is not None else F.col("received_ts"))
-    body = encode_message(F.col("content"), stamp)
+    # The time text has a column of its own: the length bytes refer to it again and again.
+    ok = checked_drafts(drafts.withColumn("_stamp", iso_local_text(clock if clock is not None else F.col("received_ts"))),
+                        "_stamp").where(F.col("status") == "ok")
+    body = encode_message(F.col("content"), F.col("_stamp"))
     return ok.select("draft_id", F.expr("uuid()").alias("record_key"),
                      add_frame(body, schema_id, message_index=True).alias("payload"))
 
@@ -296,7 +301,8 @@ def protobuf_message_producer(spark: SparkSession, folder: str) -> DataFrame:
 
 def protobuf_framed_export(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted drafts as registry-framed Protobuf messages in ISO local time, keyed by new UUIDs."""
-    return framed_messages(read_table(spark, folder, "message_drafts"))
+    return framed_messages(read_table(spark, folder, "message_drafts"),
+                           message_schema_id(read_table(spark, folder, "schema_registry")))
 
 
 def protobuf_message_consumer(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators.joins import fk_join, hot_keys, interval_join
 from paystream.operators.records import live_records
-from paystream.operators.tables import current_table
+from paystream.operators.tables import current_table, latest_by_key
 from paystream.sources.logs import read_table
 
 # Field order of the joined record (account fields, then payment fields).
@@ -52,6 +52,44 @@ def join_current_tables(payments: DataFrame, accounts: DataFrame,
     return joined.select(*JOINED_COLUMNS)
 
 
+def payments_without_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payments that the join with accounts leaves out, each with the reason.
+
+    ``missing``: the payment names no account; ``deleted``: the account was
+    deleted; ``unknown``: the account log never had it.
+    """
+    log = read_table(spark, folder, "card_payments")
+    pays = current_table(log.select("payment_id", "account_id", "card_number", "card_type", "amount", "event_ts",
+                                    "log_offset", "deleted"), "payment_id")
+    accounts = latest_by_key(read_table(spark, folder, "account_updates").select("account_id", "log_offset", "deleted"),
+                             "account_id").select(F.col("account_id").alias("known_id"), "deleted")
+    hot = hot_keys(log.select("account_id"), "account_id", ROWS_PER_TASK)
+    joined = fk_join(pays, accounts, "account_id", "known_id", "left", hot, spread_by=["payment_id"])
+    reason = (F.when(F.col("account_id").isNull(), "missing").when(F.col("deleted"), "deleted")
+              .when(F.col("known_id").isNull(), "unknown"))
+    return joined.withColumn("reason", reason).where("reason is not null").select(
+        F.col("payment_id").alias("transactionId"), F.col("account_id").alias("accountId"),
+        F.col("card_number").alias("cardNumber"), F.col("card_type").alias("cardType"), "amount", "event_ts", "reason")
+
+
+def customer_spending_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current customer with the number, total and latest time of the payments that still stand.
+
+    Payments are totalled per account before the join, so a busy account
+    reaches it as one row.
+    """
+    pays = current_table(read_table(spark, folder, "card_payments").select(
+        "payment_id", "account_id", "amount", "event_ts", "log_offset", "deleted"), "payment_id")
+    totals = (pays.where("account_id is not null").groupBy(F.col("account_id").alias("payer"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.max("event_ts").alias("last_payment_ts")))
+    accounts = current_table(read_table(spark, folder, "account_updates").select(
+        "account_id", "surname", "lastname", "city", "log_offset", "deleted"), "account_id")
+    return accounts.join(totals, F.col("account_id") == F.col("payer"), "left").select(
+        F.col("account_id").alias("accountId"), "surname", "lastname", "city",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("payment_count"),
+        (F.lit(0.0) + F.coalesce("total", F.lit(0.0))).alias("total_amount"), "last_payment_ts")
+
+
 def payments_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every current payment with its current account (nine columns)."""
     return join_current_tables(read_table(spark, folder, "card_payments"),
@@ -180,3 +218,21 @@ FROM p JOIN a ON p.account_id = a.account_id
   AND abs(epoch_us(a.event_ts) - epoch_us(p.event_ts)) <= 604800000000
 GROUP BY a.account_id
 """
+
+PAYMENTS_WITHOUT_ACCOUNT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM card_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY log_offset DESC) = 1),
+a AS (SELECT DISTINCT * FROM account_updates QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY log_offset DESC) = 1)
+SELECT payment_id AS "transactionId", p.account_id AS "accountId", card_number AS "cardNumber", card_type AS "cardType",
+       amount, p.event_ts, CASE WHEN p.account_id IS NULL THEN 'missing' WHEN a.deleted THEN 'deleted' ELSE 'unknown' END AS reason
+FROM p LEFT JOIN a ON p.account_id = a.account_id
+WHERE NOT p.deleted AND (a.account_id IS NULL OR a.deleted)
+"""
+
+CUSTOMER_SPENDING_OVERVIEW_SQL = """
+WITH p AS (SELECT DISTINCT * FROM card_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY log_offset DESC) = 1),
+a AS (SELECT DISTINCT * FROM account_updates QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY log_offset DESC) = 1),
+t AS (SELECT account_id, count(*) AS n, sum(amount) AS total, max(event_ts) AS newest FROM p WHERE NOT deleted GROUP BY account_id)
+SELECT a.account_id AS "accountId", surname, lastname, city, coalesce(n, 0) AS payment_count,
+       0.0 + coalesce(total, 0.0) AS total_amount, newest AS last_payment_ts
+FROM a LEFT JOIN t ON a.account_id = t.account_id WHERE NOT a.deleted
+"""

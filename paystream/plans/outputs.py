@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paystream.plans import formats, payments, tables
 from paystream.plans.joins import join_current_tables
+from paystream.session import job_dir
 from paystream.sources.logs import read_table
 from paystream.sources.sinks import publish_table, write_version
 
@@ -107,6 +108,26 @@ def bulk_publish_accounts(spark: SparkSession, source: str, target: str,
     return {"delivered": delivered, "not_published": not_published}
 
 
+def publish_topics(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Publish current accounts, current payments and the Fischer join, and report per topic.
+
+    Records go to ``target/<topic>``.  ``delivered`` counts the records
+    written, ``held_back`` the source rows that a null field keeps from being
+    published.  A write that fails fails the job.
+    """
+    pays, accounts, registry = (read_table(spark, source, t) for t in ("card_payments", "account_updates", "schema_registry"))
+    exports = {"accounts": formats.account_export(accounts, registry), "payments": formats.payment_export(pays, registry),
+               "payments-by-lastname": formats.joined_export(pays, accounts, registry)}
+    report = [(topic, publish_records(records, f"{target}/{topic}", name=f"publish_{topic}"), skipped.count())
+              for topic, (records, skipped) in exports.items()]
+    return spark.createDataFrame(report, "topic string, delivered bigint, held_back bigint")
+
+
+def topic_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`publish_topics` into a new folder under the shared folder."""
+    return publish_topics(spark, folder, job_dir(spark, "topics", fresh=True))
+
+
 def decode_job(spark: SparkSession, source: str, out: str, topic: str = "payments",
                subject: str = formats.PAYMENT_SUBJECT) -> dict:
     """Decode one topic in one pass into decoded rows, deletes and a quarantine.

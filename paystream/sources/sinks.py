@@ -9,7 +9,7 @@ update per key gives the current result.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,47 +76,73 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-class BucketedTable:
-    """A stored keyed table, upserted per micro-batch by rewriting touched buckets only.
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files under ``path``, or an empty table if the path does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class StoredTable:
+    """A stored keyed table: the changes of every batch over a compacted snapshot.
 
-    Rows live in ``path`` partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-    An upsert reads just the buckets its keys fall in (partition pruning),
-    keeps the newest row per key by ``order``, and overwrites those buckets
-    (dynamic partition overwrite); other buckets are not touched.  Deleted
-    keys stay as tombstone rows, so a bucket never empties and an older
-    version arriving later cannot revive a key.  Re-running an upsert gives
-    the same table.  ``publish`` names a view of the live rows.
+    A batch appends the rows it changed under ``changes/batch_id=<n>``; running
+    it again replaces only its own rows.  The table is the newest row per key,
+    by ``order``, over the snapshot and the later changes.  :meth:`compact`
+    writes the next snapshot beside the current one and then names it, so
+    nothing that readers use is ever overwritten and a stop at any point
+    leaves a complete table.  Deleted keys stay as tombstone rows, so an older
+    version that arrives later cannot revive a key.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType,
-                 order: str = "log_offset", buckets: int = 64):
+                 order: str = "log_offset", changes: str | None = None):
         self.spark, self.path, self.key, self.order = spark, path, key, order
-        self.schema, self.buckets = schema, buckets
+        self.schema = StructType([f for f in schema.fields if f.name != BATCH]).add(BATCH, "long")
+        self.changes = changes or f"{path}/changes"
+
+    def append(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed."""
+        write_batch(updates.select(*[n for n in self.schema.names if n != BATCH]), self.changes, batch_id)
+
+    def compacted_up_to(self) -> int:
+        """The last batch that the current snapshot covers; -1 without a snapshot."""
+        named = read_if_present(self.spark, f"{self.path}/compacted", "up_to bigint").agg(F.max("up_to")).first()[0]
+        return -1 if named is None else named
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _snapshot(self, up_to: int) -> str:
+        return f"{self.path}/snapshots/up_to={up_to}"
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0))
-
-    def upsert(self, updates: DataFrame) -> None:
-        upd = updates.select(*self.schema.names).withColumn("bucket", self._bucket()).persist()
-        try:
-            touched = [r[0] for r in upd.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            current = self.read().where(F.col("bucket").isin(touched)).select(*upd.columns)
-            merged = latest_by_key(current.unionByName(upd), self.key, self.order)
-            (merged.select(*upd.columns).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        finally:
-            upd.unpersist()
+        """The newest row per key, tombstones included."""
+        up_to = self.compacted_up_to()
+        rows = read_if_present(self.spark, self.changes, self.schema).where(F.col(BATCH) > up_to)
+        if up_to >= 0:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(self._snapshot(up_to)))
+        return latest_by_key(rows, self.key, self.order)
+
+    def compact(self) -> int:
+        """Fold all changes into a new snapshot; returns the last batch that it covers."""
+        newest = read_if_present(self.spark, self.changes, self.schema).agg(F.max(BATCH)).first()[0]
+        if newest is None or newest <= self.compacted_up_to():
+            return self.compacted_up_to()
+        self.read().where(F.col(BATCH) <= newest).write.mode("overwrite").parquet(self._snapshot(newest))
+        self.spark.createDataFrame([(newest,)], "up_to bigint").write.mode("append").parquet(f"{self.path}/compacted")
+        return newest
 
     def publish(self, name: str, columns: list[str], live: str = "NOT deleted") -> None:
-        """Create or replace the view ``name``: the live rows, with ``columns``."""
-        cols = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} "
-                       f"FROM parquet.`{self.path}` WHERE {live}")
+        """Create or replace the view ``name``: the live rows, with ``columns``.
+
+        The view reads changes as they come; publish again after compacting.
+        """
+        up_to = self.compacted_up_to()
+        stored = ", ".join(f"`{c}`" for c in self.schema.names)
+        rows = f"SELECT {stored} FROM parquet.`{self.changes}` WHERE {BATCH} > {up_to}"
+        if up_to >= 0:
+            rows += f" UNION ALL SELECT {stored} FROM parquet.`{self._snapshot(up_to)}`"
+        self.spark.sql(f"""CREATE OR REPLACE VIEW {name} AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
+            SELECT newest.* FROM (SELECT max_by(struct({stored}), `{self.order}`) AS newest FROM ({rows})
+                                  WHERE `{self.key}` IS NOT NULL GROUP BY `{self.key}`)) WHERE {live}""")

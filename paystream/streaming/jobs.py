@@ -8,8 +8,8 @@ the batch ones from :mod:`paystream.plans`; only the sinks differ:
 * record jobs append to a file sink (exactly once per record),
 * aggregates write each batch's updated rows to a per-batch changelog
   (``update`` mode); folding the changelog gives the current result,
-* stateful table jobs keep their state in the state store and upsert stored
-  tables by key bucket (see :mod:`.state_join` and ``account_table_stream_job``).
+* stateful table jobs keep their state in the state store and append each
+  batch's changes to a stored table (see :mod:`.state_join` and ``account_table_stream_job``).
 
 Copies of a record (same log position) are dropped with streaming
 deduplication state keyed by the position.
@@ -27,9 +27,9 @@ from paystream.operators.records import unique_records
 from paystream.operators.routing import flow_metrics, log_sample
 from paystream.operators.tables import latest_by_key
 from paystream.plans import aggregates, formats, payments
-from paystream.sources.logs import stream_table
+from paystream.sources.logs import read_table, stream_table
 from paystream.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_UPDATES
-from paystream.sources.sinks import BucketedTable, write_batch
+from paystream.sources.sinks import StoredTable, write_batch
 from paystream.streaming.runner import run
 
 
@@ -136,7 +136,8 @@ def flow_metrics_stream_job(spark, source, out, **kw):
     def transform(df: DataFrame) -> DataFrame:
         return df.observe("payment_flow", *flow_metrics())
     query = append_stream_job(spark, source, out, transform, **kw)
-    log_sample(spark.read.parquet(f"{out}/data"), "payment flow sample")
+    if kw.get("available_now", True):  # a continuous job has no output yet when it has just started
+        log_sample(spark.read.parquet(f"{out}/data"), "payment flow sample")
     return query
 
 
@@ -167,17 +168,23 @@ def card_type_total_stream_job(spark, source, out, **kw):
 def counts_with_payments_stream_job(spark, source, out, **kw):
     """Raw payment records and card-type count updates written into one output.
 
-    Two queries share the output folder: the records (``kind=payment``) are
-    appended as they arrive, and each batch's updated counts
-    (``kind=count``) are written as a changelog.
+    Two queries share the output ``out/data``, with one schema and one layout
+    (``kind=<kind>/batch_id=<n>``), so it reads as one table: the records as
+    they arrive, and each batch's updated counts.
     """
+    def mixed(key: str, **values) -> Callable[[DataFrame], DataFrame]:
+        types = {"log_partition": "int", "log_offset": "bigint", "amount": "double", "payment_count": "bigint"}
+        return lambda df: df.select(F.col(key).alias("key"), *[
+            (F.col(c) if c in values else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
     def raw(df: DataFrame) -> DataFrame:
         recs = payments.payment_records(df, "payment_id", "card_type", "amount",
                                         "log_partition", "log_offset")
-        return recs.select(F.col("payment_id").alias("key"), "log_partition", "log_offset", "amount")
-    append_stream_job(spark, source, f"{out}/kind=payment", raw,
-                      checkpoint=f"{out}/_checkpoint_payments", **kw)
-    return changelog_stream_job(spark, source, f"{out}/kind=count", aggregates.card_type_counts,
+        return mixed("payment_id", log_partition=1, log_offset=1, amount=1)(recs)
+    changelog_stream_job(spark, source, f"{out}/data/kind=payment", raw, output_mode="append",
+                         checkpoint=f"{out}/_checkpoint_payments", **kw)
+    return changelog_stream_job(spark, source, f"{out}/data/kind=count",
+                                lambda df: mixed("card_type", payment_count=1)(aggregates.card_type_counts(df)),
                                 checkpoint=f"{out}/_checkpoint_counts", **kw)
 
 
@@ -311,28 +318,35 @@ def interval_sum_stream_job(spark: SparkSession, source: str, out: str, within:
 
 def account_table_stream_job(spark: SparkSession, source: str, out: str,
                              name: str = "current_accounts", checkpoint: str | None = None,
-                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                             buckets: int = 64):
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the stored account table ``name`` current from the account changelog stream.
 
     The newest row per account (highest log offset, tombstones included) is
     kept in the streaming state store by a grouped aggregation in update
     mode, so each batch yields only the accounts it changed.  Those rows are
-    upserted into a table stored under ``out/table`` by key bucket, rewriting
-    only the touched buckets, and ``name`` is a view of its live rows.
+    appended to the table stored under ``out/table``, and ``name`` is a view of
+    its live rows.  Run :func:`compact_account_table` from time to time.
     """
-    table = BucketedTable(spark, f"{out}/table", "account_id", ACCOUNT_UPDATES, buckets=buckets)
+    table = StoredTable(spark, f"{out}/table", "account_id", ACCOUNT_UPDATES)
     latest = latest_by_key(stream_table(spark, source, "account_updates", max_files_per_trigger),
                            "account_id")
 
     def each(updates: DataFrame, batch_id: int) -> None:
-        table.upsert(updates)
+        table.append(updates, batch_id)
         table.publish(name, ACCOUNT_COLUMNS)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(each)
     return run(writer, _checkpoint(out, checkpoint), available_now)
 
 
+def compact_account_table(spark: SparkSession, out: str, name: str = "current_accounts") -> int:
+    """Fold the account table's changes into a new snapshot and point ``name`` at it."""
+    table = StoredTable(spark, f"{out}/table", "account_id", ACCOUNT_UPDATES)
+    covered = table.compact()
+    table.publish(name, ACCOUNT_COLUMNS)
+    return covered
+
+
 # ---------------------------------------------------------------- messages
 
 def message_consumer_stream_job(spark, source, out, consumer: str = "json-printer", **kw):
@@ -348,7 +362,7 @@ def message_consumer_stream_job(spark, source, out, consumer: str = "json-printe
                 "quarantine": dec.where(F.col("status") == "rejected").select(
                     "log_partition", "log_offset", "record_key", "reason")}
     kw.setdefault("checkpoint", f"{out}/_consumers/{consumer}")
-    return batch_outputs_job(spark, source, out, "proto_records", outputs, **kw)
+    return batch_outputs_job(spark, source, out, "proto_records", outputs, prepare=unique_records, **kw)
 
 
 def message_producer_stream_job(spark, source, out, **kw):
@@ -359,6 +373,16 @@ def message_producer_stream_job(spark, source, out, **kw):
     return batch_outputs_job(spark, source, out, "message_drafts", outputs, **kw)
 
 
+def framed_message_stream_job(spark, source, out, **kw):
+    """Accepted drafts appended as keyed, registry-framed messages; rejected drafts quarantined."""
+    schema_id = formats.message_schema_id(read_table(spark, source, "schema_registry"))
+
+    def outputs(batch):
+        return {"messages": formats.framed_messages(batch, schema_id),
+                "quarantine": formats.rejected_drafts(batch)}
+    return batch_outputs_job(spark, source, out, "message_drafts", outputs, **kw)
+
+
 def text_lines(spark: SparkSession, folder: str, stream: bool = True) -> DataFrame:
     """One row per line of the text files in ``folder``.
 
@@ -366,7 +390,7 @@ def text_lines(spark: SparkSession, folder: str, stream: bool = True) -> DataFra
     before it; nothing else is changed (empty lines and spaces are kept).
     """
     reader = (spark.readStream if stream else spark.read).format("text").option("lineSep", "\n")
-    return reader.load(folder).select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return reader.load(folder).select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def text_ingest_stream_job(spark: SparkSession, folder: str, out: str,

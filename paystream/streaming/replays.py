@@ -71,24 +71,33 @@ def account_table_upsert(spark: SparkSession, folder: str,
     return spark.read.table(name)
 
 
+#: High-value payments with each name that their account had been given in the week before.
+HIGH_VALUE_WITH_NAMES_SQL = """
+SELECT p.payment_id, p.account_id, a.lastname, p.amount, p.event_ts, p.log_partition, p.log_offset,
+       a.log_partition AS account_log_partition, a.log_offset AS account_log_offset
+FROM {card_payments} p JOIN {account_updates} a
+  ON p.account_id = a.account_id AND a.event_ts BETWEEN p.event_ts - INTERVAL 7 DAYS AND p.event_ts
+WHERE NOT p.deleted AND NOT a.deleted AND p.amount > 500 AND NOT isnan(p.amount)
+"""
+
+
 def sql_over_payment_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Analyst SQL over the registered streams: a named derived stream of
-    high-value payments with their account's current records in the batch."""
+    """Analyst SQL over both registered streams, kept as a named derived stream."""
     out = job_dir(spark, "sql_streams", fresh=True)
     suffix = uuid.uuid4().hex[:8]
-    jobs.register_streams(spark, folder, {"card_payments": f"payments_stream_{suffix}"})
+    views = {"card_payments": f"payments_stream_{suffix}", "account_updates": f"accounts_stream_{suffix}"}
+    jobs.register_streams(spark, folder, views)
     name = f"high_value_stream_{suffix}"
-    jobs.derive_stream(spark, name, f"""
-        SELECT payment_id, account_id, card_type, amount, event_ts, log_partition, log_offset
-        FROM payments_stream_{suffix}
-        WHERE NOT deleted AND amount > 500 AND NOT isnan(amount)""", out)
+    jobs.derive_stream(spark, name, HIGH_VALUE_WITH_NAMES_SQL.format(**views), out)
     return spark.read.table(name)
 
 
 def _folded(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
     try:
         log = read_changelog(spark, out)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], "card_type string, payment_count bigint")
     return fold_changelog(log, key)
 

@@ -15,9 +15,10 @@ RocksDB state store, so a batch touches only the keys it carries:
    account's payments; a payment event emits just that payment.  Upserts
    go out for rows entering or changing, deletes for rows leaving.
 
-An account holding many payments is split into sub-keys: its payments are
-spread by a hash of the payment id, and its account rows are repeated once
-per sub-key, so re-emitting a busy account runs on several tasks.
+Every account is split into the same number of sub-keys, fixed when a job
+folder is created: payments are spread by a hash of the payment id, and
+account rows are repeated once per sub-key, so re-emitting a busy account runs
+on several tasks and an account may grow without moving its state.
 
 The two steps run as two queries joined by a staging folder of payment
 events (an exactly-once file sink and source).  Per batch, the second step
@@ -36,18 +37,15 @@ import math
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import StructType
 
-from paystream.operators.joins import hot_keys, repeat_small_side, salt_large_side
 from paystream.operators.routing import log_sample
 from paystream.plans.joins import JOINED_COLUMNS
-from paystream.sources.logs import read_table, stream_table
-from paystream.sources.sinks import BucketedTable, read_changelog, write_batch
+from paystream.sources.logs import stream_table
+from paystream.sources.sinks import StoredTable, read_changelog, read_if_present
 from paystream.streaming.runner import run
 
 # The stateful functions below travel to Python workers by value, so
@@ -209,15 +207,16 @@ def payment_events(payments_stream: DataFrame, buckets: int = 4096) -> DataFrame
 
 
 def join_events(events_stream: DataFrame, accounts_stream: DataFrame,
-                lastname: str | None, hot: dict | None = None) -> DataFrame:
+                lastname: str | None, sub_keys: int) -> DataFrame:
     """Step 2 over the staged payment events and the account changelog stream."""
-    pays = salt_large_side(events_stream, "account_id", hot or {}, ["payment_id"]).select(
+    pays = events_stream.withColumn("_salt", F.pmod(F.xxhash64("payment_id"), F.lit(sub_keys)).cast("int")).select(
         "account_id", "_salt", F.lit("p").alias("side"), "payment_id", "kind", "card_number",
         "card_type", "amount", "ord",
         *[F.lit(None).cast("string").alias(c) for c in ("surname", "lastname", "street", "city")],
         F.lit(None).cast("boolean").alias("deleted"))
-    accts = repeat_small_side(accounts_stream.where(F.col("account_id").isNotNull()),
-                              "account_id", hot or {}).select(
+    repeated = accounts_stream.where(F.col("account_id").isNotNull()).withColumn(
+        "_salt", F.explode(F.array(*[F.lit(k) for k in range(sub_keys)])))
+    accts = repeated.select(
         "account_id", "_salt", F.lit("a").alias("side"),
         F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("bigint").alias("card_number"),
@@ -227,22 +226,30 @@ def join_events(events_stream: DataFrame, accounts_stream: DataFrame,
             .transformWithState(AccountPayments(lastname), JOIN_EVENT, "Append", "None"))
 
 
-RESULT_STATE = StructType([StructField(n, t) for n, t in (
-    ("accountId", StringType()), ("surname", StringType()), ("lastname", StringType()),
-    ("street", StringType()), ("city", StringType()), ("transactionId", StringType()),
-    ("cardNumber", LongType()), ("cardType", StringType()), ("amount", DoubleType()),
-    ("deleted", BooleanType()), ("batch_id", LongType()))])
-
-
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every emitted event with the batch that emitted it."""
     return read_changelog(spark, f"{folder}/events")
 
 
+def result_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The join's result as a stored table: its change events, newest per transaction id."""
+    return StoredTable(spark, f"{folder}/result", "transactionId", StructType.fromDDL(JOIN_EVENT), order="batch_id",
+                       changes=f"{folder}/events")
+
+
 def folded_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored result table: the join of the current tables after the last batch."""
-    return (BucketedTable(spark, f"{folder}/result", "transactionId", RESULT_STATE).read()
-            .where(~F.col("deleted")).select(*JOINED_COLUMNS))
+    """The join of the current tables after the last batch."""
+    return result_table(spark, folder).read().where(F.col("op") == "upsert").select(*JOINED_COLUMNS)
+
+
+def keep_settings(spark: SparkSession, folder: str, sub_keys: int, lastname: str | None) -> None:
+    """Store what the job's state depends on, or refuse a restart with other values."""
+    wanted = (sub_keys, lastname)
+    known = read_if_present(spark, f"{folder}/settings", "sub_keys int, lastname string").first()
+    if known is None:
+        spark.createDataFrame([wanted], "sub_keys int, lastname string").write.mode("overwrite").parquet(f"{folder}/settings")
+    elif tuple(known) != wanted:
+        raise ValueError(f"{folder} was started with (sub_keys, lastname) = {tuple(known)}, not {wanted}")
 
 
 def one_event_per_key(events: DataFrame) -> DataFrame:
@@ -252,45 +259,36 @@ def one_event_per_key(events: DataFrame) -> DataFrame:
         *[F.col(f"_e.{c}").alias(c) for c in events.columns])
 
 
-def run_state_join(spark: SparkSession, source: str, folder: str, lastname: str | None = None,
+def run_state_join(spark: SparkSession, source: str | None, folder: str, lastname: str | None = None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   hot: dict | None = None, rows_per_task: int = 2_000_000,
-                   table_name: str | None = None, result_buckets: int = 64):
-    """Run both steps over the logs in ``source``; events, result and checkpoints go under ``folder``.
-
-    Each batch's events go to ``folder/events/batch_id=<n>`` and are applied
-    to the stored result table (``folder/result``, keyed by transaction id,
-    touched buckets rewritten), published as the view ``table_name`` if given.
-    ``hot`` maps busy accounts to their number of sub-keys; by default it is
-    measured once from the payment log present at start.
+                   sub_keys: int = 4, table_name: str | None = None,
+                   payments: DataFrame | None = None, accounts: DataFrame | None = None):
+    """Run both steps over the logs; events, result and checkpoints go under ``folder``.
+
+    The logs are streamed from the tables in ``source``, or given as the
+    streams ``payments`` and ``accounts`` (for example decoded from a topic).
+    Each batch's events go to ``folder/events/batch_id=<n>``; the newest event
+    per transaction id is the result, published as the view ``table_name`` if
+    given.  Every account's payments are spread over ``sub_keys`` state
+    keys.  That number is stored with the job folder and holds for its life.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    if hot is None:
-        try:
-            hot = hot_keys(read_table(spark, source, "card_payments").select("account_id"),
-                           "account_id", rows_per_task)
-        except AnalysisException:
-            hot = {}
+    keep_settings(spark, folder, sub_keys, lastname)
+    if payments is None:
+        payments = stream_table(spark, source, "card_payments", max_files_per_trigger)
+    if accounts is None:
+        accounts = stream_table(spark, source, "account_updates", max_files_per_trigger)
     staged = f"{folder}/payment_events"
-    step1 = payment_events(stream_table(spark, source, "card_payments", max_files_per_trigger))
-    q1 = run(step1.writeStream.format("parquet").option("path", staged).outputMode("append"),
+    q1 = run(payment_events(payments).writeStream.format("parquet").option("path", staged).outputMode("append"),
              f"{folder}/_checkpoint_payments", available_now)
-    staged_stream = spark.readStream.schema(PAYMENT_EVENT).parquet(staged)
-    step2 = join_events(staged_stream,
-                        stream_table(spark, source, "account_updates", max_files_per_trigger),
-                        lastname, hot)
-
-    result = BucketedTable(spark, f"{folder}/result", "transactionId", RESULT_STATE,
-                           order="batch_id", buckets=result_buckets)
+    step2 = join_events(spark.readStream.schema(PAYMENT_EVENT).parquet(staged), accounts, lastname, sub_keys)
+    result = result_table(spark, folder)
 
     def write(events: DataFrame, batch_id: int) -> None:
-        write_batch(one_event_per_key(events), f"{folder}/events", batch_id)
-        written = read_changelog(spark, f"{folder}/events/batch_id={batch_id}")
-        result.upsert(written.withColumn("deleted", F.col("op") == "delete")
-                      .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        result.append(one_event_per_key(events), batch_id)
         if table_name:
-            result.publish(table_name, JOINED_COLUMNS)
-        log_sample(written, f"join events of batch {batch_id}")
+            result.publish(table_name, JOINED_COLUMNS, "op = 'upsert'")
+        log_sample(read_changelog(spark, f"{folder}/events/batch_id={batch_id}"), f"join events of batch {batch_id}")
 
     q2 = run(step2.writeStream.foreachBatch(write), f"{folder}/_checkpoint_accounts", available_now)
     return q1, q2

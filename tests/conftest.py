@@ -19,10 +19,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", "paystream-tests", shuffle_partitions=8, extra={
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.driver.memory": "8g",
     })
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -42,7 +42,9 @@ def duck_rows(folder: str, sql: str):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        if os.path.exists(os.path.dirname(path)) and (path.endswith("*.parquet") or os.path.exists(path)):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -122,6 +122,7 @@ def test_message_bytes_and_json(spark):
     ('{"content": null}', ""),
     ('{"content": "a", "content": "b"}', "b"),
     ('{"content": "caf\\u00e9"}', "café"),
+    ('{"content": "a", "n": ' + "9" * 5000 + "}", "a"),
 ])
 def test_draft_accepted(body, content):
     assert parse_draft(body) == content
@@ -129,7 +130,8 @@ def test_draft_accepted(body, content):
 
 @pytest.mark.parametrize("body", [None, "", "   ", '{"content": 5}', '{"content": {"a": 1}}',
                                   '{"content": ["a"]}', '{"content": true}', '{"content": "x"',
-                                  '["content"]', '{"content": "x"} trailing'])
+                                  '["content"]', '{"content": "x"} trailing',
+                                  '{"content": "x", "n": NaN}', '{"content": "x", "n": ' + "[" * 200_000])
 def test_draft_rejected(body):
     with pytest.raises(ValueError):
         parse_draft(body)

@@ -38,6 +38,8 @@ CASES = [
     (aggregates.running_card_type_totals, aggregates.RUNNING_CARD_TYPE_TOTALS_SQL),
     (aggregates.counts_mixed_with_payments, aggregates.COUNTS_MIXED_WITH_PAYMENTS_SQL),
     (formats.schema_id_split, formats.SCHEMA_ID_SPLIT_SQL),
+    (joins.payments_without_account, joins.PAYMENTS_WITHOUT_ACCOUNT_SQL),
+    (joins.customer_spending_overview, joins.CUSTOMER_SPENDING_OVERVIEW_SQL),
 ]
 
 

@@ -63,3 +63,13 @@ def test_failed_publish_fails_the_job(spark, sf0001, scratch):
         f.write("a file where the output folder should be")
     with pytest.raises(Exception):
         outputs.bulk_publish_accounts(spark, sf0001, blocker)
+
+
+def test_delivery_report_accounts_for_every_row(spark, odd):
+    """Delivered and held-back records add up to the source rows; a second run reports the same."""
+    from paystream.plans import joins
+    rows = {r.topic: (r.delivered, r.held_back) for r in outputs.topic_delivery_report(spark, odd).collect()}
+    assert {topic: sum(n) for topic, n in rows.items()} == {
+        "accounts": tables.current_accounts(spark, odd).count(), "payments": tables.current_payments(spark, odd).count(),
+        "payments-by-lastname": joins.fischer_payments(spark, odd).count()}
+    assert rows == {r.topic: (r.delivered, r.held_back) for r in outputs.topic_delivery_report(spark, odd).collect()}

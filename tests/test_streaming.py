@@ -43,7 +43,7 @@ def test_table_join_all_lastnames(spark, replay, sf0001):
 def test_state_join_with_split_accounts(spark, replay, sf0001):
     """Busy accounts split into sub-keys give the same folded result."""
     out = job_dir(spark, "state_join_split", fresh=True)
-    run_state_join(spark, replay, out, None, max_files_per_trigger=1, rows_per_task=20)
+    run_state_join(spark, replay, out, None, max_files_per_trigger=1, sub_keys=7)
     assert_same(folded_result(spark, out), sf0001, joins.PAYMENTS_WITH_ACCOUNTS_SQL)
 
 
@@ -144,12 +144,14 @@ def test_interval_join_stream_matches_are_batch_pairs(spark, replay, sf0001):
     got = replays.interval_join_stream(spark, replay, max_files_per_trigger=1)
     matched = got.where(F.col("account_log_offset").isNotNull())
     batch = joins.payments_accounts_within_7_days(spark, sf0001)
+    assert matched.count() > 0
     assert matched.select(*batch.columns).exceptAll(batch).count() == 0
 
 
 def test_watermark_counts_never_exceed_batch(spark, replay, sf0001):
     got = replays.per_minute_counts_watermark(spark, replay, max_files_per_trigger=1)
     batch = aggregates.per_minute_card_type_counts(spark, sf0001)
+    assert got.count() > 0
     cmp = got.alias("g").join(batch.alias("b"), ["card_type", "window_start"], "left")
     assert cmp.where(F.col("b.payment_count").isNull()
                      | (F.col("g.payment_count") > F.col("b.payment_count"))).count() == 0
@@ -157,7 +159,12 @@ def test_watermark_counts_never_exceed_batch(spark, replay, sf0001):
 
 def test_sql_over_streams(spark, replay, sf0001):
     got = replays.sql_over_payment_stream(spark, replay)
-    assert got.count() == payments.high_value_payments(spark, sf0001).count()
+    views = {}
+    for t in ("card_payments", "account_updates"):
+        views[t] = f"batch_{t}"
+        read_table(spark, sf0001, t).distinct().createOrReplaceTempView(views[t])
+    want = spark.sql(replays.HIGH_VALUE_WITH_NAMES_SQL.format(**views))
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect()) and want.count()
 
 
 def test_interval_sums_in_two_stages(spark, replay, sf0001):
@@ -252,39 +259,66 @@ def test_text_lines(spark, scratch):
         f.write(b"four\n")
     jobs.text_ingest_stream_job(spark, folder, out)
     assert spark.read.parquet(f"{out}/data").count() == 6
+    with open(os.path.join(folder, "c.txt"), "wb") as f:
+        f.write("a\r\r\nb\r\u2028\n".encode())
+    jobs.text_ingest_stream_job(spark, folder, out)
+    assert {"a\r", "b\r\u2028"} <= {r.value for r in spark.read.parquet(f"{out}/data").collect()}
 
 
 def test_counts_and_payments_share_one_output(spark, replay, sf0001):
     out = job_dir(spark, "mixed", fresh=True)
     jobs.counts_with_payments_stream_job(spark, replay, out, max_files_per_trigger=1)
-    pays = spark.read.parquet(f"{out}/kind=payment/data")
-    counts = fold_changelog(read_changelog(spark, f"{out}/kind=count"), ["card_type"])
+    both = spark.read.parquet(f"{out}/data")
+    pays = both.where("kind = 'payment'")
+    counts = fold_changelog(both.where("kind = 'count'").select(F.col("key").alias("card_type"), "payment_count", "batch_id"),
+                            ["card_type"])
     assert pays.count() == payments.payment_records(
         read_table(spark, sf0001, "card_payments")).count()
     assert_same(counts, sf0001, aggregates.PAYMENT_COUNT_BY_CARD_TYPE_SQL)
 
 
-def test_account_table_rewrites_only_touched_buckets(spark, sf0001, scratch):
-    src, add_rest = _two_halves(sf0001, scratch, tables=("account_updates",))
-    out = os.path.join(scratch, "accounts")
-    jobs.account_table_stream_job(spark, src, out, "accounts_buckets_test", buckets=512,
-                                  max_files_per_trigger=1)
-    before = {p: os.path.getmtime(os.path.join(out, "table", p))
-              for p in os.listdir(os.path.join(out, "table")) if p.startswith("bucket=")}
-    add_rest()
-    jobs.account_table_stream_job(spark, src, out, "accounts_buckets_test", buckets=512,
-                                  max_files_per_trigger=1)
-    after = {p: os.path.getmtime(os.path.join(out, "table", p))
-             for p in os.listdir(os.path.join(out, "table")) if p.startswith("bucket=")}
-    assert any(before[p] == after.get(p) for p in before)
-    assert_same(spark.read.table("accounts_buckets_test"), sf0001, tables.CURRENT_ACCOUNTS_SQL)
+def test_stored_table_survives_stops_and_reruns(spark, sf0001, scratch):
+    """An empty first batch, a batch run twice, and a stop between writing and naming a snapshot."""
+    from paystream.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_UPDATES
+    from paystream.sources.sinks import StoredTable
+    log = read_table(spark, sf0001, "account_updates")
+    half = log.approxQuantile("log_offset", [0.5], 0.0)[0]
+    table = StoredTable(spark, f"{scratch}/accounts", "account_id", ACCOUNT_UPDATES)
+    assert table.read().count() == 0 and table.compact() == -1
+    table.append(log.limit(0), 0)
+    table.append(log.where(F.col("log_offset") > half), 1)
+    table.append(log.where(F.col("log_offset") > half), 1)
+    assert table.compact() == 1
+    table.append(log.where(F.col("log_offset") <= half), 2)
+    log.limit(5).write.parquet(table._snapshot(2))  # as left by a job that stopped before naming it
+    for _ in range(2):
+        table.publish("stored_accounts_test", ACCOUNT_COLUMNS)
+        assert_same(spark.read.table("stored_accounts_test"), sf0001, tables.CURRENT_ACCOUNTS_SQL)
+        assert_same(table.read().where("not deleted").select(*ACCOUNT_COLUMNS), sf0001, tables.CURRENT_ACCOUNTS_SQL)
+        assert table.compact() == 2
+
+
+def test_state_join_keeps_up_with_a_growing_account(spark, sf0001, scratch):
+    """After a restart one account gets most payments, without a change of its own."""
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    pays, accounts = (read_table(spark, sf0001, t) for t in ("card_payments", "account_updates"))
+    accounts.write.parquet(f"{src}/account_updates.parquet")
+    pays.write.parquet(f"{src}/card_payments.parquet")
+    run_state_join(spark, src, out, "Fischer", sub_keys=3)
+    more = pays.where("not deleted").withColumn("account_id", F.lit("1000000000")).withColumn(
+        "payment_id", F.concat("payment_id", F.lit("-more"))).withColumn("log_offset", F.col("log_offset") + 10**9)
+    more.write.mode("append").parquet(f"{src}/card_payments.parquet")
+    with pytest.raises(ValueError, match="sub_keys"):
+        run_state_join(spark, src, out, "Fischer", sub_keys=4)
+    run_state_join(spark, src, out, "Fischer", sub_keys=3)
+    assert_same(folded_result(spark, out), src, joins.FISCHER_PAYMENTS_SQL)
 
 
 def test_stream_dedup_setting(spark, replay, sf0001):
     from paystream.operators.records import DEDUP_SETTING
     exact = payments.high_value_payments(spark, sf0001).count()
     counts = {}
-    for mode in ("state", "none", "3650 days"):
+    for mode in ("state", "none"):
         spark.conf.set(DEDUP_SETTING, mode)
         try:
             out = job_dir(spark, "dedup", fresh=True)
@@ -292,7 +326,7 @@ def test_stream_dedup_setting(spark, replay, sf0001):
             counts[mode] = spark.read.parquet(f"{out}/data").count()
         finally:
             spark.conf.unset(DEDUP_SETTING)
-    assert counts["state"] == exact == counts["3650 days"]
+    assert counts["state"] == exact
     assert counts["none"] >= exact
 
 
@@ -320,3 +354,29 @@ def test_no_grace_stream_with_small_ranges(spark, replay, sf0001):
     out = job_dir(spark, "no_grace_small", fresh=True)
     no_grace_stream_job(spark, replay, out, max_files_per_trigger=1, rows_per_range=13)
     assert_same(no_grace_counts(spark, out), sf0001, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
+
+
+def test_consumer_drops_copies_that_come_later(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "proto_records").distinct().coalesce(1)
+    log.write.parquet(f"{scratch}/proto_records.parquet")
+    jobs.message_consumer_stream_job(spark, scratch, f"{scratch}/out")
+    log.limit(50).write.mode("append").parquet(f"{scratch}/proto_records.parquet")
+    jobs.message_consumer_stream_job(spark, scratch, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/json").count() == formats.protobuf_message_consumer(spark, sf0001).count()
+
+
+def test_framed_messages_are_appended_and_rejected_drafts_quarantined(spark, sf0001, scratch):
+    jobs.framed_message_stream_job(spark, sf0001, scratch)
+    sent, bad = (spark.read.parquet(f"{scratch}/{name}") for name in ("messages", "quarantine"))
+    assert sent.count() == formats.protobuf_framed_export(spark, sf0001).count() and bad.count()
+    assert sent.where("record_key is null").count() == 0
+
+
+def test_recent_counts_on_fresh_payments(spark, sf0001, scratch):
+    """Payments stamped a second ago count; those stamped an hour ago do not."""
+    log = read_table(spark, sf0001, "card_payments").where("not deleted and card_type = 'Debit'").distinct()
+    fresh = log.withColumn("event_ts", F.when(F.col("log_offset") % 2 == 0, F.current_timestamp() - F.expr("INTERVAL 1 SECOND"))
+                           .otherwise(F.current_timestamp() - F.expr("INTERVAL 1 HOUR")))
+    fresh.write.parquet(f"{scratch}/card_payments.parquet")
+    got = replays.last_minute_counts_stream(spark, scratch).collect()
+    assert [(r.card_type, r.payment_count) for r in got] == [("Debit", log.where("log_offset % 2 = 0").count())]

@@ -142,7 +142,10 @@ class ExampleIndex:
 
 def _score(shared, neighbours: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: ExampleIndex = shared.value
+        state = shared.value
+        if "index" not in state:  # once for each worker process
+            state["index"] = ExampleIndex(state["examples"], state["idf"])
+        index = state["index"]
         known: dict[tuple, tuple] = {}
         for batch in batches:
             scored = []
@@ -184,7 +187,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         idf[r["term"]] = np.log((1 + total) / (1 + r["count"])) + 1
     labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toPandas()
-    shared = spark.sparkContext.broadcast(ExampleIndex(labelled, idf))
+    shared = spark.sparkContext.broadcast({"examples": labelled, "idf": idf})
     return vectors.mapInArrow(_score(shared, neighbours), "doc_id bigint, score double, evidence array<bigint>")
 
 

@@ -44,7 +44,8 @@ from pyspark.sql.types import StructType
 
 from paystream.operators.routing import log_sample
 from paystream.plans.joins import JOINED_COLUMNS
-from paystream.sources.logs import stream_table
+from paystream.sources.logs import stream_table, table_path
+from paystream.sources.schemas import TABLES
 from paystream.sources.sinks import StoredTable, read_changelog, read_if_present
 from paystream.streaming.runner import run
 
@@ -242,14 +243,29 @@ def folded_result(spark: SparkSession, folder: str) -> DataFrame:
     return result_table(spark, folder).read().where(F.col("op") == "upsert").select(*JOINED_COLUMNS)
 
 
-def keep_settings(spark: SparkSession, folder: str, sub_keys: int, lastname: str | None) -> None:
-    """Store what the job's state depends on, or refuse a restart with other values."""
-    wanted = (sub_keys, lastname)
+def busiest_account_parts(spark: SparkSession, source: str, rows_per_task: int = 2_000_000) -> int:
+    """Tasks that the payments of the busiest account in the log need."""
+    payments = read_if_present(spark, table_path(source, "card_payments"), TABLES["card_payments"])
+    most = payments.groupBy("account_id").count().agg(F.max("count")).first()[0]
+    return max(1, math.ceil((most or 0) / rows_per_task))
+
+
+def fixed_sub_keys(spark: SparkSession, folder: str, lastname: str | None, sub_keys: int | None,
+                   source: str | None) -> int:
+    """The job folder's number of sub-keys, chosen when the folder is new.
+
+    The state depends on it and on ``lastname``, so a restart with other
+    values is refused.
+    """
     known = read_if_present(spark, f"{folder}/settings", "sub_keys int, lastname string").first()
     if known is None:
-        spark.createDataFrame([wanted], "sub_keys int, lastname string").write.mode("overwrite").parquet(f"{folder}/settings")
-    elif tuple(known) != wanted:
-        raise ValueError(f"{folder} was started with (sub_keys, lastname) = {tuple(known)}, not {wanted}")
+        chosen = sub_keys or (busiest_account_parts(spark, source) if source else 4)
+        (spark.createDataFrame([(chosen, lastname)], "sub_keys int, lastname string")
+         .write.mode("overwrite").parquet(f"{folder}/settings"))
+        return chosen
+    if known.lastname != lastname or sub_keys not in (None, known.sub_keys):
+        raise ValueError(f"{folder} was started with (sub_keys, lastname) = {tuple(known)}, not {(sub_keys, lastname)}")
+    return known.sub_keys
 
 
 def one_event_per_key(events: DataFrame) -> DataFrame:
@@ -261,7 +277,7 @@ def one_event_per_key(events: DataFrame) -> DataFrame:
 
 def run_state_join(spark: SparkSession, source: str | None, folder: str, lastname: str | None = None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   sub_keys: int = 4, table_name: str | None = None,
+                   sub_keys: int | None = None, table_name: str | None = None,
                    payments: DataFrame | None = None, accounts: DataFrame | None = None):
     """Run both steps over the logs; events, result and checkpoints go under ``folder``.
 
@@ -270,10 +286,11 @@ def run_state_join(spark: SparkSession, source: str | None, folder: str, lastnam
     Each batch's events go to ``folder/events/batch_id=<n>``; the newest event
     per transaction id is the result, published as the view ``table_name`` if
     given.  Every account's payments are spread over ``sub_keys`` state
-    keys.  That number is stored with the job folder and holds for its life.
+    keys, by default as many as the busiest account in the log needs when the
+    job folder is new.  The number is stored there and holds for its life.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    keep_settings(spark, folder, sub_keys, lastname)
+    sub_keys = fixed_sub_keys(spark, folder, lastname, sub_keys, source)
     if payments is None:
         payments = stream_table(spark, source, "card_payments", max_files_per_trigger)
     if accounts is None:

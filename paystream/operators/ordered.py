@@ -11,52 +11,32 @@ These scans run in two passes instead:
    as many tasks as there are ranges, and the earlier-range total is added.
 
 The ranges come from a number-valued column that never decreases along the
-order (event time in microseconds, or a log offset).  The range width is
-picked from the row count and the column's spread, so each range holds about
-``rows_per_range`` rows on average.
+order (event time in microseconds, or a log offset), cut into pieces of one
+fixed ``width``.  A range therefore holds at most what arrives in that width,
+wherever the other rows lie: a record with a time years off only adds a range of
+its own.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE = "_range"
 
 
-def range_width(df: DataFrame, range_col: Column, rows_per_range: int) -> int:
-    """Width of the order ranges: spread / number of ranges, at least 1.
-
-    One small aggregate (count, min, max) runs for this; only three numbers
-    reach the driver.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(range_col).alias("lo"),
-                   F.max(range_col).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None:
-        return 1
-    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-    return max(1, math.ceil((int(hi) - int(lo) + 1) / ranges))
-
-
 def running_aggregates(df: DataFrame, by: list[str], order: list[str],
                        range_col: Column, aggs: dict[str, tuple[str, str]],
-                       inclusive: bool = True, rows_per_range: int = 1_000_000,
-                       width: int | None = None, stats: DataFrame | None = None) -> DataFrame:
+                       width: int, inclusive: bool = True) -> DataFrame:
     """Add running aggregates per ``by`` in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind ``count``
     (rows), ``sum`` (nulls skipped, 0.0 when none, NaN propagates) or ``max``
     (nulls skipped).  ``inclusive`` includes the current row; otherwise the
     value covers strictly earlier rows.  ``range_col`` must not decrease along
-    ``order`` within a key.  The range width is measured on ``stats`` when
-    given - a cheaper DataFrame with the same spread of ``range_col``, such
-    as the rows before copies are removed - and on ``df`` otherwise.
+    ``order`` within a key; rows of one key within ``width`` of it are
+    ordered by one task.
     """
-    if width is None:
-        width = range_width(stats if stats is not None else df, range_col, rows_per_range)
     ranged = df.withColumn(RANGE, F.floor(range_col / F.lit(width)))
 
     def part(kind: str, col: str) -> Column:

@@ -15,12 +15,6 @@ from paystream.sources.logs import read_table
 EVENT_ORDER = ["event_ts", "log_partition", "log_offset"]
 
 
-def _raw_live(payments: DataFrame, col: str) -> DataFrame:
-    """Non-tombstone rows with a card type, copies not removed: same spread and
-    maximum as the records, without the dedup shuffle."""
-    return payments.where(~F.col("deleted") & F.col("card_type").isNotNull()).select(col)
-
-
 def card_type_counts(payments: DataFrame) -> DataFrame:
     """All-time record count per card type, taken as is (null dropped)."""
     recs = payment_records(payments, "card_type", "log_partition", "log_offset")
@@ -48,7 +42,7 @@ def minute_counts(payments: DataFrame, size: str = "1 minute") -> DataFrame:
 
 
 def minute_counts_no_grace(payments: DataFrame, size_seconds: int = 60,
-                           rows_per_range: int = 1_000_000) -> DataFrame:
+                           offsets_per_range: int = 1_000_000) -> DataFrame:
     """Tumbling counts that drop a record once its window has closed.
 
     Stream time is kept per (card type, log partition) in offset order: a
@@ -63,8 +57,7 @@ def minute_counts_no_grace(payments: DataFrame, size_seconds: int = 60,
     clocked = running_aggregates(
         recs, by=["card_type", "log_partition"], order=["log_offset"],
         range_col=F.col("log_offset"), aggs={"_clock": ("max", "_us")},
-        inclusive=False, rows_per_range=rows_per_range,
-        stats=_raw_live(payments, "log_offset"))
+        inclusive=False, width=offsets_per_range)
     width = size_seconds * 1_000_000
     window_end = (F.floor(F.col("_us") / F.lit(width)) + 1) * F.lit(width)
     kept = clocked.where(F.col("_clock").isNull() | (F.col("_clock") < window_end))
@@ -82,7 +75,7 @@ def last_minute(payments: DataFrame, as_of: Column | None = None, seconds: int =
     return count_by(fresh_rows(recs, as_of, seconds), "card_type", "payment_count")
 
 
-def running_totals(payments: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
+def running_totals(payments: DataFrame, seconds_per_range: int = 10) -> DataFrame:
     """Count and total of the record's card type after each record, in event order."""
     recs = payment_records(payments, "card_type", "amount", "event_ts",
                            "log_partition", "log_offset")
@@ -90,11 +83,11 @@ def running_totals(payments: DataFrame, rows_per_range: int = 1_000_000) -> Data
     out = running_aggregates(
         recs, by=["card_type"], order=EVENT_ORDER, range_col=F.unix_micros("event_ts"),
         aggs={"running_count": ("count", "amount"), "running_total": ("sum", "amount")},
-        rows_per_range=rows_per_range, stats=_raw_live(payments, "event_ts"))
+        width=seconds_per_range * 1_000_000)
     return out.select("log_partition", "log_offset", "card_type", "running_count", "running_total")
 
 
-def counts_with_payments(payments: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
+def counts_with_payments(payments: DataFrame, seconds_per_range: int = 10) -> DataFrame:
     """Raw payment rows and running card-type counts in one output.
 
     Payment rows: kind ``payment``, key payment id, amount.  Count rows:
@@ -108,7 +101,7 @@ def counts_with_payments(payments: DataFrame, rows_per_range: int = 1_000_000) -
     counted = running_aggregates(
         recs.where(F.col("card_type").isNotNull()), by=["card_type"], order=EVENT_ORDER,
         range_col=F.unix_micros("event_ts"), aggs={"payment_count": ("count", "card_type")},
-        rows_per_range=rows_per_range, stats=_raw_live(payments, "event_ts"))
+        width=seconds_per_range * 1_000_000)
     count_rows = counted.select(F.lit("count").alias("kind"), F.col("card_type").alias("key"),
                                 "log_partition", "log_offset",
                                 F.lit(None).cast("double").alias("amount"), "payment_count")

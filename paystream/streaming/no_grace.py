@@ -42,11 +42,11 @@ class NoGraceCounter:
     """Applies one micro-batch of payment rows to the stored clocks and counts."""
 
     def __init__(self, spark: SparkSession, folder: str, size_seconds: int,
-                 rows_per_range: int = 1_000_000):
+                 offsets_per_range: int = 1_000_000):
         self.spark, self.folder = spark, folder
         self.size_us = size_seconds * 1_000_000
         self.size_seconds = size_seconds
-        self.rows_per_range = rows_per_range
+        self.offsets_per_range = offsets_per_range
 
     def apply(self, batch: DataFrame, n: int) -> None:
         recs = (batch.where(~F.col("deleted") & F.col("card_type").isNotNull())
@@ -62,7 +62,7 @@ class NoGraceCounter:
         clocked = running_aggregates(
             recs, by=GROUP, order=["log_offset"], range_col=F.col("log_offset"),
             aggs={"_in_batch": ("max", "_us")}, inclusive=False,
-            rows_per_range=self.rows_per_range)
+            width=self.offsets_per_range)
         clocked = clocked.join(prior, GROUP, "left")
         before = F.greatest(F.col("clock_us"), F.col("_in_batch"))
         window_end = (F.floor(F.col("_us") / F.lit(self.size_us)) + 1) * F.lit(self.size_us)
@@ -77,9 +77,9 @@ class NoGraceCounter:
 
 def no_grace_stream_job(spark: SparkSession, source: str, out: str, size_seconds: int = 60,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        rows_per_range: int = 1_000_000):
+                        offsets_per_range: int = 1_000_000):
     """Run the no-grace counts over the payment stream in ``source``; state under ``out``."""
-    counter = NoGraceCounter(spark, out, size_seconds, rows_per_range)
+    counter = NoGraceCounter(spark, out, size_seconds, offsets_per_range)
     stream = unique_records(stream_table(spark, source, "card_payments", max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(counter.apply)
     return run(writer, f"{out}/_checkpoint", available_now)

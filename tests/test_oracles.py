@@ -55,11 +55,11 @@ def test_running_scans_with_many_ranges(spark, request, which):
     """The two-pass running scans give the same rows when cut into many small ranges."""
     folder = request.getfixturevalue(which)
     pays = read_table(spark, folder, "card_payments")
-    assert_same(aggregates.running_totals(pays, rows_per_range=37), folder,
+    assert_same(aggregates.running_totals(pays, seconds_per_range=86_400), folder,
                 aggregates.RUNNING_CARD_TYPE_TOTALS_SQL)
-    assert_same(aggregates.minute_counts_no_grace(pays, rows_per_range=37), folder,
+    assert_same(aggregates.minute_counts_no_grace(pays, offsets_per_range=37), folder,
                 aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
-    assert_same(aggregates.counts_with_payments(pays, rows_per_range=37), folder,
+    assert_same(aggregates.counts_with_payments(pays, seconds_per_range=3_600), folder,
                 aggregates.COUNTS_MIXED_WITH_PAYMENTS_SQL)
 
 

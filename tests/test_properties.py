@@ -86,8 +86,8 @@ def test_branches_partition_records(spark, rows):
 
 
 @SETTINGS
-@given(rows=st.lists(row, min_size=1, max_size=60), per_range=st.integers(1, 7))
-def test_running_aggregates_equal_brute_force(spark, rows, per_range):
+@given(rows=st.lists(row, min_size=1, max_size=60), seconds=st.sampled_from([1, 60, 10_000, 10_000_000]))
+def test_running_aggregates_equal_brute_force(spark, rows, seconds):
     log, raw = build_log(spark, rows, False)
     live = [r for r in raw if not r[7] and r[2] is not None]
     df = log.where(~F.col("deleted") & F.col("card_type").isNotNull())
@@ -95,7 +95,7 @@ def test_running_aggregates_equal_brute_force(spark, rows, per_range):
         df, by=["card_type"], order=["ts", "log_partition", "log_offset"],
         range_col=F.unix_micros("ts"),
         aggs={"n": ("count", "amount"), "total": ("sum", "amount"), "prior_max": ("max", "log_offset")},
-        rows_per_range=per_range)
+        width=seconds * 1_000_000)
     got = {(r.log_partition, r.log_offset): (r.n, canon(r.total)) for r in got.collect()}
     want, groups = {}, defaultdict(list)
     for r in live:

@@ -352,7 +352,7 @@ def test_stateful_streams_on_odd_tables(spark, odd, scratch):
 def test_no_grace_stream_with_small_ranges(spark, replay, sf0001):
     from paystream.streaming.no_grace import no_grace_counts, no_grace_stream_job
     out = job_dir(spark, "no_grace_small", fresh=True)
-    no_grace_stream_job(spark, replay, out, max_files_per_trigger=1, rows_per_range=13)
+    no_grace_stream_job(spark, replay, out, max_files_per_trigger=1, offsets_per_range=13)
     assert_same(no_grace_counts(spark, out), sf0001, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
 
 

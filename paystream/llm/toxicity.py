@@ -1,8 +1,10 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-The vocabulary holds the words that labelled toxic documents use far more
-often than the others.  Every document becomes a TF-IDF vector over it, with
-document frequencies counted over the whole corpus.  The labelled examples
+The vocabulary holds the words and stems that labelled toxic documents use far
+more often than the others; stems reach forms of a word that no example has.
+Every document becomes a TF-IDF vector over it, with document frequencies
+counted over the whole corpus.  One more term stands for the length of the
+text, so that a single hit in a long text is not near a short insult.  The labelled examples
 form an inverted index whose posting lists are cut into blocks with the
 largest weight of each; a block is read only if its weights could still reach
 the ``neighbours`` best, so the neighbours found are exactly the nearest.
@@ -15,6 +17,7 @@ its size does not grow with the corpus.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,50 +31,75 @@ from paystream.llm.quality_ranking import held_out, training_labels
 from paystream.llm.staging import read_table, stored
 
 BLOCK = 64
+#: Letters of the stems that count as terms beside the whole word.
+STEMS = range(3, 8)
+#: Weight of the term for the length, in place of an inverse document frequency.
+LENGTH_WEIGHT = 2.0
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def terms_of(word: bytes) -> list[str]:
+    """The word and its stems, each stem marked by a hyphen."""
+    letters = word.decode("utf-8", "replace")
+    return [letters, *(f"{letters[:n]}-" for n in STEMS if n < len(letters))]
+
+
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [[w.decode("utf-8", "replace") for w in set(words_of(text.as_py() or ""))]
+        terms = [list({term for word in set(words_of(text.as_py() or "")) for term in terms_of(word)})
                  for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.list_(pa.string()))],
-                                         ["label", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(terms, pa.list_(pa.string()))],
+                                         ["label", "terms"])
 
 
-def telling_words(examples: DataFrame, max_words: int = 500, least_share: float = 0.02,
+def telling_terms(examples: DataFrame, max_terms: int = 500, least_share: float = 0.02,
                   least_rows: int = 3, least_deviation: float = 6.0) -> list[str]:
-    """Words that mark the toxic ones among ``examples`` (``text``, ``label``).
+    """Terms that mark the toxic ones among ``examples`` (``text``, ``label``).
 
-    A word counts if at least ``least_share`` and ``least_rows`` of the toxic
+    A term counts if at least ``least_share`` and ``least_rows`` of the toxic
     examples have it, ``least_deviation`` standard deviations more than if
-    words and labels were unrelated.
+    terms and labels were unrelated.
     """
     totals = examples.agg(F.count("label").alias("n"), F.sum("label").alias("toxic")).first()
     if not totals["toxic"] or totals["toxic"] == totals["n"]:
         return []
     n, share = totals["n"], totals["toxic"] / totals["n"]
-    used = (examples.mapInArrow(_distinct_words, "label int, words array<string>")
-            .select("label", F.explode("words").alias("word")).groupBy("word")
+    used = (examples.mapInArrow(_distinct_terms, "label int, terms array<string>")
+            .select("label", F.explode("terms").alias("term")).groupBy("term")
             .agg(F.sum("label").alias("toxic"), F.count("label").alias("rows")))
     spread = F.sqrt(F.col("rows") * share * (1 - share) * (1 - (F.col("rows") - 1) / n))
     deviation = (F.col("toxic") - F.col("rows") * share) / spread
     kept = (used.where(F.col("toxic") >= max(least_rows, least_share * totals["toxic"]))
             .withColumn("deviation", deviation).where(F.col("deviation") >= least_deviation)
-            .orderBy(F.desc("deviation"), "word").limit(max_words))
-    return [r["word"] for r in kept.select("word").collect()]
+            .orderBy(F.desc("deviation"), "term").limit(max_terms))
+    return [r["term"] for r in kept.select("term").collect()]
 
 
 def _count_terms(vocabulary: list[str]):
+    """Terms of each text by number; the last number, after the vocabulary, stands for the length."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word.encode(): k for k, word in enumerate(vocabulary)}
-        known = frozenset(numbers)
+        numbers = {term: k for k, term in enumerate(vocabulary)}
+        telling: dict[bytes, list[int]] = {}
+        seen: set[bytes] = set()
         for batch in batches:
             terms, counts = [], []
             for text in batch.column("text"):
                 words = words_of(text.as_py() or "")
-                found = sorted(known.intersection(words), key=numbers.__getitem__)
-                terms.append([numbers[w] for w in found])
-                counts.append([words.count(w) for w in found])
+                distinct = set(words)
+                if len(seen) > 500_000:
+                    seen.clear(), telling.clear()
+                for word in distinct - seen:
+                    known = [numbers[t] for t in terms_of(word) if t in numbers]
+                    if known:
+                        telling[word] = known
+                seen |= distinct
+                found: Counter[int] = Counter()
+                for word in telling.keys() & distinct:
+                    times = words.count(word)
+                    found.update({number: times for number in telling[word]})
+                if found:
+                    found[len(vocabulary)] = 1 << len(words).bit_length()
+                terms.append(sorted(found))
+                counts.append([found[k] for k in terms[-1]])
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(terms, kind), pa.array(counts, kind)],
                                              ["doc_id", "terms", "counts"])
@@ -91,6 +119,7 @@ class ExampleIndex:
             entry[0] += int(row.label)
             entry[1] += 1
         self.without_terms = entries.pop(((), ()), [0, 0, None])
+        entries = dict(sorted(entries.items()))  # like vectors share blocks, so more blocks can be left out
         self.toxic, self.rows, self.ids = (np.array([e[k] for e in entries.values()], np.int64) for k in range(3))
         postings: list[list[tuple[int, float]]] = [[] for _ in idf]
         for k, (terms, counts) in enumerate(entries):
@@ -168,8 +197,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
 
     ``labels`` has ``doc_id`` and ``label`` (0, 1 or null: left out); at most
     ``sample_rows`` of them are used, picked by a hash of the id.  A text
-    without telling words, such as a null or empty one, gets the share of
-    toxic examples among those without such words.  Without any label every
+    without telling terms, such as a null or empty one, gets the share of
+    toxic examples among those without such terms.  Without any label every
     score is 0.  Extra columns are ignored.
     """
     spark = docs.sparkSession
@@ -179,13 +208,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "toxicity_sample")
     same = F.col("doc_id") == F.col("labelled")
     examples = stored(rows.join(F.broadcast(sample), same).select("text", "label"), "toxicity_examples")
-    vocabulary = telling_words(examples)
+    vocabulary = telling_terms(examples)
     vectors = stored(rows.mapInArrow(_count_terms(vocabulary), "doc_id bigint, terms array<int>, counts array<int>"),
                      "toxicity_terms")
-    idf = np.zeros(len(vocabulary))
+    idf = np.zeros(len(vocabulary) + 1)
     total = vectors.count()
     for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         idf[r["term"]] = np.log((1 + total) / (1 + r["count"])) + 1
+    idf[-1] = LENGTH_WEIGHT
     labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toPandas()
     shared = spark.sparkContext.broadcast({"examples": labelled, "idf": idf})
     return vectors.mapInArrow(_score(shared, neighbours), "doc_id bigint, score double, evidence array<bigint>")

@@ -12,6 +12,7 @@ from paystream.session import job_dir
 from paystream.sources.logs import read_table
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs, replays
+from paystream.streaming.runner import late_rows
 from paystream.streaming.state_join import change_events, folded_result, run_state_join
 from tests.helpers import assert_same, split_table
 
@@ -157,6 +158,20 @@ def test_watermark_counts_never_exceed_batch(spark, replay, sf0001):
                      | (F.col("g.payment_count") > F.col("b.payment_count"))).count() == 0
 
 
+def test_payments_behind_the_watermark_are_reported(spark, sf0001, scratch):
+    """Made-up arrivals: the third file holds one payment three hours older than all others."""
+    log = read_table(spark, sf0001, "card_payments").where("not deleted and card_type = 'Debit'").limit(1).drop("log_offset", "event_ts")
+    for minutes in ([600, 601], [602], [420], [700], [701]):
+        times = spark.createDataFrame([(m, 1_000_000_000 + 60 * m) for m in minutes], "log_offset bigint, s bigint")
+        rows = log.crossJoin(times).withColumn("event_ts", F.timestamp_seconds("s"))
+        rows.select(*read_table(spark, sf0001, "card_payments").columns).coalesce(1).write.mode("append").parquet(
+            os.path.join(scratch, "card_payments.parquet"))
+    query = jobs.watermark_minute_stream_job(spark, scratch, f"{scratch}/out", max_files_per_trigger=1)
+    assert late_rows(query) == 1
+    counted = read_changelog(spark, f"{scratch}/out").agg(F.sum("payment_count")).first()[0]
+    assert counted == 4  # the newest window stays open
+
+
 def test_sql_over_streams(spark, replay, sf0001):
     got = replays.sql_over_payment_stream(spark, replay)
     views = {}

@@ -1,15 +1,15 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-The vocabulary holds the words and stems that labelled toxic documents use far
-more often than the others; stems reach forms of a word that no example has.
-Every document becomes a TF-IDF vector over it, with document frequencies
-counted over the whole corpus.  One more term stands for the length of the
-text, so that a single hit in a long text is not near a short insult.  The labelled examples
-form an inverted index whose posting lists are cut into blocks with the
-largest weight of each; a block is read only if its weights could still reach
-the ``neighbours`` best, so the neighbours found are exactly the nearest.
-Their labels vote, weighted by cosine, and the nearest examples are returned
-as evidence.
+The terms are all words and word stems of the labelled examples; stems reach
+forms of a word that no example has.  Every document becomes a TF-IDF vector
+over them, with document frequencies counted over the whole corpus.  A smooth
+factor raises the weight of a term with the share of toxic examples among
+those that have it, so a few telling words outweigh a long ordinary text.
+
+Each document is compared with every example: terms that many examples have
+by a matrix product, the others through posting lists.  The labels of the
+``neighbours`` nearest vote, weighted by cosine, and these examples are
+returned as evidence.
 
 The index is built from a bounded sample of labelled rows and is broadcast;
 its size does not grow with the corpus.
@@ -30,11 +30,14 @@ from paystream.llm.decontamination import words_of
 from paystream.llm.quality_ranking import held_out, training_labels
 from paystream.llm.staging import read_table, stored
 
-BLOCK = 64
 #: Letters of the stems that count as terms beside the whole word.
 STEMS = range(3, 8)
-#: Weight of the term for the length, in place of an inverse document frequency.
-LENGTH_WEIGHT = 2.0
+#: Examples at the base rate that are added to those of a term before its toxic share is taken.
+PRIOR_ROWS = 5
+#: Power of the toxic share, as a multiple of the base rate, in the weight of a term.
+LABEL_POWER = 3
+#: Documents that are compared at a time.
+COMPARED = 256
 
 
 def terms_of(word: bytes) -> list[str]:
@@ -51,143 +54,167 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["label", "terms"])
 
 
-def telling_terms(examples: DataFrame, max_terms: int = 500, least_share: float = 0.02,
-                  least_rows: int = 3, least_deviation: float = 6.0) -> list[str]:
-    """Terms that mark the toxic ones among ``examples`` (``text``, ``label``).
-
-    A term counts if at least ``least_share`` and ``least_rows`` of the toxic
-    examples have it, ``least_deviation`` standard deviations more than if
-    terms and labels were unrelated.
-    """
-    totals = examples.agg(F.count("label").alias("n"), F.sum("label").alias("toxic")).first()
-    if not totals["toxic"] or totals["toxic"] == totals["n"]:
-        return []
-    n, share = totals["n"], totals["toxic"] / totals["n"]
+def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Every term of ``examples`` (``text``, ``label``), the most frequent first, and its label factor."""
     used = (examples.mapInArrow(_distinct_terms, "label int, terms array<string>")
             .select("label", F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.sum("label").alias("toxic"), F.count("label").alias("rows")))
-    spread = F.sqrt(F.col("rows") * share * (1 - share) * (1 - (F.col("rows") - 1) / n))
-    deviation = (F.col("toxic") - F.col("rows") * share) / spread
-    kept = (used.where(F.col("toxic") >= max(least_rows, least_share * totals["toxic"]))
-            .withColumn("deviation", deviation).where(F.col("deviation") >= least_deviation)
-            .orderBy(F.desc("deviation"), "term").limit(max_terms))
-    return [r["term"] for r in kept.select("term").collect()]
+            .agg(F.sum("label").alias("toxic"), F.count("label").alias("rows")).toArrow()
+            .sort_by([("rows", "descending"), ("term", "ascending")]))
+    terms, toxic, rows = used["term"].to_pylist(), used["toxic"].to_numpy(), used["rows"].to_numpy()
+    base = examples.agg(F.avg("label")).first()[0]
+    if not base:
+        return terms, np.ones(len(terms))
+    return terms, ((toxic + PRIOR_ROWS * base) / (rows + PRIOR_ROWS) / base) ** LABEL_POWER
 
 
-def _count_terms(vocabulary: list[str]):
-    """Terms of each text by number; the last number, after the vocabulary, stands for the length."""
+def _count_terms(vocabulary):
+    """Terms of each text by their place in the vocabulary, and how often it has them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {term: k for k, term in enumerate(vocabulary)}
-        telling: dict[bytes, list[int]] = {}
-        seen: set[bytes] = set()
+        numbers = {term: k for k, term in enumerate(vocabulary.value.split(" "))}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
             terms, counts = [], []
             for text in batch.column("text"):
-                words = words_of(text.as_py() or "")
-                distinct = set(words)
-                if len(seen) > 500_000:
-                    seen.clear(), telling.clear()
-                for word in distinct - seen:
-                    known = [numbers[t] for t in terms_of(word) if t in numbers]
-                    if known:
-                        telling[word] = known
-                seen |= distinct
-                found: Counter[int] = Counter()
-                for word in telling.keys() & distinct:
-                    times = words.count(word)
-                    found.update({number: times for number in telling[word]})
-                if found:
-                    found[len(vocabulary)] = 1 << len(words).bit_length()
-                terms.append(sorted(found))
-                counts.append([found[k] for k in terms[-1]])
+                if len(known) > 100_000:
+                    known.clear()
+                found: list[int] = []
+                times: list[int] = []
+                for word, n in Counter(words_of(text.as_py() or "")).items():
+                    places = known.get(word)
+                    if places is None:
+                        places = known[word] = [numbers[t] for t in terms_of(word) if t in numbers]
+                    found += places
+                    times += [n] * len(places)
+                place = np.array(found, np.int32)
+                order = np.argsort(place)
+                place = place[order]
+                starts = np.flatnonzero(np.diff(place, prepend=-1))
+                terms.append(place[starts])
+                counts.append(np.add.reduceat(np.array(times, np.int32)[order], starts) if found else place)
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(terms, kind), pa.array(counts, kind)],
                                              ["doc_id", "terms", "counts"])
     return count
 
 
+def _document_frequencies(size: int):
+    """In how many of the documents of a task each of ``size`` terms occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(rows, batch.column("terms").flatten().to_numpy(), 1)
+        there = np.flatnonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(rows[there])], ["term", "rows"])
+    return count
+
+
 class ExampleIndex:
-    """Labelled TF-IDF vectors in block-max posting lists; equal vectors share an entry."""
+    """Labelled TF-IDF vectors; equal vectors share an entry."""
 
-    def __init__(self, examples: pd.DataFrame, idf: np.ndarray):
-        """``examples`` has ``doc_id``, ``terms``, ``counts`` and ``label``."""
+    def __init__(self, examples: pd.DataFrame, idf: np.ndarray, common: int = 2_000):
+        """``examples`` has ``doc_id``, ``terms``, ``counts`` and ``label``.
+
+        The first ``common`` terms are compared by a matrix product, which is
+        fastest if they are the most frequent ones.
+        """
         self.idf = idf
+        self.common = min(common, len(idf))
         self.base_rate = float(examples["label"].mean()) if len(examples) else 0.0
-        entries: dict[tuple, list] = {}
+        entries: dict[tuple[int, bytes], list] = {}
         for row in examples.sort_values("doc_id").itertuples():
-            entry = entries.setdefault((tuple(row.terms), tuple(row.counts)), [0, 0, int(row.doc_id)])
+            # Packed at once: neither the caller nor the broadcast holds all vectors in full.
+            values = np.concatenate((np.diff(row.terms, prepend=0), row.counts)).astype(np.int32)
+            key = len(row.terms), pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
+            entry = entries.setdefault(key, [0, 0, int(row.doc_id)])
             entry[0] += int(row.label)
             entry[1] += 1
-        self.without_terms = entries.pop(((), ()), [0, 0, None])
-        entries = dict(sorted(entries.items()))  # like vectors share blocks, so more blocks can be left out
+        self.without_terms = entries.pop((0, b""), [0, 0, None])
         self.toxic, self.rows, self.ids = (np.array([e[k] for e in entries.values()], np.int64) for k in range(3))
-        postings: list[list[tuple[int, float]]] = [[] for _ in idf]
-        for k, (terms, counts) in enumerate(entries):
-            for term, weight in zip(terms, self.vector(terms, counts)):
-                postings[term].append((k, weight))
-        self.blocks = -(-len(entries) // BLOCK)
-        self.postings = []
-        for posting in postings:
-            entry = np.array([e for e, _ in posting], np.int64)
-            weight = np.array([w for _, w in posting])
-            ends = np.searchsorted(entry, np.arange(self.blocks + 1) * BLOCK)
-            most = np.array([weight[a:b].max() if b > a else 0.0 for a, b in zip(ends, ends[1:])])
-            self.postings.append((entry, weight, ends, most))
+        self.packed = list(entries)
+        self.release()
+
+    def release(self) -> None:
+        """Let go of what ``unpack`` made, so that idle workers hold only the packed vectors."""
+        self.table = self.entry = self.weight = self.ends = None
+
+    def unpack(self) -> None:
+        """Posting lists and the table of common terms, made where they are used."""
+        sizes = np.array([size for size, _ in self.packed], np.int64)
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        terms, weight = np.zeros(starts[-1], np.int32), np.zeros(starts[-1], np.float32)
+        for start, (size, packed) in zip(starts.tolist(), self.packed):
+            values = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.int32)
+            terms[start:start + size] = np.cumsum(values[:size])
+            weight[start:start + size] = self.vector(terms[start:start + size], values[size:])
+        self.ends = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.idf)))))
+        order = np.argsort(terms, kind="stable")
+        del terms
+        weight, entry = weight[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        del order
+        cut = self.ends[self.common]
+        self.table = np.zeros((self.common, len(self.ids)), np.float32)
+        self.table[np.repeat(np.arange(self.common), np.diff(self.ends[:self.common + 1])), entry[:cut]] = weight[:cut]
+        self.entry, self.weight = entry, weight
 
     def vector(self, terms, counts) -> np.ndarray:
         """TF-IDF weights of unit length."""
-        weights = (1 + np.log(np.array(counts, float))) * self.idf[list(terms)]
+        weights = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms, np.int64)]
         return weights / np.linalg.norm(weights)
 
+    def cosines(self, vectors: list[tuple]) -> np.ndarray:
+        """Cosine of each (terms, counts) with every entry."""
+        if self.table is None:
+            self.unpack()
+        queries = np.zeros((len(vectors), self.common), np.float32)
+        rare = []
+        for k, (terms, counts) in enumerate(vectors):
+            terms, weights = np.asarray(terms, np.int64), self.vector(terms, counts)
+            often = terms < self.common
+            queries[k, terms[often]] = weights[often]
+            rare.append((terms[~often], weights[~often].astype(np.float32)))
+        out = queries @ self.table
+        for row, (terms, weights) in zip(out, rare):
+            if len(terms):
+                starts, ends = self.ends[terms], self.ends[terms + 1]
+                parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+                products = np.concatenate([self.weight[p] for p in parts]) * np.repeat(weights, ends - starts)
+                row += np.bincount(np.concatenate([self.entry[p] for p in parts]), products, len(row))
+        return out
+
     def nearest(self, terms, counts, k: int) -> list[tuple[float, int]]:
         """The ``k`` entries with the largest cosine above 0; ties by entry."""
-        query = self.vector(terms, counts)
-        bounds = np.zeros(self.blocks)
-        for term, weight in zip(terms, query):
-            bounds += weight * self.postings[term][3]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-12:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms, query):
-                entry, weights, ends, _ = self.postings[term]
-                part = slice(ends[block], ends[block + 1])
-                cosines[entry[part] - block * BLOCK] += weight * weights[part]
-            best = sorted(best + [(-round(float(cosines[e]), 12), int(block) * BLOCK + int(e))
-                                  for e in np.flatnonzero(cosines)])[:k]
-        return [(-cosine, entry) for cosine, entry in best]
-
-    def score(self, terms, counts, k: int) -> tuple[float, list[int]]:
+        return self.largest(self.cosines([(terms, counts)])[0], k)
+
+    def largest(self, cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+        least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0.0
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        best = found[np.lexsort((found, -cosines[found].round(6)))][:k]
+        return list(zip(cosines[best].tolist(), best.tolist()))
+
+    def scores(self, vectors: list[tuple], k: int) -> list[tuple[float, list[int]]]:
         """Share of toxic votes, smoothed by one vote at the base rate, and the ids that voted."""
-        if not len(terms):
-            toxic, rows, _ = self.without_terms
-            return (toxic + self.base_rate) / (rows + 1), []
-        found = self.nearest(terms, counts, k)
-        cosines, entries = np.array([c for c, _ in found]), [e for _, e in found]
-        votes = (cosines * self.rows[entries]).sum() + 1
-        return float(((cosines * self.toxic[entries]).sum() + self.base_rate) / votes), self.ids[entries].tolist()
+        toxic, rows, _ = self.without_terms
+        out: list[tuple[float, list[int]]] = [((toxic + self.base_rate) / (rows + 1), [])] * len(vectors)
+        compared = [n for n, (terms, _) in enumerate(vectors) if len(terms)]
+        for n, row in zip(compared, self.cosines([vectors[n] for n in compared]) if compared else ()):
+            found = self.largest(row, k)
+            cosines, entries = np.array([c for c, _ in found]), np.array([e for _, e in found], np.int64)
+            votes = (cosines * self.rows[entries]).sum() + 1
+            out[n] = float(((cosines * self.toxic[entries]).sum() + self.base_rate) / votes), self.ids[entries].tolist()
+        return out
 
 
-def _score(shared, neighbours: int):
+def _score(index, neighbours: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = shared.value
-        if "index" not in state:  # once for each worker process
-            state["index"] = ExampleIndex(state["examples"], state["idf"])
-        index = state["index"]
-        known: dict[tuple, tuple] = {}
-        for batch in batches:
-            scored = []
-            for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                vector = (tuple(terms), tuple(counts))
-                if vector not in known:
-                    if len(known) >= 100_000:
-                        known.clear()
-                    known[vector] = index.score(terms, counts, neighbours)
-                scored.append(known[vector])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
-                 pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, COMPARED):
+                batch = whole.slice(start, COMPARED)
+                terms, counts = ([v.values.to_numpy() for v in batch.column(n)] for n in ("terms", "counts"))
+                scored = index.value.scores(list(zip(terms, counts)), neighbours)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
+                     pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+        index.value.release()
     return score
 
 
@@ -197,28 +224,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
 
     ``labels`` has ``doc_id`` and ``label`` (0, 1 or null: left out); at most
     ``sample_rows`` of them are used, picked by a hash of the id.  A text
-    without telling terms, such as a null or empty one, gets the share of
-    toxic examples among those without such terms.  Without any label every
-    score is 0.  Extra columns are ignored.
+    without any term of the examples, such as a null or empty one, gets the
+    share of toxic examples among those without terms.  Without any label
+    every score is 0.  Extra columns are ignored.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sample = stored(labels.where("label is not null").select(F.col("doc_id").alias("labelled"),
                                                              F.col("label").cast("int").alias("label"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "toxicity_sample")
     same = F.col("doc_id") == F.col("labelled")
     examples = stored(rows.join(F.broadcast(sample), same).select("text", "label"), "toxicity_examples")
-    vocabulary = telling_terms(examples)
+    terms, factor = example_terms(examples)
+    vocabulary, size = context.broadcast(" ".join(terms)), len(terms)
+    del terms
     vectors = stored(rows.mapInArrow(_count_terms(vocabulary), "doc_id bigint, terms array<int>, counts array<int>"),
                      "toxicity_terms")
-    idf = np.zeros(len(vocabulary) + 1)
-    total = vectors.count()
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[r["term"]] = np.log((1 + total) / (1 + r["count"])) + 1
-    idf[-1] = LENGTH_WEIGHT
-    labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toPandas()
-    shared = spark.sparkContext.broadcast({"examples": labelled, "idf": idf})
-    return vectors.mapInArrow(_score(shared, neighbours), "doc_id bigint, score double, evidence array<bigint>")
+    counted = (vectors.select("terms").mapInArrow(_document_frequencies(size), "term bigint, rows bigint")
+               .groupBy("term").agg(F.sum("rows").alias("rows")).toArrow())
+    frequency = np.zeros(size)
+    frequency[counted["term"].to_numpy()] = counted["rows"].to_numpy()
+    idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
+    labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toArrow().to_pandas()
+    index = context.broadcast(ExampleIndex(labelled, idf * factor))
+    return vectors.mapInArrow(_score(index, neighbours), "doc_id bigint, score double, evidence array<bigint>")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

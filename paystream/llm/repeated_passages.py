@@ -6,10 +6,11 @@ smallest fingerprint (a minimiser).  Two documents that share ``MIN_WORDS``
 words share all fingerprints of such a window, so both keep the same position.
 
 The suffixes are sorted over the whole cluster by range partitioning, so a
-passage that very many documents share spreads over several tasks.  Each
-suffix is compared with its neighbours from other documents.  Matches that
-follow each other in both documents form one run, and each run is extended
-word by word to the left and right.
+passage that very many documents share spreads over several tasks.  Where
+the first words of a suffix also stand in another document, every run of
+``MIN_WORDS`` words around them is looked up in the same way.  So each shared
+run is found, whichever other documents hold only a part of it, and the runs
+that overlap or touch make up the passage.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.near_duplicates import BASE, Shingler, mix
@@ -29,14 +30,19 @@ WINDOW = 11
 PREFIX_WORDS = MIN_WORDS - WINDOW + 1
 
 
+def fingerprints(words: np.ndarray, size: int, shingler: Shingler) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    n = max(0, len(words) - size + 1)
+    shingler._grow(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * shingler.powers[:len(words)], dtype=np.uint64)))
+    return mix((sums[size:] - sums[:n]) * shingler.inverses[:n]) if n else np.zeros(0, np.uint64)
+
+
 def kept_suffixes(words: np.ndarray, shingler: Shingler) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the suffixes to keep and the fingerprints of their first words."""
-    n = len(words) - PREFIX_WORDS + 1
-    if n < WINDOW:
+    prints = fingerprints(words, PREFIX_WORDS, shingler)
+    if len(prints) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    shingler._grow(len(words) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * shingler.powers[:len(words)], dtype=np.uint64)))
-    prints = mix((sums[PREFIX_WORDS:] - sums[:n]) * shingler.inverses[:n])
     windows = np.lib.stride_tricks.sliding_window_view(prints, WINDOW)
     at = np.unique(windows.argmin(1) + np.arange(len(windows)))
     return at, prints[at].view(np.int64)
@@ -61,7 +67,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     of a partition are also given out as they are (``other`` null): their
     neighbours may stand in another partition.
     """
-    names = ["suffix", "doc", "at", "other", "other_at"]
+    names = ["suffix", "doc", "at", "other"]
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         suffix, doc, at = (rows[n].to_numpy() for n in names[:3])
@@ -75,7 +81,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.flatnonzero(back | ahead)
         partner = partner[found]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (suffix[found], doc[found], at[found], doc[partner], at[partner])], names)
+            [pa.array(c) for c in (suffix[found], doc[found], at[found], doc[partner])], names)
 
     def edge(row: dict) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([row.get(n)], pa.int64()) for n in names], names)
@@ -100,33 +106,43 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield edge(last)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each asked position, the words before it or from it on, nearest first, and where they lie in the text."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``MIN_WORDS`` words that holds the first words of a suffix in ``places``."""
     shingler = Shingler()
     for batch in batches:
-        out: dict[str, list] = {"run": [], "side": [], "own": [], "words": [], "bounds": []}
-        for text, asked in zip(batch.column("text"), batch.column("asked").to_pylist()):
+        for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places")):
+            prints = fingerprints(shingler.words(text.as_py())[0], MIN_WORDS, shingler)
+            at = np.unique(places.values.to_numpy()[:, None] - np.arange(WINDOW))
+            at = at[(at >= 0) & (at < len(prints))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(prints[at].view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array(at)],
+                ["suffix", "doc", "at"])
+
+
+def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``start`` and ``end`` in code points of each passage, given by words."""
+    shingler = Shingler()
+    for batch in batches:
+        rows = []
+        for doc, text, passages in zip(*(batch.column(n) for n in ("doc", "text", "passages"))):
             text = text.as_py()
-            words, start, end = shingler.words(text)
+            _, start, end = shingler.words(text)
             raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
             points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-            for a in asked:
-                at = a["at"]
-                if a["side"] == "left":
-                    near, bounds = words[max(0, at - WINDOW):at][::-1], start[max(0, at - WINDOW):at + 1][::-1]
-                else:
-                    near, bounds = words[at:at + WINDOW], end[at - 1:at + WINDOW]
-                for name, value in (("run", a["run"]), ("side", a["side"]), ("own", a["own"]),
-                                    ("words", near.view(np.int64)), ("bounds", points[bounds])):
-                    out[name].append(value)
-        kinds = (pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], list(out))
+            rows += [{"doc_id": doc.as_py(), "start": int(points[start[p["first"]]]), "end": int(points[end[p["stop"] - 1]]),
+                      "n_words": p["stop"] - p["first"], "also_in": p["also_in"]} for p in passages.as_py()]
+        kinds = {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "n_words": pa.int64(), "also_in": pa.list_(pa.int64())}
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many words agree before the first that differs."""
-    differs = F.array_position(F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False))), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(one)).cast("int")
+def in_other_documents(keys: DataFrame, name: str) -> DataFrame:
+    """Rows of ``keys`` (``suffix``, ``doc``, ``at``) whose ``suffix`` another document has, and one such document."""
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = stored(keys.repartitionByRange(parts, "suffix", "doc", "at").sortWithinPartitions("suffix", "doc", "at")
+                      .mapInArrow(_neighbours, "suffix bigint, doc bigint, at bigint, other bigint"), name)
+    edges = compared.where("other is null").select("suffix", "doc", "at").distinct()
+    across = edges.join(edges.select("suffix", F.col("doc").alias("other")), "suffix").where("doc <> other")
+    return compared.where("other is not null").select("doc", "at", "other").union(across.select("doc", "at", "other"))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -134,8 +150,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
     Words are separated by white space; A-Z count as a-z.  Returns one row
     per passage: ``doc_id``, ``start`` and ``end`` (code points, end
-    exclusive), ``n_words`` and ``also_in`` (ids of the neighbours that share
-    it or a part of ``PREFIX_WORDS`` words or more).  Overlapping and touching
+    exclusive), ``n_words`` and ``also_in`` (for each run of ``MIN_WORDS``
+    words in it, the id of a document that shares it).  Overlapping and touching
     matches are one passage.  Rows that share an id count as one document, of
     which one text is read; rows without an id or text have no passages.
     Extra columns are ignored.
@@ -143,59 +159,23 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text")).where(
         "doc is not null and text is not null")
     suffixes = stored(rows.mapInArrow(_suffixes, "suffix bigint, doc bigint, at bigint"), "suffixes")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = stored(suffixes.repartitionByRange(parts, "suffix", "doc", "at")
-                      .sortWithinPartitions("suffix", "doc", "at")
-                      .mapInArrow(_neighbours, "suffix bigint, doc bigint, at bigint, other bigint, other_at bigint"),
-                      "suffix_neighbours")
-    edges = compared.where("other is null").distinct()
-    across = edges.select("suffix", "doc", "at").join(
-        edges.select("suffix", F.col("doc").alias("other"), F.col("at").alias("other_at")), "suffix").where("doc <> other")
-    matches = compared.where("other is not null").union(across).dropDuplicates(["doc", "at"])
-
-    # Matches that follow each other at the same distance in both documents form one run.
-    by_place = Window.partitionBy("doc").orderBy("at")
-    shift = F.col("other_at") - F.col("at")
-    follows = ((F.lag("other").over(by_place) == F.col("other")) & (F.lag(shift).over(by_place) == shift)
-               & (F.col("at") - F.lag("at").over(by_place) <= PREFIX_WORDS))
-    runs = stored(matches.withColumn("new", F.when(follows, 0).otherwise(1))
-                  .withColumn("number", F.sum("new").over(by_place))
-                  .groupBy("doc", "number").agg(F.min("at").alias("first"), (F.max("at") + PREFIX_WORDS).alias("stop"),
-                                                F.first("other").alias("other"), F.first(shift).alias("shift"))
-                  .withColumn("run", F.monotonically_increasing_id()), "runs")
-
-    def ask(doc: str, side: str, at: Column, own: bool) -> Column:
-        return F.struct(F.col(doc).alias("doc"), F.struct("run", F.lit(side).alias("side"), at.alias("at"),
-                                                          F.lit(own).alias("own")).alias("ask"))
-
-    first, stop, moved = F.col("first"), F.col("stop"), F.col("shift")
-    asked = (runs.select(F.inline(F.array(
-        ask("doc", "left", first, True), ask("other", "left", first + moved, False),
-        ask("doc", "right", stop, True), ask("other", "right", stop + moved, False))))
-        .groupBy(F.col("doc").alias("asked_doc")).agg(F.collect_list("ask").alias("asked")))
-    contexts = (rows.join(asked, F.col("doc") == F.col("asked_doc")).dropDuplicates(["doc"]).select("text", "asked")
-                .mapInArrow(_contexts, "run bigint, side string, own boolean, words array<bigint>, bounds array<bigint>"))
-
-    def side(name: str, own: bool, column: str) -> Column:
-        return F.max(F.when((F.col("side") == name) & (F.col("own") == own), F.col(column))).alias(f"{name}_{own}_{column}".lower())
-
-    around = contexts.groupBy("run").agg(*[side(s, own, "words") for s in ("left", "right") for own in (True, False)],
-                                         *[side(s, True, "bounds") for s in ("left", "right")])
-    extended = (runs.join(around, "run")
-                .withColumn("more_left", _agreeing(F.col("left_true_words"), F.col("left_false_words")))
-                .withColumn("more_right", _agreeing(F.col("right_true_words"), F.col("right_false_words")))
-                .select("doc", "other", (first - F.col("more_left")).alias("first"), (stop + F.col("more_right")).alias("stop"),
-                        F.col("left_true_bounds")[F.col("more_left")].alias("start"),
-                        F.col("right_true_bounds")[F.col("more_right")].alias("end")))
+    places = (in_other_documents(suffixes, "suffix_neighbours").groupBy(F.col("doc").alias("placed"))
+              .agg(F.collect_set("at").alias("places")))
+    holders = stored(rows.join(places, F.col("doc") == F.col("placed")).dropDuplicates(["doc"]).select("doc", "text", "places"),
+                     "passage_documents")
+    runs = stored(holders.mapInArrow(_runs, "suffix bigint, doc bigint, at bigint"), "runs")
 
     # Runs that overlap or touch are one passage.
-    by_start = Window.partitionBy("doc").orderBy("first", "stop")
-    reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (extended.withColumn("new", F.when(F.col("first") <= reached, 0).otherwise(1))
-            .withColumn("passage", F.sum("new").over(by_start)).groupBy(F.col("doc").alias("doc_id"), "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 (F.max("stop") - F.min("first")).alias("n_words"), F.sort_array(F.collect_set("other")).alias("also_in"))
-            .where(F.col("n_words") >= MIN_WORDS).drop("passage"))
+    by_place = Window.partitionBy("doc").orderBy("at")
+    passages = (in_other_documents(runs, "run_neighbours")
+                .withColumn("new", F.when(F.col("at") - F.lag("at").over(by_place) <= MIN_WORDS, 0).otherwise(1))
+                .withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("doc", "passage").agg(F.min("at").alias("first"), (F.max("at") + MIN_WORDS).alias("stop"),
+                                               F.sort_array(F.collect_set("other")).alias("also_in"))
+                .groupBy(F.col("doc").alias("found"))
+                .agg(F.collect_list(F.struct("first", "stop", "also_in")).alias("passages")))
+    return (holders.join(passages, F.col("doc") == F.col("found")).select("doc", "text", "passages")
+            .mapInArrow(_offsets, "doc_id bigint, start bigint, end bigint, n_words bigint, also_in array<bigint>"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

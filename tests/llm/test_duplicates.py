@@ -77,6 +77,19 @@ def test_repeated_passages(spark):
         (20, lower(shared), 70, [21]), (21, lower(shared), 70, [20])]
 
 
+def test_passages_of_which_others_hold_a_part(spark):
+    texts, want = [], []
+    for k in range(12):  # the middle document has only the first or the last 45 of the 55 words that the others share
+        shared = prose(500 + k, 55)
+        part = " ".join(shared.split()[:45] if k % 2 else shared.split()[-45:])
+        texts += [(100 + 10 * k + n, f"{prose(1000 + 10 * k + n, 70)} x{n} {passage} y{n} {prose(2000 + 10 * k + n, 70)}")
+                  for n, passage in enumerate((shared, part, shared))]
+        want += [(100 + 10 * k, 55, [102 + 10 * k], shared), (102 + 10 * k, 55, [100 + 10 * k], shared)]
+    by_id = dict(texts)
+    got = repeated_passages.repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.n_words, r.also_in, by_id[r.doc_id][r.start:r.end]) for r in got) == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (exact_duplicates.exact_duplicates, exact_duplicates.drop_exact_duplicates,

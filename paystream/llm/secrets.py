@@ -113,8 +113,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def count(keep) -> Column:
         return F.size(F.filter("secrets", keep)).cast("bigint")
 
+    def of_kind(kind: int):
+        return lambda s: s["kind"] == kind
+
     return found.select(
-        "doc_id", *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        "doc_id", *[count(of_kind(k)).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(_listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
         count(lambda s: ~s["live"]).alias("n_copied"))

@@ -153,9 +153,12 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
                       doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that contain a window of a benchmark item; all columns pass through."""
+    """``docs`` without the documents that contain a window of a benchmark item; all columns pass through.
+
+    Documents without an id stay.
+    """
     found = find_items(docs, items, window, text, doc_id).where("n_hit > 0").select(F.col("doc_id").alias("hit_doc"))
-    return docs.join(found, docs[doc_id].eqNullSafe(found["hit_doc"]), "left_anti")
+    return docs.join(found, docs[doc_id] == found["hit_doc"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,15 @@ values that may differ is enumerated, and the rest of the chunk becomes a key;
 all pairs under that distance share a key.
 
 A family of near copies would share its keys in every combination, so links
-are sought in two steps.  First each document meets the first and the previous
+are sought in three steps.  First each document meets the first and the previous
 one of its key.  Documents that these links connect need no further links to
-each other; in the second step only documents of different components are
-compared.  Pairs are cut by parity sketches: the bits in which two sketches
-differ never outnumber the shingles in which the sets differ, so no link is
-lost.  What remains is confirmed on the full shingle sets.
+each other; from then on only documents of different components are compared.
+The second step hands on no more pairs than connect the components of a key,
+the likeliest first, and the third all that are still open.  Pairs are cut by
+parity sketches: the bits in which two sketches differ never outnumber the
+shingles in which the sets differ, so no link is lost.  What remains is
+confirmed on the full shingle sets.  Keys with many members are cut into blocks,
+and a task compares one pair of blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ CHUNKS, WIDTH, ERRORS = 5, 5, 2
 SKETCH_BYTES = 128
 #: Linked from this percentage of common shingles.
 LEAST_PERCENT = 75
+#: Members of one key that a task compares with as many others; keys with more are cut into blocks.
+BLOCK_MEMBERS = 8_192
+PAIRS_AT_ONCE = 200_000
 
 _random = np.random.default_rng(20240229)
 
@@ -135,17 +141,35 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["key", "rep"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, regrouped so that no key is cut between two tables."""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key occurs more than once, from rows sorted by ``key``."""
+    last, known = None, False  # the row that the next batch may go on from, and whether its key has occurred before
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        keys = table["key"].to_numpy()
+        same = keys[1:] == keys[:-1]
+        kept = np.concatenate(([known], same)) | np.concatenate((same, [False]))
+        known = bool(kept[-1])
+        kept[-1] = False
+        last = batch.slice(batch.num_rows - 1)
+        yield from table.filter(pa.array(kept)).combine_chunks().to_batches()
+    if known:
+        yield last
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``block``, regrouped so that no block is cut between two tables."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column("key").to_numpy()
-        if rest and keys[0] != rest[-1].column("key")[-1].as_py():
+        blocks = batch.column("block").to_numpy()
+        if rest and blocks[0] != rest[-1].column("block")[-1].as_py():
             yield pa.Table.from_batches(rest)
             rest = []
-        last = int(np.searchsorted(keys, keys[-1]))
+        last = int(np.searchsorted(blocks, blocks[-1]))
         if last:
             yield pa.Table.from_batches([*rest, batch.slice(0, last)])
             rest = []
@@ -154,22 +178,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose key occurs more than once."""
-    for table in _runs(batches):
-        keys = table["key"].to_numpy()
-        same = keys[1:] == keys[:-1]
-        kept = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        if kept.any():
-            yield from table.filter(pa.array(kept)).combine_chunks().to_batches()
-
-
-def possible_links(a: np.ndarray, b: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether the pairs (a, b) can be linked, by a lower bound of the shingles in which they differ."""
+def least_differences(a: np.ndarray, b: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A lower bound of the shingles in which the pairs (a, b) differ; the highest number if they can't be linked."""
     differing = np.bitwise_count(sketches[a] ^ sketches[b]).sum(-1, dtype=np.int64)
-    total = sizes[a] + sizes[b]
     least = np.maximum(differing, np.abs(sizes[a] - sizes[b]))
-    return (100 + LEAST_PERCENT) * least <= (100 - LEAST_PERCENT) * total
+    fits = (100 + LEAST_PERCENT) * least <= (100 - LEAST_PERCENT) * (sizes[a] + sizes[b])
+    return np.where(fits, least, np.iinfo(np.int64).max)
 
 
 def at_lowest_shared_key(a: np.ndarray, b: np.ndarray, keys: np.ndarray, all_keys: np.ndarray) -> np.ndarray:
@@ -182,38 +196,66 @@ def at_lowest_shared_key(a: np.ndarray, b: np.ndarray, keys: np.ndarray, all_key
     return out
 
 
-def first_and_previous(start: int, end: int, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each member of a key with the first one and with the one before it."""
+def spanning(one: np.ndarray, other: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cheapest pairs of components that connect all that the pairs connect.
+
+    Also gives the components that occur, sorted, and the one that each is now part of.
+    """
+    order = np.argsort(cost, kind="stable")
+    names, places = np.unique(np.concatenate((one[order], other[order])), return_inverse=True)
+    parent = list(range(len(names)))
+
+    def root(k: int) -> int:
+        while parent[k] != k:
+            parent[k] = k = parent[parent[k]]
+        return k
+
+    kept = []
+    for n, (a, b) in enumerate(zip(places[:len(one)].tolist(), places[len(one):].tolist())):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[a] = b
+            kept.append(n)
+    return order[kept], names, names[[root(k) for k in range(len(names))]]
+
+
+class Members:
+    """Members of some blocks as arrays, a row each."""
+
+    def __init__(self, table: pa.Table):
+        self.block, self.key, self.rep, self.component, self.size = (
+            table[n].to_numpy() for n in ("block", "key", "rep", "component", "n_shingles"))
+        self.component = self.component.copy()
+        self.asks, self.once = (np.array(table[n]) for n in ("asks", "once"))
+        self.sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(self.key), -1)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32)
+        self.all_keys = signature_keys(signatures.reshape(len(self.key), -1))
+
+
+def first_and_previous(start: int, end: int, m: Members) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each member of a block with the first one and with the one before it."""
     later = np.arange(start + 1, end)
     yield np.full(len(later), start), later
     yield later[1:] - 1, later[1:]
 
 
-def across_components(start: int, end: int, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of members in different components, a bounded number at a time."""
-    here = components[start:end]
-    names, sizes = np.unique(here, return_counts=True)
-    if len(names) < 2:
-        return
-    members = np.arange(start, end)
-    small = members[here != names[sizes.argmax()]]  # one of each pair is outside the largest component
-    step = max(1, 200_000 // len(members))
-    for at in range(0, len(small), step):
-        one = small[at:at + step, None]
-        a, b = np.nonzero(components[one] != here)
-        a, b = one[a, 0], members[b]
-        once = (a < b) | (components[b] == names[sizes.argmax()])
-        yield a[once], b[once]
-
-
-def _pairs(choose: Callable):
+def across_components(start: int, end: int, m: Members) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each member that asks with those of other components that don't, a bounded number at a time."""
+    asks = m.asks[start:end]
+    one, other = start + np.flatnonzero(asks), start + np.flatnonzero(~asks)
+    step = max(1, PAIRS_AT_ONCE // max(1, len(other)))
+    for at in range(0, len(one), step):
+        part = one[at:at + step, None]
+        a, b = np.nonzero((m.component[part] != m.component[other]) & (m.once[other] | (m.rep[part] < m.rep[other])))
+        yield part[a, 0], other[b]
+
+
+def _pairs(choose: Callable, connecting: bool):
+    """Pairs that ``choose`` finds in each block and that can be linked; if ``connecting``, no more than connect its components."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
-            keys, reps, components, sizes = (table[n].to_numpy() for n in ("key", "rep", "component", "n_shingles"))
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(keys), -1)
-            signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32)
-            all_keys = signature_keys(signatures.reshape(len(keys), -1))
-            cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        for table in _blocks(batches):
+            m = Members(table)
+            cuts = np.flatnonzero(np.concatenate(([True], m.block[1:] != m.block[:-1], [True])))
             found: set[tuple[int, int]] = set()
             held_a, held_b, held = [], [], 0
 
@@ -221,19 +263,26 @@ def _pairs(choose: Callable):
                 nonlocal held
                 if held:
                     a, b = np.concatenate(held_a), np.concatenate(held_b)
-                    fits = possible_links(a, b, sketches, sizes)
-                    a, b = a[fits], b[fits]
-                    once = at_lowest_shared_key(a, b, keys, all_keys)
-                    one, other = reps[a[once]], reps[b[once]]
+                    least = least_differences(a, b, m.sketch, m.size)
+                    fits = least < np.iinfo(np.int64).max
+                    a, b, least = a[fits], b[fits], least[fits]
+                    once = at_lowest_shared_key(a, b, m.key, m.all_keys)
+                    a, b, least = a[once], b[once], least[once]
+                    if connecting and len(a):
+                        kept, names, now = spanning(m.component[a], m.component[b], least)
+                        a, b = a[kept], b[kept]
+                        at = np.minimum(np.searchsorted(names, m.component), len(names) - 1)
+                        m.component = np.where(names[at] == m.component, now[at], m.component)
+                    one, other = m.rep[a], m.rep[b]
                     found.update(zip(np.minimum(one, other).tolist(), np.maximum(one, other).tolist()))
                 held_a.clear(), held_b.clear()
                 held = 0
 
             for start, end in zip(cuts, cuts[1:]):
-                for a, b in choose(start, end, components):
+                for a, b in choose(start, end, m):
                     held_a.append(a), held_b.append(b)
                     held += len(a)
-                    if held >= 200_000:
+                    if held >= PAIRS_AT_ONCE:
                         judge()
             judge()
             if found:
@@ -288,7 +337,45 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def in_blocks(shared: DataFrame, most: int) -> DataFrame:
+    """The members of each key in blocks of about ``most``, each in a component of its own."""
+    large = (shared.groupBy(F.col("key").alias("of")).count().where(F.col("count") > most)
+             .select("of", F.ceil(F.col("count") / most).alias("parts")))
+    part = F.pmod(F.xxhash64("rep"), F.coalesce("parts", F.lit(1)))
+    return shared.join(large, F.col("key") == F.col("of"), "left").select(
+        F.xxhash64("key", part).alias("block"), "key", "rep", F.col("rep").alias("component"),
+        F.lit(False).alias("asks"), F.lit(False).alias("once"))
+
+
+def between_components(shared: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """Blocks in which members of different components of a key meet.
+
+    All members outside the key's largest component ask all its members.  Both
+    sides are cut into parts of about ``most``, and every part of one meets every
+    part of the other in a block.  Keys of a single component are left out.
+    """
+    members = shared.join(known, F.col("rep") == F.col("node"), "left").select(
+        "key", "rep", F.coalesce("component", "rep").alias("component"))
+    sizes = members.groupBy(F.col("key").alias("of"), "component").count()
+    keys = (sizes.groupBy("of").agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("n"),
+                                    F.count("*").alias("components")).where("components > 1")
+            .select("of", F.col("largest.component").alias("main"), F.ceil(F.col("n") / most).alias("parts"),
+                    F.ceil((F.col("n") - F.col("largest.count")) / most).alias("asking_parts")))
+    met = members.join(keys, F.col("key") == F.col("of"))
+
+    def side(rows: DataFrame, own: str, others: str, asks: bool) -> DataFrame:
+        mine, theirs = F.pmod(F.xxhash64("rep"), F.col(own)), F.col("with")
+        order = (theirs, mine) if asks else (mine, theirs)
+        return rows.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1))).select(
+            F.xxhash64("key", *order).alias("block"), "key", "rep", "component", F.lit(asks).alias("asks"),
+            (F.col("component") == F.col("main")).alias("once"))
+
+    return side(met, "parts", "asking_parts", False).union(
+        side(met.where("component <> main"), "asking_parts", "parts", True))
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                    block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """For every document, the family of near copies that it belongs to.
 
     Documents are linked when at least ``LEAST_PERCENT`` percent of their
@@ -312,35 +399,34 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     shingles = stored(rows.withColumnRenamed("doc_id", "rep").join(wanted, F.col("rep") == F.col("wanted"), "left_semi")
                       .dropDuplicates(["rep"]).mapInArrow(_sets, "rep bigint, shingles binary"), "shingles")
 
-    def confirmed(choose: Callable, known: DataFrame | None) -> DataFrame:
-        facts = sets.select(F.col("rep").alias("member"), "n_shingles", "signature", "sketch")
-        members = shared.join(facts, F.col("rep") == F.col("member"))
-        if known is None:
-            members = members.withColumn("component", F.col("rep"))
-        else:
-            members = (members.join(known, F.col("rep") == F.col("node"), "left")
-                       .withColumn("component", F.coalesce("component", "rep")))
-        pairs = (members.select("key", "rep", "component", "n_shingles", "signature", "sketch")
-                 .repartition("key").sortWithinPartitions("key", "rep")
-                 .mapInArrow(_pairs(choose), "a bigint, b bigint").distinct())
+    facts = sets.select(F.col("rep").alias("member"), "n_shingles", "signature", "sketch")
+
+    def confirmed(members: DataFrame, choose: Callable, connecting: bool = False) -> DataFrame:
+        pairs = (members.join(facts, F.col("rep") == F.col("member")).drop("member")
+                 .repartition("block").sortWithinPartitions("block", "rep")
+                 .mapInArrow(_pairs(choose, connecting), "a bigint, b bigint").distinct())
         one = shingles.select(F.col("rep").alias("a"), F.col("shingles").alias("one"))
         other = shingles.select(F.col("rep").alias("b"), F.col("shingles").alias("other"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_confirm, "a bigint, b bigint")
 
-    first = components(confirmed(first_and_previous, None))
-    links = first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(across_components, first))
-    families = components(links)
-    known = (sets.select(F.col("digest").alias("set"), "rep").join(families, F.col("rep") == F.col("node"), "left")
+    known = components(confirmed(in_blocks(shared, block_members), first_and_previous))
+    for connecting in (True, False):
+        links = confirmed(between_components(shared, known, block_members), across_components, connecting)
+        known = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    families = (sets.select(F.col("digest").alias("set"), "rep").join(known, F.col("rep") == F.col("node"), "left")
              .select("set", F.coalesce("component", "rep").alias("family")))
-    return profiles.join(known, F.col("digest") == F.col("set"), "left").select(
+    return profiles.join(families, F.col("digest") == F.col("set"), "left").select(
         "doc_id", "n_shingles", F.coalesce("family", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each family, the one with the smallest id; all columns pass through."""
+    """``docs`` with one document of each family, the one with the smallest id; all columns pass through.
+
+    Documents without an id stay.
+    """
     dropped = near_duplicates(docs, text, doc_id).where("not kept").select(F.col("doc_id").alias("dropped_doc"))
-    return docs.join(dropped, docs[doc_id].eqNullSafe(F.col("dropped_doc")), "left_anti")
+    return docs.join(dropped, docs[doc_id] == dropped["dropped_doc"], "left_anti")
 
 
 def document_families(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
-from paystream.llm import exact_duplicates, near_duplicates, repeated_passages
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.functions import lit
+
+from paystream.llm import decontamination, exact_duplicates, near_duplicates, repeated_passages
 from tests.llm.texts import SCHEMA, capitals, odd_texts, prose, table
 
 
@@ -53,12 +57,43 @@ def test_near_duplicates_equal_all_pairs(spark):
     got = near_duplicates.near_duplicates(table(spark, texts)).where("doc_id is not null").collect()
     assert {(r.doc_id, r.component_id, r.n_shingles, r.kept) for r in got} == {
         (i, root[i], len(sets[i]), root[i] == i) for i in sets}
+    in_small_blocks = near_duplicates.near_duplicates(table(spark, texts), block_members=5).where("doc_id is not null")
+    assert sorted(in_small_blocks.collect()) == sorted(got)
     docs = table(spark, texts)
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_dropping_keeps_documents_without_an_id(spark):
+    clean, passage = prose(70, 60), prose(71, 40)
+    docs = table(spark, [(None, clean), (None, passage), (1, passage), (2, prose(72, 50))]).withColumns(
+        {"dropped_doc": lit(1), "hit_doc": lit(1)})
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns and left.count() == 4
+    items = spark.createDataFrame([("q1", passage)], "item_id string, text string")
+    left = decontamination.drop_contaminated(docs, items)
+    assert left.columns == docs.columns and sorted(str(r.doc_id) for r in left.collect()) == ["2", "None", "None"]
+
+
+def test_pairs_of_a_family_grow_with_its_size():
+    """Members that each differ in one word, and that are all linked only through others."""
+    shingler = near_duplicates.Shingler()
+
+    def pairs(n: int) -> int:
+        sets = [shingler.shingles(" ".join(f"new{k}" if i == k % 60 else w for i, w in enumerate(prose(4, 60).split())))
+                for k in range(n)]
+        rows = {"block": [0] * 2 * n, "rep": [*range(n)] * 2, "component": [*range(n)] * 2, "asks": [False] * n + [True] * n,
+                "once": [False] * 2 * n, "n_shingles": [len(s) for s in sets] * 2,
+                "sketch": [near_duplicates.sketch(s).tobytes() for s in sets] * 2,
+                "signature": [near_duplicates.signature(np.arange(9, dtype=np.uint64)).tobytes()] * 2 * n}
+        keys = near_duplicates.signature_keys(np.frombuffer(rows["signature"][0], np.uint32)[None])
+        table = pa.table(rows | {"key": [int(keys.min())] * 2 * n})
+        found = near_duplicates._pairs(near_duplicates.across_components, True)(table.to_batches())
+        return sum(batch.num_rows for batch in found)
+
+    assert 0 < pairs(400) < 400 and 0 < pairs(800) < 800
+
+
 def test_signature_distance_is_covered_by_shared_keys():
-    import numpy as np
     draw = np.random.default_rng(5)
     one = draw.integers(0, 1 << 32, (300, 25), dtype=np.uint32)
     other = one.copy()

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystream.operators.ordered import ROWS_PER_RANGE, running_aggregates
+
 SALT = "_salt"
 BUCKET = "_band"
 
@@ -109,3 +111,28 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         cond = cond & (F.col(SALT) == F.col("_rsalt"))
         return lft.join(rgt, cond, how).drop(BUCKET, "_rband", SALT, "_rsalt")
     return lft.join(rgt, cond, how).drop(BUCKET, "_rband")
+
+
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, ts: str, version_order: str,
+               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Every fact with the version of its ``key`` that held at its time ``ts``.
+
+    Both sides have the columns ``key`` and ``ts``.  The version is the newest one
+    at or before the fact's time; of several with one time, the one with the
+    largest ``version_order`` holds.  It is added as the struct ``version``, null
+    if there is none or the key is null.
+
+    Facts and versions are merged in time order, and the last version seen is
+    carried along, also from one range of rows to the next.  A key with many
+    facts is therefore spread over as many tasks as its rows need.
+    """
+    changes = versions.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(ts).alias("_at"), F.lit(0).alias("_side"), F.col(version_order).alias("_nth"),
+        F.lit(None).cast(facts.select(F.struct("*").alias("f")).schema["f"].dataType).alias("_fact"),
+        F.struct(*versions.columns).alias("version"))
+    asked = facts.select(
+        F.col(key).alias("_key"), F.col(ts).alias("_at"), F.lit(1).alias("_side"), F.xxhash64(*facts.columns).alias("_nth"),
+        F.struct(*facts.columns).alias("_fact"), F.lit(None).cast(changes.schema["version"].dataType).alias("version"))
+    merged = running_aggregates(asked.unionByName(changes), ["_key"], ["_at", "_side", "_nth"],
+                                {"_held": ("last", "version")}, rows_per_range=rows_per_range)
+    return merged.where("_side = 1").select("_fact.*", F.col("_held").alias("version"))

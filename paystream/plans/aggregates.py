@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.operators.aggregates import count_by, folded_total, total_by
-from paystream.operators.ordered import running_aggregates
+from paystream.operators.ordered import ROWS_PER_RANGE, running_aggregates
 from paystream.operators.windows import fresh_rows, tumbling_counts
 from paystream.plans.payments import payment_records
 from paystream.plans.tables import latest_event_time
@@ -75,19 +75,18 @@ def last_minute(payments: DataFrame, as_of: Column | None = None, seconds: int =
     return count_by(fresh_rows(recs, as_of, seconds), "card_type", "payment_count")
 
 
-def running_totals(payments: DataFrame, seconds_per_range: int = 10) -> DataFrame:
+def running_totals(payments: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Count and total of the record's card type after each record, in event order."""
     recs = payment_records(payments, "card_type", "amount", "event_ts",
                            "log_partition", "log_offset")
     recs = recs.where(F.col("card_type").isNotNull())
     out = running_aggregates(
-        recs, by=["card_type"], order=EVENT_ORDER, range_col=F.unix_micros("event_ts"),
-        aggs={"running_count": ("count", "amount"), "running_total": ("sum", "amount")},
-        width=seconds_per_range * 1_000_000)
+        recs, by=["card_type"], order=EVENT_ORDER, rows_per_range=rows_per_range,
+        aggs={"running_count": ("count", "amount"), "running_total": ("sum", "amount")})
     return out.select("log_partition", "log_offset", "card_type", "running_count", "running_total")
 
 
-def counts_with_payments(payments: DataFrame, seconds_per_range: int = 10) -> DataFrame:
+def counts_with_payments(payments: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Raw payment rows and running card-type counts in one output.
 
     Payment rows: kind ``payment``, key payment id, amount.  Count rows:
@@ -100,8 +99,7 @@ def counts_with_payments(payments: DataFrame, seconds_per_range: int = 10) -> Da
                            F.lit(None).cast("bigint").alias("payment_count"))
     counted = running_aggregates(
         recs.where(F.col("card_type").isNotNull()), by=["card_type"], order=EVENT_ORDER,
-        range_col=F.unix_micros("event_ts"), aggs={"payment_count": ("count", "card_type")},
-        width=seconds_per_range * 1_000_000)
+        rows_per_range=rows_per_range, aggs={"payment_count": ("count", "card_type")})
     count_rows = counted.select(F.lit("count").alias("kind"), F.col("card_type").alias("key"),
                                 "log_partition", "log_offset",
                                 F.lit(None).cast("double").alias("amount"), "payment_count")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.operators.joins import fk_join, hot_keys, interval_join
+from paystream.operators.joins import as_of_join, fk_join, hot_keys, interval_join
+from paystream.operators.ordered import ROWS_PER_RANGE
 from paystream.operators.records import live_records
 from paystream.operators.tables import current_table, latest_by_key
 from paystream.sources.logs import read_table
@@ -90,6 +91,27 @@ def customer_spending_overview(spark: SparkSession, folder: str) -> DataFrame:
         (F.lit(0.0) + F.coalesce("total", F.lit(0.0))).alias("total_amount"), "last_payment_ts")
 
 
+def accounts_at_payment_time(payments: DataFrame, accounts: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Current payments with the account's name and address as they stood at the payment's time.
+
+    A payment stays, with nulls, if its account was deleted or not yet known at that time.
+    """
+    pays = current_table(payments.select("payment_id", "account_id", "card_number", "card_type", "amount", "event_ts",
+                                         "log_offset", "deleted"), "payment_id").drop("log_offset")
+    versions = accounts.select("account_id", "event_ts", "log_offset", "surname", "lastname", "street", "city", "deleted")
+    joined = as_of_join(pays, versions, "account_id", "event_ts", "log_offset", rows_per_range)
+    held = {"surname": "surname", "lastname": "lastname", "street": "street", "city": "city", "account_ts": "event_ts"}
+    return joined.select(
+        F.col("payment_id").alias("transactionId"), F.col("account_id").alias("accountId"),
+        F.col("card_number").alias("cardNumber"), F.col("card_type").alias("cardType"), "amount", "event_ts",
+        *[F.when(~F.col("version.deleted"), F.col(f"version.{c}")).alias(name) for name, c in held.items()])
+
+
+def payments_with_account_at_payment_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current payment with its customer as known when the payment was made."""
+    return accounts_at_payment_time(read_table(spark, folder, "card_payments"), read_table(spark, folder, "account_updates"))
+
+
 def payments_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every current payment with its current account (nine columns)."""
     return join_current_tables(read_table(spark, folder, "card_payments"),
@@ -236,3 +258,13 @@ SELECT a.account_id AS "accountId", surname, lastname, city, coalesce(n, 0) AS p
        0.0 + coalesce(total, 0.0) AS total_amount, newest AS last_payment_ts
 FROM a LEFT JOIN t ON a.account_id = t.account_id WHERE NOT a.deleted
 """
+
+PAYMENTS_WITH_ACCOUNT_AT_PAYMENT_TIME_SQL = """
+WITH p AS (SELECT DISTINCT * FROM card_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY log_offset DESC) = 1),
+a AS (SELECT DISTINCT * FROM account_updates
+      QUALIFY row_number() OVER (PARTITION BY account_id, event_ts ORDER BY log_offset DESC) = 1)
+SELECT payment_id AS "transactionId", p.account_id AS "accountId", card_number AS "cardNumber", card_type AS "cardType", amount,
+       p.event_ts, a.surname, a.lastname, a.street, a.city, CASE WHEN NOT a.deleted THEN a.event_ts END AS account_ts
+FROM p ASOF LEFT JOIN a ON p.account_id = a.account_id AND p.event_ts >= a.event_ts
+WHERE NOT p.deleted
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution with
 # skew-join splitting and partition coalescing, Arrow for Python batches.
@@ -73,3 +73,14 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex}"
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Later passes, and tasks repeated after the loss of an executor, read the
+    same files instead of computing ``df`` again.
+    """
+    path = job_dir(df.sparkSession, f"stored/{name}", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

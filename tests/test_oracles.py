@@ -5,8 +5,12 @@ Run on the sf0.01 tables and on the odd tables (nulls, copies, repeated keys).
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from paystream.operators.ordered import RANGE, even_ranges
 from paystream.plans import aggregates, formats, joins, payments, tables
 from paystream.sources.logs import read_table
 from tests.helpers import assert_same
@@ -39,6 +43,7 @@ CASES = [
     (aggregates.counts_mixed_with_payments, aggregates.COUNTS_MIXED_WITH_PAYMENTS_SQL),
     (formats.schema_id_split, formats.SCHEMA_ID_SPLIT_SQL),
     (joins.payments_without_account, joins.PAYMENTS_WITHOUT_ACCOUNT_SQL),
+    (joins.payments_with_account_at_payment_time, joins.PAYMENTS_WITH_ACCOUNT_AT_PAYMENT_TIME_SQL),
     (joins.customer_spending_overview, joins.CUSTOMER_SPENDING_OVERVIEW_SQL),
 ]
 
@@ -55,12 +60,29 @@ def test_running_scans_with_many_ranges(spark, request, which):
     """The two-pass running scans give the same rows when cut into many small ranges."""
     folder = request.getfixturevalue(which)
     pays = read_table(spark, folder, "card_payments")
-    assert_same(aggregates.running_totals(pays, seconds_per_range=86_400), folder,
+    assert_same(aggregates.running_totals(pays, rows_per_range=100), folder,
                 aggregates.RUNNING_CARD_TYPE_TOTALS_SQL)
     assert_same(aggregates.minute_counts_no_grace(pays, offsets_per_range=37), folder,
                 aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
-    assert_same(aggregates.counts_with_payments(pays, seconds_per_range=3_600), folder,
+    assert_same(aggregates.counts_with_payments(pays, rows_per_range=77), folder,
                 aggregates.COUNTS_MIXED_WITH_PAYMENTS_SQL)
+    accounts = read_table(spark, folder, "account_updates")
+    assert_same(joins.accounts_at_payment_time(pays, accounts, rows_per_range=50), folder,
+                joins.PAYMENTS_WITH_ACCOUNT_AT_PAYMENT_TIME_SQL)
+
+
+def test_ranges_hold_equally_many_rows(spark, sf001):
+    """Sparse times, dense times and a far outlier: no range holds too much, and there are few of them."""
+    log = read_table(spark, sf001, "card_payments").where("card_type is not null").select("card_type", "event_ts", "log_offset")
+    dense = log.withColumn("event_ts", F.lit(dt.datetime(2026, 3, 2)))
+    far = log.limit(1).withColumn("event_ts", F.lit(dt.datetime(1971, 1, 1)))
+    for rows in (log, dense, log.union(far)):
+        n = rows.count()
+        ranged = even_ranges(rows, ["card_type"], ["event_ts", "log_offset"], rows_per_range=500)
+        sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("n"), F.min("card_type").alias("low"), F.max("card_type").alias("high"))
+        found = sizes.orderBy(RANGE).collect()
+        assert max(r.n for r in found) <= 500 and len(found) < n / 500 + 20
+        assert all(a.high <= b.low for a, b in zip(found, found[1:]))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -17,11 +17,12 @@ import logging
 from paystream.session import build_session
 from paystream.streaming import jobs
 from paystream.streaming.no_grace import no_grace_stream_job
-from paystream.streaming.state_join import run_state_join
+from paystream.streaming.table_join import run_customer_overview, run_table_join
 
 JOBS = {
-    "fischer_join": lambda s, src, out, **kw: run_state_join(s, src, out, "Fischer", **kw),
-    "payment_account_join": lambda s, src, out, **kw: run_state_join(s, src, out, None, **kw),
+    "fischer_join": lambda s, src, out, **kw: run_table_join(s, src, out, "Fischer", **kw),
+    "payment_account_join": lambda s, src, out, **kw: run_table_join(s, src, out, None, **kw),
+    "customer_overview": run_customer_overview,
     "high_value": jobs.high_value_stream_job,
     "rounded": jobs.rounded_stream_job,
     "branches": jobs.branch_stream_job,

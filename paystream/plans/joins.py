@@ -73,22 +73,27 @@ def payments_without_account(spark: SparkSession, folder: str) -> DataFrame:
         F.col("card_number").alias("cardNumber"), F.col("card_type").alias("cardType"), "amount", "event_ts", "reason")
 
 
-def customer_spending_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current customer with the number, total and latest time of the payments that still stand.
+def spending_by_customer(payments: DataFrame, accounts: DataFrame, *also: str) -> DataFrame:
+    """Number, total and latest time of the current ``payments`` of every current account, and its columns ``also``.
 
     Payments are totalled per account before the join, so a busy account
     reaches it as one row.
     """
-    pays = current_table(read_table(spark, folder, "card_payments").select(
-        "payment_id", "account_id", "amount", "event_ts", "log_offset", "deleted"), "payment_id")
-    totals = (pays.where("account_id is not null").groupBy(F.col("account_id").alias("payer"))
+    totals = (payments.where("account_id is not null").groupBy(F.col("account_id").alias("payer"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.max("event_ts").alias("last_payment_ts")))
-    accounts = current_table(read_table(spark, folder, "account_updates").select(
-        "account_id", "surname", "lastname", "city", "log_offset", "deleted"), "account_id")
     return accounts.join(totals, F.col("account_id") == F.col("payer"), "left").select(
         F.col("account_id").alias("accountId"), "surname", "lastname", "city",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("payment_count"),
-        (F.lit(0.0) + F.coalesce("total", F.lit(0.0))).alias("total_amount"), "last_payment_ts")
+        (F.lit(0.0) + F.coalesce("total", F.lit(0.0))).alias("total_amount"), "last_payment_ts", *also)
+
+
+def customer_spending_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current customer with the number, total and latest time of the payments that still stand."""
+    pays = current_table(read_table(spark, folder, "card_payments").select(
+        "payment_id", "account_id", "amount", "event_ts", "log_offset", "deleted"), "payment_id")
+    accounts = current_table(read_table(spark, folder, "account_updates").select(
+        "account_id", "surname", "lastname", "city", "log_offset", "deleted"), "account_id")
+    return spending_by_customer(pays, accounts)
 
 
 def accounts_at_payment_time(payments: DataFrame, accounts: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:

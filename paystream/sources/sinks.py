@@ -108,18 +108,27 @@ class StoredTable:
         """Store the rows that a batch changed."""
         write_batch(updates.select(*[n for n in self.schema.names if n != BATCH]), self.changes, batch_id)
 
-    def compacted_up_to(self) -> int:
-        """The last batch that the current snapshot covers; -1 without a snapshot."""
-        named = read_if_present(self.spark, f"{self.path}/compacted", "up_to bigint").agg(F.max("up_to")).first()[0]
-        return -1 if named is None else named
+    def changed(self, batch_id: int) -> DataFrame:
+        """The rows that a batch stored."""
+        return read_if_present(self.spark, self.changes, self.schema).where(F.col(BATCH) == batch_id)
+
+    def compacted_up_to(self, before: int | None = None) -> int:
+        """The last batch that the newest snapshot covers, of those without batch ``before``; -1 without a snapshot."""
+        named = read_if_present(self.spark, f"{self.path}/compacted", "up_to bigint")
+        if before is not None:
+            named = named.where(F.col("up_to") < before)
+        newest = named.agg(F.max("up_to")).first()[0]
+        return -1 if newest is None else newest
 
     def _snapshot(self, up_to: int) -> str:
         return f"{self.path}/snapshots/up_to={up_to}"
 
-    def read(self) -> DataFrame:
-        """The newest row per key, tombstones included."""
-        up_to = self.compacted_up_to()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest row per key, tombstones included; with ``before``, as it stood before that batch."""
+        up_to = self.compacted_up_to(before)
         rows = read_if_present(self.spark, self.changes, self.schema).where(F.col(BATCH) > up_to)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
         if up_to >= 0:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(self._snapshot(up_to)))
         return latest_by_key(rows, self.key, self.order)

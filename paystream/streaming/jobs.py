@@ -8,8 +8,8 @@ the batch ones from :mod:`paystream.plans`; only the sinks differ:
 * record jobs append to a file sink (exactly once per record),
 * aggregates write each batch's updated rows to a per-batch changelog
   (``update`` mode); folding the changelog gives the current result,
-* stateful table jobs keep their state in the state store and append each
-  batch's changes to a stored table (see :mod:`.state_join` and ``account_table_stream_job``).
+* table jobs append each batch's changes to a stored table (see
+  :mod:`.table_join` and ``account_table_stream_job``).
 
 Copies of a record (same log position) are dropped with streaming
 deduplication state keyed by the position.

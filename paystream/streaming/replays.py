@@ -19,14 +19,14 @@ from paystream.session import job_dir
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs
 from paystream.streaming.no_grace import no_grace_counts, no_grace_stream_job
-from paystream.streaming.state_join import change_events, run_state_join
+from paystream.streaming.table_join import change_events, current_overview, run_customer_overview, run_table_join
 
 
 def fischer_join_change_events(spark: SparkSession, folder: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Upserts and deletes of the last-name join, with the batch that emitted them."""
     out = job_dir(spark, "fischer_join", fresh=True)
-    run_state_join(spark, folder, out, "Fischer", max_files_per_trigger)
+    run_table_join(spark, folder, out, "Fischer", max_files_per_trigger)
     return change_events(spark, out)
 
 
@@ -34,10 +34,18 @@ def payments_with_accounts_change_events(spark: SparkSession, folder: str,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upserts and deletes of the full payment-account join, batch by batch."""
     out = job_dir(spark, "payment_account_join", fresh=True)
-    run_state_join(spark, folder, out, None, max_files_per_trigger)
+    run_table_join(spark, folder, out, None, max_files_per_trigger)
     return change_events(spark, out)
 
 
+def customer_spending_overview_stream(spark: SparkSession, folder: str,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The customer overview that the stream keeps current, after all changes."""
+    out = job_dir(spark, "customer_overview", fresh=True)
+    run_customer_overview(spark, folder, out, max_files_per_trigger)
+    return current_overview(spark, out)
+
+
 def interval_join_stream(spark: SparkSession, folder: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Pairs (and released unmatched payments) of the streaming 7-day join."""

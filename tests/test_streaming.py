@@ -13,7 +13,8 @@ from paystream.sources.logs import read_table
 from paystream.sources.sinks import fold_changelog, read_changelog
 from paystream.streaming import jobs, replays
 from paystream.streaming.runner import late_rows
-from paystream.streaming.state_join import change_events, folded_result, run_state_join
+from paystream.streaming.table_join import (PaymentTables, change_events, current_overview, folded_result, join_changes,
+                                            result_table, run_customer_overview, run_table_join)
 from tests.helpers import assert_same, split_table
 
 
@@ -28,7 +29,7 @@ def replay(sf0001, tmp_path_factory) -> str:
 
 def test_table_join_events_fold_to_batch_result(spark, replay, sf0001):
     out = job_dir(spark, "test_fischer_join", fresh=True)
-    run_state_join(spark, replay, out, "Fischer", max_files_per_trigger=1, table_name="fischer_join_test")
+    run_table_join(spark, replay, out, "Fischer", max_files_per_trigger=1, table_name="fischer_join_test")
     events = change_events(spark, out)
     assert events.select("batch_id").distinct().count() > 1
     assert_same(folded_result(spark, out), sf0001, joins.FISCHER_PAYMENTS_SQL)
@@ -41,11 +42,33 @@ def test_table_join_all_lastnames(spark, replay, sf0001):
     assert_same(replays.final_events(events), sf0001, joins.PAYMENTS_WITH_ACCOUNTS_SQL)
 
 
-def test_state_join_with_split_accounts(spark, replay, sf0001):
-    """Busy accounts split into sub-keys give the same folded result."""
-    out = job_dir(spark, "state_join_split", fresh=True)
-    run_state_join(spark, replay, out, None, max_files_per_trigger=1, sub_keys=7)
-    assert_same(folded_result(spark, out), sf0001, joins.PAYMENTS_WITH_ACCOUNTS_SQL)
+def test_streams_equal_batches_after_every_batch(spark, replay, scratch):
+    """Join and overview after each batch are those of the logs up to there, corrections of old payments included."""
+    join, overview = os.path.join(scratch, "join"), os.path.join(scratch, "overview")
+    run_table_join(spark, replay, join, "Fischer", max_files_per_trigger=1)
+    run_customer_overview(spark, replay, overview, max_files_per_trigger=1)
+    for k in range(1, 5):
+        part = os.path.join(scratch, f"first{k}")
+        for t in ["card_payments", "account_updates"]:
+            os.makedirs(os.path.join(part, f"{t}.parquet"))
+            for name in sorted(os.listdir(os.path.join(replay, f"{t}.parquet")))[:k]:
+                os.link(os.path.join(replay, f"{t}.parquet", name), os.path.join(part, f"{t}.parquet", name))
+        assert_same(folded_result(spark, join, k), part, joins.FISCHER_PAYMENTS_SQL)
+        assert_same(current_overview(spark, overview, k), part, joins.CUSTOMER_SPENDING_OVERVIEW_SQL)
+
+
+def test_join_events_are_net_changes(spark, replay, scratch):
+    """No event repeats what the result holds already, and a batch that runs again changes nothing."""
+    run_table_join(spark, replay, scratch, None, max_files_per_trigger=1)
+    tables, result = PaymentTables(spark, scratch), result_table(spark, scratch)
+    for n in range(1, 4):
+        events = result.changed(n).drop("batch_id").collect()
+        before = {r.transactionId: r for r in folded_result(spark, scratch, n).collect()}
+        for e in events:
+            old = before.get(e.transactionId)
+            assert old is not None if e.op == "delete" else e[1:] != (old and tuple(old))
+        again = join_changes(tables, result, n).select(*events[0].asDict()).collect()
+        assert sorted(map(str, again)) == sorted(map(str, events))
 
 
 def test_table_join_resumes_after_stop(spark, sf0001, scratch):
@@ -59,13 +82,13 @@ def test_table_join_resumes_after_stop(spark, sf0001, scratch):
             name = f"part-{k:03d}.parquet"
             os.link(os.path.join(full, f"{t}.parquet", name), os.path.join(src, f"{t}.parquet", name))
     out = os.path.join(scratch, "job")
-    run_state_join(spark, src, out, "Fischer", max_files_per_trigger=1)
+    run_table_join(spark, src, out, "Fischer", max_files_per_trigger=1)
     first = change_events(spark, out).count()
     for t in ["card_payments", "account_updates"]:
         for k in range(2, 4):
             name = f"part-{k:03d}.parquet"
             os.link(os.path.join(full, f"{t}.parquet", name), os.path.join(src, f"{t}.parquet", name))
-    run_state_join(spark, src, out, "Fischer", max_files_per_trigger=1)
+    run_table_join(spark, src, out, "Fischer", max_files_per_trigger=1)
     assert change_events(spark, out).count() >= first
     assert_same(folded_result(spark, out), sf0001, joins.FISCHER_PAYMENTS_SQL)
 
@@ -194,12 +217,12 @@ def test_no_grace_stream_equals_batch(spark, replay, sf0001):
     assert_same(got, sf0001, aggregates.PER_MINUTE_COUNTS_NO_GRACE_SQL)
 
 
-def test_state_join_on_odd_tables(spark, odd, scratch):
+def test_table_join_on_odd_tables(spark, odd, scratch):
     """Copies, nulls and repeated keys replayed in five batches fold to the batch join."""
     for t in ["card_payments", "account_updates"]:
         split_table(odd, t, scratch, 5)
-    out = job_dir(spark, "state_join_odd", fresh=True)
-    run_state_join(spark, scratch, out, "Fischer", max_files_per_trigger=1)
+    out = job_dir(spark, "table_join_odd", fresh=True)
+    run_table_join(spark, scratch, out, "Fischer", max_files_per_trigger=1)
     assert_same(folded_result(spark, out), odd, joins.FISCHER_PAYMENTS_SQL)
 
 
@@ -313,22 +336,6 @@ def test_stored_table_survives_stops_and_reruns(spark, sf0001, scratch):
         assert table.compact() == 2
 
 
-def test_state_join_keeps_up_with_a_growing_account(spark, sf0001, scratch):
-    """After a restart one account gets most payments, without a change of its own."""
-    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "job")
-    pays, accounts = (read_table(spark, sf0001, t) for t in ("card_payments", "account_updates"))
-    accounts.write.parquet(f"{src}/account_updates.parquet")
-    pays.write.parquet(f"{src}/card_payments.parquet")
-    run_state_join(spark, src, out, "Fischer", sub_keys=3)
-    more = pays.where("not deleted").withColumn("account_id", F.lit("1000000000")).withColumn(
-        "payment_id", F.concat("payment_id", F.lit("-more"))).withColumn("log_offset", F.col("log_offset") + 10**9)
-    more.write.mode("append").parquet(f"{src}/card_payments.parquet")
-    with pytest.raises(ValueError, match="sub_keys"):
-        run_state_join(spark, src, out, "Fischer", sub_keys=4)
-    run_state_join(spark, src, out, "Fischer", sub_keys=3)
-    assert_same(folded_result(spark, out), src, joins.FISCHER_PAYMENTS_SQL)
-
-
 def test_stream_dedup_setting(spark, replay, sf0001):
     from paystream.operators.records import DEDUP_SETTING
     exact = payments.high_value_payments(spark, sf0001).count()

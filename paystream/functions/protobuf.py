@@ -169,6 +169,21 @@ parse_drafts = F.arrow_udf(_parse_drafts, DRAFT_STRUCT)
 """Arrow UDF: JSON draft text -> struct(status, reason, content)."""
 
 
+def _draft_contents(bodies: pa.Array) -> pa.Array:
+    contents = []
+    for body in bodies.to_pylist():
+        try:
+            doc = json.loads(body or "", parse_constant=_not_json)
+            contents.append(json.dumps(doc.get("content"), ensure_ascii=True, allow_nan=False) if isinstance(doc, dict) else None)
+        except (ValueError, RecursionError):
+            contents.append(None)
+    return pa.array(contents, pa.string())
+
+
+draft_content = F.arrow_udf(_draft_contents, StringType())
+"""Arrow UDF: JSON draft text -> its ``content`` as JSON, in its own type; null if the draft is not one JSON object."""
+
+
 def message_json(content: Column, date_time: Column) -> Column:
     """Protobuf's JSON form: camel-case names, empty strings omitted (``{}`` if both are)."""
     return F.to_json(F.struct(F.nullif(content, F.lit("")).alias("content"),

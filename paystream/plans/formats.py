@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paystream.functions import avro
 from paystream.functions.binary import add_frame, frame_body, frame_schema_id, is_framed
 from paystream.functions.keys import fill_missing_key
-from paystream.functions.protobuf import (decode_message, encode_message, message_json,
+from paystream.functions.protobuf import (decode_message, draft_content, encode_message, message_json,
                                           parse_drafts)
 from paystream.functions.time import iso_local_text, second_text
 from paystream.operators.records import unique_records
@@ -97,6 +97,35 @@ def quarantine(decoded: DataFrame) -> DataFrame:
         "log_partition", "log_offset", "record_key", "reason", "event_ts")
 
 
+TOPICS = {"payments": PAYMENT_SUBJECT, "accounts": ACCOUNT_SUBJECT}
+
+
+def dead_letters(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """All records of the encoded topics that can't be decoded, unchanged, each with the reason.
+
+    ``unframed``: no registry frame; ``unknown_schema``: the registry doesn't
+    have its schema; ``wrong_schema``: it is that of another topic;
+    ``malformed``: the rest is not exactly one record of the schema.
+    """
+    known = [r.schema_id for r in registry.select("schema_id").distinct().collect()]
+    found = []
+    for topic, subject in TOPICS.items():
+        schema_id, text = avro.registry_schema(registry, subject)
+        named = frame_schema_id(F.col("payload"))
+        reason = (F.when(~is_framed(F.col("payload")), "unframed").when(~named.isin(known), "unknown_schema")
+                  .when(named != schema_id, "wrong_schema").otherwise("malformed"))
+        decoder = avro.framed_decoder(avro.record_fields(text), schema_id)
+        rows = records.where((F.col("topic") == topic) & F.col("payload").isNotNull())
+        found.append(unique_records(rows, AVRO_ID).withColumn("_d", decoder(F.col("payload"))).where("_d.status = 'rejected'")
+                     .select("topic", "log_partition", "log_offset", "record_key", "event_ts", "payload", reason.alias("reason")))
+    return found[0].unionByName(found[1])
+
+
+def topic_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the payment and account topics to repair and replay."""
+    return dead_letters(read_table(spark, folder, "avro_records"), read_table(spark, folder, "schema_registry"))
+
+
 def payment_log_from_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Raw payment-topic records as a payment log (the ``card_payments`` shape).
 
@@ -136,6 +165,22 @@ def fischer_payments_from_topics(spark: SparkSession, folder: str,
                                account_log_from_records(raw, reg), lastname)
 
 
+def stamped_drafts(drafts: DataFrame, clock: Column | None = None) -> DataFrame:
+    """A new JSON document from each draft: its content as it is, and the time of ``clock`` (by default, of its receipt).
+
+    Drafts that are not exactly one JSON object give no row.
+    """
+    time = second_text(F.col("received_ts") if clock is None else clock)
+    rows = drafts.select("draft_id", draft_content("body").alias("content"), time.alias("date_time")).where("content is not null")
+    return rows.select("draft_id", F.concat(F.lit('{"content":'), "content", F.lit(',"date_time":"'), "date_time", F.lit('"}'))
+                       .alias("json"))
+
+
+def message_drafts_stamped(spark: SparkSession, folder: str) -> DataFrame:
+    """The message drafts, rebuilt with the time at which each was received."""
+    return stamped_drafts(read_table(spark, folder, "message_drafts"))
+
+
 def avro_payments_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Payment records of the payments topic decoded under the registry's Payment schema."""
     return decoded_rows(decode_topic(read_table(spark, folder, "avro_records"),

@@ -29,6 +29,10 @@ ACCOUNT_UPDATES = _schema(
     ("log_partition", IntegerType()), ("log_offset", LongType()),
     ("deleted", BooleanType()))
 
+LOG_ARRIVALS = _schema(
+    ("log_name", StringType()), ("log_partition", IntegerType()),
+    ("log_offset", LongType()), ("arrived_ts", TimestampType()))
+
 AVRO_RECORDS = _schema(
     ("record_key", StringType()), ("topic", StringType()),
     ("payload", BinaryType()), ("log_partition", IntegerType()),
@@ -51,6 +55,7 @@ SCHEMA_REGISTRY = _schema(
 TABLES = {
     "card_payments": CARD_PAYMENTS,
     "account_updates": ACCOUNT_UPDATES,
+    "log_arrivals": LOG_ARRIVALS,
     "avro_records": AVRO_RECORDS,
     "proto_records": PROTO_RECORDS,
     "message_drafts": MESSAGE_DRAFTS,

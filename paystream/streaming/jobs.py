@@ -31,6 +31,7 @@ from paystream.sources.logs import read_table, stream_table
 from paystream.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_UPDATES
 from paystream.sources.sinks import StoredTable, write_batch
 from paystream.streaming.runner import run
+from paystream.streaming.table_join import run_table_join
 
 
 def _checkpoint(out: str, checkpoint: str | None) -> str:
@@ -347,6 +348,33 @@ def compact_account_table(spark: SparkSession, out: str, name: str = "current_ac
     return covered
 
 
+# ---------------------------------------------------------------- encoded topics
+
+def topic_logs_stream_job(spark, source, out, **kw):
+    """The encoded payment and account topics as logs, and what can't be decoded as dead letters.
+
+    A batch writes ``card_payments``, ``account_updates`` and ``dead_letters``
+    under its own id, so a stop loses and doubles no record.
+    """
+    registry = read_table(spark, source, "schema_registry")
+
+    def outputs(batch):
+        return {"card_payments": formats.payment_log_from_records(batch, registry),
+                "account_updates": formats.account_log_from_records(batch, registry),
+                "dead_letters": formats.dead_letters(batch, registry)}
+    return batch_outputs_job(spark, source, out, "avro_records", outputs,
+                             prepare=lambda records: unique_records(records, formats.AVRO_ID), **kw)
+
+
+def topic_join_stream_job(spark: SparkSession, source: str, out: str, lastname: str | None = None,
+                          max_files_per_trigger: int | None = None, **kw):
+    """The payment-account join kept current from the encoded topics (see :func:`.table_join.run_table_join`)."""
+    registry = read_table(spark, source, "schema_registry")
+    logs = [decode(stream_table(spark, source, "avro_records", max_files_per_trigger), registry)
+            for decode in (formats.payment_log_from_records, formats.account_log_from_records)]
+    return run_table_join(spark, None, out, lastname, payments=logs[0], accounts=logs[1], **kw)
+
+
 # ---------------------------------------------------------------- messages
 
 def message_consumer_stream_job(spark, source, out, consumer: str = "json-printer", **kw):

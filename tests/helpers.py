@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-TABLES = ["card_payments", "account_updates", "avro_records", "proto_records",
+TABLES = ["card_payments", "account_updates", "log_arrivals", "avro_records", "proto_records",
           "message_drafts", "schema_registry"]
 
 

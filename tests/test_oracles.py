@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.operators.ordered import RANGE, even_ranges
-from paystream.plans import aggregates, formats, joins, payments, tables
+from paystream.plans import aggregates, formats, history, joins, payments, tables
 from paystream.sources.logs import read_table
 from tests.helpers import assert_same
 
@@ -42,6 +42,10 @@ CASES = [
     (aggregates.running_card_type_totals, aggregates.RUNNING_CARD_TYPE_TOTALS_SQL),
     (aggregates.counts_mixed_with_payments, aggregates.COUNTS_MIXED_WITH_PAYMENTS_SQL),
     (formats.schema_id_split, formats.SCHEMA_ID_SPLIT_SQL),
+    (history.account_history, history.ACCOUNT_HISTORY_SQL),
+    (history.fischer_join_daily_changes, history.FISCHER_JOIN_DAILY_CHANGES_SQL),
+    (history.daily_turnover_restatements, history.DAILY_TURNOVER_RESTATEMENTS_SQL),
+    (history.record_lateness_report, history.RECORD_LATENESS_REPORT_SQL),
     (joins.payments_without_account, joins.PAYMENTS_WITHOUT_ACCOUNT_SQL),
     (joins.payments_with_account_at_payment_time, joins.PAYMENTS_WITH_ACCOUNT_AT_PAYMENT_TIME_SQL),
     (joins.customer_spending_overview, joins.CUSTOMER_SPENDING_OVERVIEW_SQL),

@@ -17,12 +17,14 @@ its size does not grow with the corpus.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,10 +133,6 @@ class ExampleIndex:
         self.without_terms = entries.pop((0, b""), [0, 0, None])
         self.toxic, self.rows, self.ids = (np.array([e[k] for e in entries.values()], np.int64) for k in range(3))
         self.packed = list(entries)
-        self.release()
-
-    def release(self) -> None:
-        """Let go of what ``unpack`` made, so that idle workers hold only the packed vectors."""
         self.table = self.entry = self.weight = self.ends = None
 
     def unpack(self) -> None:
@@ -204,22 +202,22 @@ class ExampleIndex:
         return out
 
 
-def _score(index, neighbours: int):
+def _score(packed, neighbours: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pickle.loads(packed.value)  # lives as long as the task, so idle workers hold only the packed index
         for whole in batches:
             for start in range(0, whole.num_rows, COMPARED):
                 batch = whole.slice(start, COMPARED)
                 terms, counts = ([v.values.to_numpy() for v in batch.column(n)] for n in ("terms", "counts"))
-                scored = index.value.scores(list(zip(terms, counts)), neighbours)
+                scored = index.scores(list(zip(terms, counts)), neighbours)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
                      pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
-        index.value.release()
     return score
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                   neighbours: int = 15, sample_rows: int = 20_000) -> DataFrame:
+                   neighbours: int = 15, sample_rows: int = 3_000) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is more toxic) and ``evidence`` (nearest examples) per row.
 
     ``labels`` has ``doc_id`` and ``label`` (0, 1 or null: left out); at most
@@ -246,7 +244,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     frequency[counted["term"].to_numpy()] = counted["rows"].to_numpy()
     idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
     labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toArrow().to_pandas()
-    index = context.broadcast(ExampleIndex(labelled, idf * factor))
+    # Pickled with its class, so workers need no copy of this package.
+    index = context.broadcast(cloudpickle.dumps(ExampleIndex(labelled, idf * factor)))
     return vectors.mapInArrow(_score(index, neighbours), "doc_id bigint, score double, evidence array<bigint>")
 
 

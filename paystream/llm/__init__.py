@@ -13,6 +13,9 @@ query function taking ``(spark, folder)`` that applies it to a whole table:
 * ``secrets``           - credentials, and who else in the corpus holds them.
 * ``decontamination``   - documents that contain benchmark passages.
 * ``toxicity``          - toxicity from the nearest labelled examples.
+* ``personal_data``     - personal data, by rules and by boosted trees.
+* ``fill_in_middle``    - texts cut and rearranged for filling in the middle.
+* ``whitening``         - embeddings on directions of equal variance.
 
 Python code that runs inside tasks travels to the workers by value, so the
 package does not have to be installed on them.

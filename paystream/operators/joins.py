@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paystream.operators.ordered import ROWS_PER_RANGE, running_aggregates
@@ -33,13 +33,17 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = 2_000_000, partitions
     even share of all rows for one of ``partitions`` tasks (by default the
     shuffle partitions).  Fewer keys than partitions can have that, so all of
     them fit on the driver.  Runs one grouped count over the key column
-    (pruned scan, partial aggregation).
+    (pruned scan, partial aggregation), which also gives the number of all rows.
     """
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_task)
-    share = df.count() / partitions if not counts.isEmpty() else 0
-    return {r[0]: int(math.ceil(r[1] / max(rows_per_task, share)))
-            for r in counts.where(F.col("count") > share).collect()}
+    seen = Observation()
+    counts = df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n")).observe(seen, F.sum("n").alias("rows"))
+    largest = (counts.where(F.col("key").isNotNull() & (F.col("n") > rows_per_task))
+               .orderBy(F.desc("n")).limit(partitions).collect())
+    if not largest:
+        return {}
+    share = seen.get["rows"] / partitions
+    return {r["key"]: int(math.ceil(r["n"] / max(rows_per_task, share))) for r in largest if r["n"] > share}
 
 
 def _parts_of(key_col: Column, hot: dict) -> Column:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paystream.operators.joins import hot_keys
 from paystream.plans import aggregates, joins
 from paystream.streaming.table_join import change_events, run_table_join
 from tests.helpers import write_table
@@ -145,3 +146,10 @@ def test_resent_accounts_multiply_interval_matches(spark, scratch):
     write_table(rows, ACCOUNT, scratch, "account_updates")
     assert joins.fischer_payments_within_7_days(spark, scratch).count() == 2
     assert joins.fischer_payments(spark, scratch).count() == 1
+
+
+def test_hot_keys_hold_more_than_an_even_share_of_all_rows(spark):
+    keys = spark.createDataFrame([("a",)] * 60 + [("b",)] * 30 + [(None,)] * 110, "key string")
+    assert hot_keys(keys, "key", rows_per_task=10, partitions=4) == {"a": 2}
+    assert hot_keys(keys, "key", rows_per_task=100, partitions=4) == {}
+    assert hot_keys(keys.limit(0), "key", rows_per_task=10, partitions=4) == {}

@@ -1,15 +1,19 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-The terms are all words and word stems of the labelled examples; stems reach
-forms of a word that no example has.  Every document becomes a TF-IDF vector
-over them, with document frequencies counted over the whole corpus.  A smooth
-factor raises the weight of a term with the share of toxic examples among
-those that have it, so a few telling words outweigh a long ordinary text.
-
-Each document is compared with every example: terms that many examples have
-by a matrix product, the others through posting lists.  The labels of the
-``neighbours`` nearest vote, weighted by cosine, and these examples are
-returned as evidence.
+The terms are all words and word stems of the labelled examples, as 64-bit
+hashes; stems reach forms of a word that no example has.  Every document
+becomes a TF-IDF vector over them, with document frequencies counted over the
+whole corpus.  A smooth factor raises the weight of a term with the share of
+toxic examples among those that have it, so a few telling words outweigh a
+long ordinary text.
+
+The nearest examples come from a block-max inverted index.  Similar examples
+stand side by side in blocks, and every posting list keeps the largest weight
+in each block.  The terms that most examples have are multiplied out for all
+examples at once; block maxima then bound what the other terms can add, and
+their postings are read only in blocks that can still hold one of the nearest.
+The labels of the ``neighbours`` nearest vote, weighted by cosine, and these
+examples are returned as evidence.
 
 The index is built from a bounded sample of labelled rows and is broadcast;
 its size does not grow with the corpus.
@@ -18,17 +22,16 @@ its size does not grow with the corpus.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.decontamination import words_of
+from paystream.llm.decontamination import GAPS
+from paystream.llm.near_duplicates import BYTE_VALUES, Shingler, mix
 from paystream.llm.quality_ranking import held_out, training_labels
 from paystream.llm.staging import read_table, stored
 
@@ -40,63 +43,66 @@ PRIOR_ROWS = 5
 LABEL_POWER = 3
 #: Documents that are compared at a time.
 COMPARED = 256
+#: Examples in a block of the index.
+BLOCK = 128
+
+
+class TermHasher(Shingler):
+    """Hashes of the words and stems of a text, whole arrays at a time."""
+
+    def terms(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms, sorted, and how often the text has each."""
+        raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(GAPS), np.uint8)
+        inside = np.concatenate(([False], raw != 32, [False]))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, end = edges[::2], edges[1::2]
+        self._grow(len(raw) + 1)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * self.powers[:len(raw)], dtype=np.uint64)))
+        letters = np.flatnonzero((raw & 0xC0) != 0x80)
+        first = np.searchsorted(letters, start)
+        size = np.searchsorted(letters, end) - first
+        hashes = [mix((sums[end] - sums[start]) * self.inverses[start])]
+        for n in STEMS:
+            longer = size > n
+            at = start[longer]
+            # One more than the same letters as a whole word: a stem is a term of its own.
+            hashes.append(mix((sums[letters[first[longer] + n]] - sums[at]) * self.inverses[at] + np.uint64(1)))
+        return np.unique(np.concatenate(hashes), return_counts=True)
+
 
+def packed(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    """A vector as gaps and counts, which compress well."""
+    return np.concatenate((np.diff(terms, prepend=0), counts)).astype(np.int32).tobytes()
 
-def terms_of(word: bytes) -> list[str]:
-    """The word and its stems, each stem marked by a hyphen."""
-    letters = word.decode("utf-8", "replace")
-    return [letters, *(f"{letters[:n]}-" for n in STEMS if n < len(letters))]
 
+def unpacked(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(vector, np.int32).reshape(2, -1)
+    return np.cumsum(gaps), counts
 
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _hash_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = TermHasher()
     for batch in batches:
-        terms = [list({term for word in set(words_of(text.as_py() or "")) for term in terms_of(word)})
-                 for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(terms, pa.list_(pa.string()))],
-                                         ["label", "terms"])
-
-
-def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Every term of ``examples`` (``text``, ``label``), the most frequent first, and its label factor."""
-    used = (examples.mapInArrow(_distinct_terms, "label int, terms array<string>")
-            .select("label", F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.sum("label").alias("toxic"), F.count("label").alias("rows")).toArrow()
-            .sort_by([("rows", "descending"), ("term", "ascending")]))
-    terms, toxic, rows = used["term"].to_pylist(), used["toxic"].to_numpy(), used["rows"].to_numpy()
-    base = examples.agg(F.avg("label")).first()[0]
-    if not base:
-        return terms, np.ones(len(terms))
-    return terms, ((toxic + PRIOR_ROWS * base) / (rows + PRIOR_ROWS) / base) ** LABEL_POWER
+        found = [hasher.terms(text.as_py()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("label"), pa.array([t.tobytes() for t, _ in found], pa.binary()),
+             pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary())], ["doc_id", "label", "terms", "counts"])
 
 
-def _count_terms(vocabulary):
-    """Terms of each text by their place in the vocabulary, and how often it has them."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {term: k for k, term in enumerate(vocabulary.value.split(" "))}
-        known: dict[bytes, list[int]] = {}
+def _place_terms(vocabulary):
+    """Each text as a packed vector over the places of its terms in the sorted vocabulary."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, known = TermHasher(), vocabulary.value
         for batch in batches:
-            terms, counts = [], []
+            vectors = []
             for text in batch.column("text"):
-                if len(known) > 100_000:
-                    known.clear()
-                found: list[int] = []
-                times: list[int] = []
-                for word, n in Counter(words_of(text.as_py() or "")).items():
-                    places = known.get(word)
-                    if places is None:
-                        places = known[word] = [numbers[t] for t in terms_of(word) if t in numbers]
-                    found += places
-                    times += [n] * len(places)
-                place = np.array(found, np.int32)
-                order = np.argsort(place)
-                place = place[order]
-                starts = np.flatnonzero(np.diff(place, prepend=-1))
-                terms.append(place[starts])
-                counts.append(np.add.reduceat(np.array(times, np.int32)[order], starts) if found else place)
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(terms, kind), pa.array(counts, kind)],
-                                             ["doc_id", "terms", "counts"])
-    return count
+                terms, counts = hasher.terms(text.as_py())
+                places = np.searchsorted(known, terms)
+                there = np.flatnonzero(places < len(known))
+                there = there[known[places[there]] == terms[there]]
+                vectors.append(packed(places[there], counts[there]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(vectors, pa.binary())], ["doc_id", "vector"])
+    return place
 
 
 def _document_frequencies(size: int):
@@ -104,112 +110,142 @@ def _document_frequencies(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.zeros(size, np.int64)
         for batch in batches:
-            np.add.at(rows, batch.column("terms").flatten().to_numpy(), 1)
+            for vector in batch.column("vector"):
+                rows[unpacked(vector.as_py())[0]] += 1
         there = np.flatnonzero(rows)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(rows[there])], ["term", "rows"])
     return count
 
 
+def label_factor(places: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """Weight of each of ``size`` terms by the labels of its examples; ``places`` and ``toxic`` are one per posting."""
+    rows, base = np.bincount(places, minlength=size), toxic.mean() if len(toxic) else 0
+    if not base:
+        return np.ones(size)
+    return ((np.bincount(places, toxic, size) + PRIOR_ROWS * base) / (rows + PRIOR_ROWS) / base) ** LABEL_POWER
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def similar_together(rows: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+    """``rows`` cut into blocks, by halving them again and again along their main direction."""
+    if len(rows) <= BLOCK:
+        return [rows]
+    centred = vectors[rows] - vectors[rows].mean(0)
+    direction = centred[0]
+    for _ in range(6):
+        direction = centred.T @ (centred @ direction)
+        direction = direction / (np.linalg.norm(direction) + 1e-30)
+    rows = rows[np.argsort(centred @ direction, kind="stable")]
+    half = (len(rows) // BLOCK + 1) // 2 * BLOCK
+    return similar_together(rows[:half], vectors) + similar_together(rows[half:], vectors)
+
+
 class ExampleIndex:
-    """Labelled TF-IDF vectors; equal vectors share an entry."""
+    """Block-max inverted index of labelled TF-IDF vectors; equal vectors share an entry."""
 
-    def __init__(self, examples: pd.DataFrame, idf: np.ndarray, common: int = 2_000):
-        """``examples`` has ``doc_id``, ``terms``, ``counts`` and ``label``.
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], idf: np.ndarray, common: int = 3_000):
+        """``examples`` are (id, label, places of terms, counts); ``idf`` has the weight of every term.
 
-        The first ``common`` terms are compared by a matrix product, which is
-        fastest if they are the most frequent ones.
+        The ``common`` most frequent terms are multiplied out for all entries.
         """
         self.idf = idf
-        self.common = min(common, len(idf))
-        self.base_rate = float(examples["label"].mean()) if len(examples) else 0.0
-        entries: dict[tuple[int, bytes], list] = {}
-        for row in examples.sort_values("doc_id").itertuples():
-            # Packed at once: neither the caller nor the broadcast holds all vectors in full.
-            values = np.concatenate((np.diff(row.terms, prepend=0), row.counts)).astype(np.int32)
-            key = len(row.terms), pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
-            entry = entries.setdefault(key, [0, 0, int(row.doc_id)])
-            entry[0] += int(row.label)
+        self.base_rate = float(np.mean([label for _, label, *_ in examples])) if examples else 0.0
+        entries: dict[bytes, list] = {}
+        for doc_id, label, terms, counts in sorted(examples, key=lambda e: e[0]):
+            entry = entries.setdefault(packed(terms, counts), [0, 0, doc_id])
+            entry[0] += label
             entry[1] += 1
-        self.without_terms = entries.pop((0, b""), [0, 0, None])
-        self.toxic, self.rows, self.ids = (np.array([e[k] for e in entries.values()], np.int64) for k in range(3))
-        self.packed = list(entries)
-        self.table = self.entry = self.weight = self.ends = None
-
-    def unpack(self) -> None:
-        """Posting lists and the table of common terms, made where they are used."""
-        sizes = np.array([size for size, _ in self.packed], np.int64)
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        terms, weight = np.zeros(starts[-1], np.int32), np.zeros(starts[-1], np.float32)
-        for start, (size, packed) in zip(starts.tolist(), self.packed):
-            values = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.int32)
-            terms[start:start + size] = np.cumsum(values[:size])
-            weight[start:start + size] = self.vector(terms[start:start + size], values[size:])
-        self.ends = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.idf)))))
-        order = np.argsort(terms, kind="stable")
-        del terms
-        weight, entry = weight[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
-        del order
-        cut = self.ends[self.common]
-        self.table = np.zeros((self.common, len(self.ids)), np.float32)
-        self.table[np.repeat(np.arange(self.common), np.diff(self.ends[:self.common + 1])), entry[:cut]] = weight[:cut]
-        self.entry, self.weight = entry, weight
-
-    def vector(self, terms, counts) -> np.ndarray:
+        self.without_terms = entries.pop(b"", [0, 0, None])
+        vectors = [unpacked(v) for v in entries]
+        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)])
+        weight = np.concatenate([self.weights(*v) for v in vectors] or [np.zeros(0)]).astype(np.float32)
+        entry = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+
+        often = np.argsort(-np.bincount(term, minlength=len(idf)), kind="stable")[:common]
+        self.column = np.full(len(idf), -1, np.int32)
+        self.column[often] = np.arange(len(often))
+        dense = self.column[term] >= 0
+        table = np.zeros((len(vectors), len(often)), np.float32)
+        table[entry[dense], self.column[term[dense]]] = weight[dense]
+        order = np.concatenate(similar_together(np.arange(len(vectors)), table))
+        self.table = table[order].T
+        self.toxic, self.rows, self.ids = (np.array([e[k] for e in entries.values()], np.int64)[order] for k in range(3))
+
+        # Postings of the other terms, in runs of one term and block each.
+        term, weight, entry = term[~dense], weight[~dense], np.argsort(order)[entry[~dense]]
+        by_term = np.lexsort((entry, term))
+        term, self.weight, self.entry = term[by_term], weight[by_term], entry[by_term].astype(np.int32)
+        block = self.entry // BLOCK
+        starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.runs = np.searchsorted(term[starts], np.arange(len(idf) + 1))
+        self.block, self.postings = block[starts], np.append(starts, len(term))
+        self.most = np.maximum.reduceat(self.weight, starts) if len(starts) else self.weight
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """TF-IDF weights of unit length."""
-        weights = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms, np.int64)]
+        weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.linalg.norm(weights)
 
-    def cosines(self, vectors: list[tuple]) -> np.ndarray:
-        """Cosine of each (terms, counts) with every entry."""
-        if self.table is None:
-            self.unpack()
-        queries = np.zeros((len(vectors), self.common), np.float32)
-        rare = []
-        for k, (terms, counts) in enumerate(vectors):
-            terms, weights = np.asarray(terms, np.int64), self.vector(terms, counts)
-            often = terms < self.common
-            queries[k, terms[often]] = weights[often]
-            rare.append((terms[~often], weights[~often].astype(np.float32)))
-        out = queries @ self.table
-        for row, (terms, weights) in zip(out, rare):
-            if len(terms):
-                starts, ends = self.ends[terms], self.ends[terms + 1]
-                parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
-                products = np.concatenate([self.weight[p] for p in parts]) * np.repeat(weights, ends - starts)
-                row += np.bincount(np.concatenate([self.entry[p] for p in parts]), products, len(row))
-        return out
-
-    def nearest(self, terms, counts, k: int) -> list[tuple[float, int]]:
-        """The ``k`` entries with the largest cosine above 0; ties by entry."""
-        return self.largest(self.cosines([(terms, counts)])[0], k)
-
-    def largest(self, cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Cosines and entries of the ``k`` nearest to each vector, none at cosine 0; ties by id."""
+        queries, others = np.zeros((len(vectors), len(self.table)), np.float32), []
+        for query, (terms, counts) in zip(queries, vectors):
+            weights, column = self.weights(terms, counts).astype(np.float32), self.column[terms]
+            dense = column >= 0
+            query[column[dense]] = weights[dense]
+            others.append((terms[~dense], weights[~dense]))
+        return [self._largest(self._complete(cosines, *other, k), k) for cosines, other in zip(queries @ self.table, others)]
+
+    def _complete(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Add the postings of ``terms`` in every block that can hold one of the ``k`` largest."""
+        if not len(cosines) or not len(terms):
+            return cosines
+        starts, ends = self.runs[terms], self.runs[terms + 1]
+        runs, weights = ranges(starts, ends), np.repeat(weights, ends - starts)
+        block = self.block[runs]
+        bound = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+        bound = bound + np.bincount(block, self.most[runs] * weights, len(bound))
+        # The most promising blocks first: their cosines close most of the others.
+        first = np.zeros(len(bound), bool)
+        first[np.argsort(-bound)[:k // BLOCK + 2]] = True
+        for rest in (False, True):
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+            blocks = (bound >= least - 1e-5) & ~first if rest else first
+            read = np.flatnonzero(blocks[block])
+            starts, ends = self.postings[runs[read]], self.postings[runs[read] + 1]
+            at = ranges(starts, ends)
+            cosines = cosines + np.bincount(self.entry[at], self.weight[at] * np.repeat(weights[read], ends - starts), len(cosines))
+        return cosines
+
+    def _largest(self, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0.0
         found = np.flatnonzero((cosines >= least) & (cosines > 0))
-        best = found[np.lexsort((found, -cosines[found].round(6)))][:k]
-        return list(zip(cosines[best].tolist(), best.tolist()))
+        best = found[np.lexsort((self.ids[found], -cosines[found].round(6)))][:k]
+        return cosines[best], best
 
-    def scores(self, vectors: list[tuple], k: int) -> list[tuple[float, list[int]]]:
+    def scores(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, list[int]]]:
         """Share of toxic votes, smoothed by one vote at the base rate, and the ids that voted."""
         toxic, rows, _ = self.without_terms
         out: list[tuple[float, list[int]]] = [((toxic + self.base_rate) / (rows + 1), [])] * len(vectors)
         compared = [n for n, (terms, _) in enumerate(vectors) if len(terms)]
-        for n, row in zip(compared, self.cosines([vectors[n] for n in compared]) if compared else ()):
-            found = self.largest(row, k)
-            cosines, entries = np.array([c for c, _ in found]), np.array([e for _, e in found], np.int64)
+        for n, (cosines, entries) in zip(compared, self.nearest([vectors[n] for n in compared], k)):
             votes = (cosines * self.rows[entries]).sum() + 1
             out[n] = float(((cosines * self.toxic[entries]).sum() + self.base_rate) / votes), self.ids[entries].tolist()
         return out
 
 
-def _score(packed, neighbours: int):
+def _score(index_bytes, neighbours: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pickle.loads(packed.value)  # lives as long as the task, so idle workers hold only the packed index
+        index = pickle.loads(index_bytes.value)
         for whole in batches:
             for start in range(0, whole.num_rows, COMPARED):
                 batch = whole.slice(start, COMPARED)
-                terms, counts = ([v.values.to_numpy() for v in batch.column(n)] for n in ("terms", "counts"))
-                scored = index.scores(list(zip(terms, counts)), neighbours)
+                scored = index.scores([unpacked(v.as_py()) for v in batch.column("vector")], neighbours)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
                      pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
@@ -224,29 +260,36 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     ``sample_rows`` of them are used, picked by a hash of the id.  A text
     without any term of the examples, such as a null or empty one, gets the
     share of toxic examples among those without terms.  Without any label
-    every score is 0.  Extra columns are ignored.
+    every score is 0.  Repeated rows are scored alike, one result each; an
+    empty table gives an empty result.  Extra columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sample = stored(labels.where("label is not null").select(F.col("doc_id").alias("labelled"),
                                                              F.col("label").cast("int").alias("label"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "toxicity_sample")
-    same = F.col("doc_id") == F.col("labelled")
-    examples = stored(rows.join(F.broadcast(sample), same).select("text", "label"), "toxicity_examples")
-    terms, factor = example_terms(examples)
-    vocabulary, size = context.broadcast(" ".join(terms)), len(terms)
-    del terms
-    vectors = stored(rows.mapInArrow(_count_terms(vocabulary), "doc_id bigint, terms array<int>, counts array<int>"),
-                     "toxicity_terms")
-    counted = (vectors.select("terms").mapInArrow(_document_frequencies(size), "term bigint, rows bigint")
+    found = (rows.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("doc_id", "label", "text")
+             .mapInArrow(_hash_examples, "doc_id bigint, label int, terms binary, counts binary").toArrow())
+    ids, toxic = found["doc_id"].to_pylist(), found["label"].to_pylist()
+    hashes = [np.frombuffer(t.as_py(), np.uint64) for t in found["terms"]]
+    counts = [np.frombuffer(c.as_py(), np.int32) for c in found["counts"]]
+    del found
+    terms = np.unique(np.concatenate(hashes)) if hashes else np.zeros(0, np.uint64)
+    places = [np.searchsorted(terms, h) for h in hashes]
+    del hashes
+
+    vectors = stored(rows.mapInArrow(_place_terms(context.broadcast(terms)), "doc_id bigint, vector binary"), "toxicity_terms")
+    counted = (vectors.select("vector").mapInArrow(_document_frequencies(len(terms)), "term bigint, rows bigint")
                .groupBy("term").agg(F.sum("rows").alias("rows")).toArrow())
-    frequency = np.zeros(size)
+    frequency = np.zeros(len(terms))
     frequency[counted["term"].to_numpy()] = counted["rows"].to_numpy()
     idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
-    labelled = vectors.join(F.broadcast(sample), same).select("doc_id", "terms", "counts", "label").toArrow().to_pandas()
+    if places:
+        idf *= label_factor(np.concatenate(places), np.repeat(toxic, [len(p) for p in places]), len(terms))
+    index = ExampleIndex(list(zip(ids, toxic, places, counts)), idf)
     # Pickled with its class, so workers need no copy of this package.
-    index = context.broadcast(cloudpickle.dumps(ExampleIndex(labelled, idf * factor)))
-    return vectors.mapInArrow(_score(index, neighbours), "doc_id bigint, score double, evidence array<bigint>")
+    scoring = _score(context.broadcast(cloudpickle.dumps(index)), neighbours)
+    return vectors.mapInArrow(scoring, "doc_id bigint, score double, evidence array<bigint>")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ silently.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from paystream.functions.protobuf import (decode_message, draft_content, encode_
                                           parse_drafts)
 from paystream.functions.time import iso_local_text, second_text
 from paystream.operators.records import unique_records
+from paystream.plans.history import ACCOUNT_VALUES, arrived
 from paystream.plans.joins import JOINED_COLUMNS, join_current_tables
 from paystream.plans.tables import current_accounts_of, current_payments_of
 from paystream.sources.logs import read_table
@@ -256,6 +259,34 @@ def account_bulk_publish(spark: SparkSession, folder: str) -> DataFrame:
                           read_table(spark, folder, "schema_registry"))[0]
 
 
+def changed_account_export(accounts: DataFrame, arrivals: DataFrame, registry: DataFrame,
+                           since: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Accounts that changed since the last publication, as framed Avro records with a null value for deleted ones.
+
+    Both tables come from one grouped pass: the newest record of an account, and the newest that had arrived by
+    ``since`` (by default 7 days before the last arrival).  Re-sent values are no change.  Changed accounts with a null
+    field are returned as the second DataFrame, as in :func:`encode_framed`.
+    """
+    log = arrived(accounts.select("account_id", *ACCOUNT_VALUES, "deleted", "log_partition", "log_offset"), arrivals, "account_updates")
+    if since is None:
+        since = log.agg(F.max("arrived_ts") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    version = F.struct("deleted", F.struct(*ACCOUNT_VALUES).alias("values"))
+    published = F.when(F.col("arrived_ts") <= F.lit(since).cast("timestamp"), F.col("log_offset"))
+    both = log.where("account_id is not null").groupBy("account_id").agg(
+        F.max_by(version, "log_offset").alias("new"), F.max_by(version, published).alias("old"))
+    now, before = (F.when(~F.col(f"{side}.deleted"), F.col(f"{side}.values")) for side in ("new", "old"))
+    changed = both.select("account_id", now.alias("now"), before.alias("before")).where(~F.col("now").eqNullSafe(F.col("before")))
+    encoded, rejected = encode_framed(changed.where("now is not null").select("account_id", "now.*"), registry,
+                                      ACCOUNT_SUBJECT, "account_id", ACCOUNT_FIELDS)
+    gone = changed.where("now is null").select(F.col("account_id").alias("key"), F.lit(None).cast("binary").alias("value"))
+    return encoded.unionByName(gone), rejected
+
+
+def account_changes_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Records for the accounts that changed in the last 7 days of arrivals, ready to publish."""
+    return changed_account_export(*(read_table(spark, folder, t) for t in ("account_updates", "log_arrivals", "schema_registry")))[0]
+
+
 def fischer_join_avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The Fischer join as registry-framed Avro AccountPayment records keyed by transaction id."""
     return joined_export(read_table(spark, folder, "card_payments"),

@@ -7,6 +7,7 @@ counts), so a scheduler can log or alert on it.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,19 @@ def bulk_publish_accounts(spark: SparkSession, source: str, target: str,
     """
     records, skipped = formats.account_export(read_table(spark, source, "account_updates"),
                                               read_table(spark, source, "schema_registry"))
-    delivered = publish_records(records, target, fmt, options, "account_bulk_publish")
+    return _publish_accounts(records, skipped, target, fmt, options, "account_bulk_publish")
+
+
+def publish_account_changes(spark: SparkSession, source: str, target: str, since: datetime | None = None,
+                            fmt: str = "parquet", options: dict | None = None) -> dict:
+    """Publish only the accounts that changed since ``since``, deletions as null values; reports as the one-off load."""
+    tables = (read_table(spark, source, t) for t in ("account_updates", "log_arrivals", "schema_registry"))
+    records, skipped = formats.changed_account_export(*tables, since)
+    return _publish_accounts(records, skipped, target, fmt, options, "account_changes_publish")
+
+
+def _publish_accounts(records: DataFrame, skipped: DataFrame, target: str, fmt: str, options: dict | None, name: str) -> dict:
+    delivered = publish_records(records, target, fmt, options, name)
     not_published = skipped.count()
     if not_published:
         for row in skipped.select("account_id", "null_fields").limit(20).collect():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 
@@ -73,3 +74,25 @@ def test_delivery_report_accounts_for_every_row(spark, odd):
         "accounts": tables.current_accounts(spark, odd).count(), "payments": tables.current_payments(spark, odd).count(),
         "payments-by-lastname": joins.fischer_payments(spark, odd).count()}
     assert rows == {r.topic: (r.delivered, r.held_back) for r in outputs.topic_delivery_report(spark, odd).collect()}
+
+
+def test_published_account_changes(spark, odd, scratch):
+    """Applying the changes to the accounts published before gives those of today."""
+    log, arrivals, registry = (read_table(spark, odd, t) for t in ("account_updates", "log_arrivals", "schema_registry"))
+    arrival = {(r.log_partition, r.log_offset): r.arrived_ts for r in arrivals.where("log_name = 'account_updates'").collect()}
+    rows = sorted((r for r in log.collect() if (r.log_partition, r.log_offset) in arrival), key=lambda r: r.log_offset)
+    last = max(arrival[r.log_partition, r.log_offset] for r in rows)
+
+    def accounts(until):
+        newest = {r.account_id: r for r in rows if arrival[r.log_partition, r.log_offset] <= until and r.account_id is not None}
+        return {k: (r.surname, r.lastname, r.street, r.city) for k, r in newest.items() if not r.deleted}
+
+    old, new = accounts(last - timedelta(days=7)), accounts(last)
+    changed = {k for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    held_back = {k for k in changed if k in new and None in new[k]}
+    framed = {r.key: r.value for r in formats.account_bulk_publish(spark, odd).collect()}
+    got = {r.key: r.value for r in formats.account_changes_publish(spark, odd).collect()}
+    assert got.keys() == changed - held_back and any(v is None for v in got.values())
+    assert all(v == (framed[k] if k in new else None) for k, v in got.items())
+    assert outputs.publish_account_changes(spark, odd, f"{scratch}/changes") == {"delivered": len(got), "not_published": len(held_back)}
+    assert formats.changed_account_export(log, arrivals, registry, last)[0].count() == 0

@@ -41,33 +41,62 @@ STEMS = range(3, 8)
 PRIOR_ROWS = 5
 #: Power of the toxic share, as a multiple of the base rate, in the weight of a term.
 LABEL_POWER = 3
-#: Documents that are compared at a time.
+#: Documents that are hashed or compared at a time.
 COMPARED = 256
 #: Examples in a block of the index.
 BLOCK = 128
 
 
 class TermHasher(Shingler):
-    """Hashes of the words and stems of a text, whole arrays at a time."""
+    """Hashes of the words and stems of texts, whole arrays at a time."""
 
-    def terms(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct terms, sorted, and how often the text has each."""
-        raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(GAPS), np.uint8)
+    def distinct_words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words of ``texts`` and where they stand.
+
+        Returns the terms of each distinct word in a row (the word, then its
+        stems, 0 where it is no longer than the stem) and, for every word of
+        the texts, the number of its text and of its row.
+        """
+        encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+        raw = np.frombuffer(b" ".join(encoded).translate(GAPS), np.uint8)
         inside = np.concatenate(([False], raw != 32, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
+        text = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), start, "right")
         self._grow(len(raw) + 1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * self.powers[:len(raw)], dtype=np.uint64)))
+        _, sample, row = np.unique((sums[end] - sums[start]) * self.inverses[start], return_index=True, return_inverse=True)
+        in_order = np.argsort(sample)
+        start, end, row = start[sample[in_order]], end[sample[in_order]], np.argsort(in_order)[row]
         letters = np.flatnonzero((raw & 0xC0) != 0x80)
         first = np.searchsorted(letters, start)
         size = np.searchsorted(letters, end) - first
-        hashes = [mix((sums[end] - sums[start]) * self.inverses[start])]
-        for n in STEMS:
+        terms = np.zeros((len(start), 1 + len(STEMS)), np.uint64)
+        terms[:, 0] = mix((sums[end] - sums[start]) * self.inverses[start])
+        for column, n in enumerate(STEMS, 1):
             longer = size > n
             at = start[longer]
             # One more than the same letters as a whole word: a stem is a term of its own.
-            hashes.append(mix((sums[letters[first[longer] + n]] - sums[at]) * self.inverses[at] + np.uint64(1)))
-        return np.unique(np.concatenate(hashes), return_counts=True)
+            terms[longer, column] = mix((sums[letters[first[longer] + n]] - sums[at]) * self.inverses[at] + np.uint64(1))
+        return terms, text, row
+
+    def terms(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of one text, sorted, and how often it has each."""
+        terms, _, row = self.distinct_words([text])
+        found = terms[row]
+        return np.unique(found[found != 0], return_counts=True)
+
+    def places(self, texts: list[str | None], known: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of its terms in ``known`` (sorted), and how often it has each."""
+        if not len(known):
+            return [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(texts)
+        terms, text, row = self.distinct_words(texts)
+        place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        place[(known[place] != terms) | (terms == 0)] = -1
+        found = place[row]
+        keys, counts = np.unique((found + text[:, None] * len(known))[found >= 0], return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(len(texts) + 1) * len(known))
+        return [(keys[a:b] - n * len(known), counts[a:b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def packed(terms: np.ndarray, counts: np.ndarray) -> bytes:
@@ -90,31 +119,39 @@ def _hash_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _place_terms(vocabulary):
-    """Each text as a packed vector over the places of its terms in the sorted vocabulary."""
+    """Each text as a packed vector over the places of its terms in the sorted vocabulary.
+
+    The last row of a task has ``frequency`` instead: in how many of the
+    task's texts each term occurs.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, known = TermHasher(), vocabulary.value
-        for batch in batches:
-            vectors = []
-            for text in batch.column("text"):
-                terms, counts = hasher.terms(text.as_py())
-                places = np.searchsorted(known, terms)
-                there = np.flatnonzero(places < len(known))
-                there = there[known[places[there]] == terms[there]]
-                vectors.append(packed(places[there], counts[there]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(vectors, pa.binary())], ["doc_id", "vector"])
+        frequency = np.zeros(len(known), np.int32)
+
+        def rows(ids: pa.Array, vectors: list[bytes | None], frequencies: list[bytes | None]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([ids, pa.array(vectors, pa.binary()), pa.array(frequencies, pa.binary())],
+                                              ["doc_id", "vector", "frequency"])
+
+        for whole in batches:
+            for start in range(0, whole.num_rows, COMPARED):
+                batch = whole.slice(start, COMPARED)
+                found = hasher.places(batch.column("text").to_pylist(), known)
+                frequency += np.bincount(np.concatenate([places for places, _ in found]), minlength=len(known)).astype(np.int32)
+                yield rows(batch.column("doc_id"), [packed(*vector) for vector in found], [None] * len(found))
+        yield rows(pa.array([None], pa.int64()), [None], [frequency.tobytes()])
     return place
 
 
-def _document_frequencies(size: int):
-    """In how many of the documents of a task each of ``size`` terms occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_frequencies(size: int):
+    """The sum of the ``frequency`` rows of a task, one row for each of ``size`` terms that occurs."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.zeros(size, np.int64)
         for batch in batches:
-            for vector in batch.column("vector"):
-                rows[unpacked(vector.as_py())[0]] += 1
+            for frequency in batch.column("frequency"):
+                rows += np.frombuffer(frequency.as_py(), np.int32)
         there = np.flatnonzero(rows)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(rows[there])], ["term", "rows"])
-    return count
+    return add
 
 
 def label_factor(places: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
@@ -278,8 +315,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     places = [np.searchsorted(terms, h) for h in hashes]
     del hashes
 
-    vectors = stored(rows.mapInArrow(_place_terms(context.broadcast(terms)), "doc_id bigint, vector binary"), "toxicity_terms")
-    counted = (vectors.select("vector").mapInArrow(_document_frequencies(len(terms)), "term bigint, rows bigint")
+    placed = stored(rows.mapInArrow(_place_terms(context.broadcast(terms)), "doc_id bigint, vector binary, frequency binary"),
+                    "toxicity_terms")
+    vectors = placed.where("frequency is null").select("doc_id", "vector")
+    counted = (placed.where("frequency is not null").select("frequency")
+               .mapInArrow(_add_frequencies(len(terms)), "term bigint, rows bigint")
                .groupBy("term").agg(F.sum("rows").alias("rows")).toArrow())
     frequency = np.zeros(len(terms))
     frequency[counted["term"].to_numpy()] = counted["rows"].to_numpy()

@@ -145,16 +145,10 @@ def in_other_documents(keys: DataFrame, name: str) -> DataFrame:
     return compared.where("other is not null").select("doc", "at", "other").union(across.select("doc", "at", "other"))
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Passages of at least ``MIN_WORDS`` words that also stand in another document.
+def shared_runs(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
+    """Documents with matches (``doc``, ``text``), and their runs of ``MIN_WORDS`` words that others share.
 
-    Words are separated by white space; A-Z count as a-z.  Returns one row
-    per passage: ``doc_id``, ``start`` and ``end`` (code points, end
-    exclusive), ``n_words`` and ``also_in`` (for each run of ``MIN_WORDS``
-    words in it, the id of a document that shares it).  Overlapping and touching
-    matches are one passage.  Rows that share an id count as one document, of
-    which one text is read; rows without an id or text have no passages.
-    Extra columns are ignored.
+    A run has ``doc``, ``at`` (number of its first word) and ``other``.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text")).where(
         "doc is not null and text is not null")
@@ -164,18 +158,70 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     holders = stored(rows.join(places, F.col("doc") == F.col("placed")).dropDuplicates(["doc"]).select("doc", "text", "places"),
                      "passage_documents")
     runs = stored(holders.mapInArrow(_runs, "suffix bigint, doc bigint, at bigint"), "runs")
+    return holders.select("doc", "text"), in_other_documents(runs, "run_neighbours")
+
 
-    # Runs that overlap or touch are one passage.
+def joined_runs(holders: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each document (``doc``, ``text``) with ``passages``: its runs, those that overlap or touch as one."""
     by_place = Window.partitionBy("doc").orderBy("at")
-    passages = (in_other_documents(runs, "run_neighbours")
-                .withColumn("new", F.when(F.col("at") - F.lag("at").over(by_place) <= MIN_WORDS, 0).otherwise(1))
+    passages = (runs.withColumn("new", F.when(F.col("at") - F.lag("at").over(by_place) <= MIN_WORDS, 0).otherwise(1))
                 .withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
                 .groupBy("doc", "passage").agg(F.min("at").alias("first"), (F.max("at") + MIN_WORDS).alias("stop"),
                                                F.sort_array(F.collect_set("other")).alias("also_in"))
                 .groupBy(F.col("doc").alias("found"))
                 .agg(F.collect_list(F.struct("first", "stop", "also_in")).alias("passages")))
-    return (holders.join(passages, F.col("doc") == F.col("found")).select("doc", "text", "passages")
-            .mapInArrow(_offsets, "doc_id bigint, start bigint, end bigint, n_words bigint, also_in array<bigint>"))
+    return holders.join(passages, F.col("doc") == F.col("found")).select("doc", "text", "passages")
+
+
+def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Passages of at least ``MIN_WORDS`` words that also stand in another document.
+
+    Words are separated by white space; A-Z count as a-z.  Returns one row
+    per passage: ``doc_id``, ``start`` and ``end`` (code points, end
+    exclusive), ``n_words`` and ``also_in`` (for each run of ``MIN_WORDS``
+    words in it, the id of a document that shares it).  Overlapping and touching
+    matches are one passage.  Rows that share an id count as one document, of
+    which one text is read; rows without an id or text have no passages.
+    Extra columns are ignored.
+    """
+    return joined_runs(*shared_runs(docs, text, doc_id)).mapInArrow(
+        _offsets, "doc_id bigint, start bigint, end bigint, n_words bigint, also_in array<bigint>")
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without its passages."""
+    shingler = Shingler()
+    for batch in batches:
+        texts = []
+        for text, passages in zip(batch.column("text").to_pylist(), batch.column("passages").to_pylist()):
+            _, start, end = shingler.words(text)
+            raw, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
+            for first, stop in sorted((p["first"], p["stop"]) for p in passages):
+                kept.append(raw[at:start[first]])
+                # The white space behind a passage goes with it.
+                at = start[stop] if stop < len(start) else end[stop - 1]
+            texts.append(b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass"))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text"), pa.array(texts, pa.string())],
+                                         ["cut_doc", "whole_text", "cut_text"])
+
+
+def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with each repeated passage left only in the document with the smallest id that has it.
+
+    Every row and column stays; only texts become shorter, down to an empty
+    one where all of it stands in earlier documents.  Rows without an id or
+    text stay as they are, and so does a row whose id belongs to several
+    texts, unless its text is the one that was read.
+    """
+    holders, runs = shared_runs(docs, text, doc_id)
+    # Neighbours are ordered by id, so a run that has an earlier holder is next to it.
+    cut = stored(joined_runs(holders, runs.where("other < doc"))
+                 .mapInArrow(_cut, "cut_doc bigint, whole_text string, cut_text string"), "cut_documents")
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
+    same = (F.col("row")[doc_id].cast("bigint") == F.col("cut_doc")) & (F.col("row")[text] == F.col("whole_text"))
+    shorter = F.coalesce("cut_text", F.col("row")[text])
+    return rows.join(cut, same, "left").select(
+        *((shorter if c == text else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

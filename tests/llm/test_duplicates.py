@@ -125,8 +125,38 @@ def test_passages_of_which_others_hold_a_part(spark):
     assert sorted((r.doc_id, r.n_words, r.also_in, by_id[r.doc_id][r.start:r.end]) for r in got) == want
 
 
+def without_earlier_runs(texts: dict[int, str]) -> dict[int, list[str]]:
+    """Words that stay when every run of 50 words that an earlier text has is taken out."""
+    earlier, stay = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words = lower(text).split()
+        runs = [tuple(words[at:at + 50]) for at in range(len(words) - 49)]
+        gone = {at + k for at, run in enumerate(runs) if run in earlier for k in range(50)}
+        stay[doc_id] = [w for k, w in enumerate(words) if k not in gone]
+        earlier |= set(runs)
+    return stay
+
+
+def test_passages_stay_in_one_document(spark):
+    shared, other = prose(700, 80), prose(701, 55)
+    texts = {30: f"{prose(710, 40)} {shared} 😀 été", 31: capitals(shared), 32: f"{shared}\n{prose(711, 30)} {other}",
+             33: f"{other}  {prose(712, 20)}", 34: f"{prose(713, 20)} {' '.join(shared.split()[20:])} {other} end", 35: prose(714, 49)}
+    texts |= {40 + k: f"a{k} {shared} b{k}" for k in range(60)}
+    odd = [(1, None), (2, ""), (None, shared), (50, "another text of a repeated id")]
+    docs = table(spark, [*texts.items(), *odd]).withColumn("cut_text", lit("x")).withColumn("whole_text", lit(1))
+    rows = repeated_passages.drop_repeated_passages(docs)
+    assert rows.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in rows.collect()]
+    assert len(got) == len(texts) + len(odd) and set(odd[:3]) <= set(got)
+    want = without_earlier_runs(texts)
+    del want[50]  # either of its texts may be the one that is read
+    assert {k: lower(t).split() for k, t in got if k in want} == want
+    assert (31, "") in got and (41, "a1 b1") in got
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (exact_duplicates.exact_duplicates, exact_duplicates.drop_exact_duplicates,
-                near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates, repeated_passages.repeated_passages):
+                near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates,
+                repeated_passages.repeated_passages, repeated_passages.drop_repeated_passages):
         assert job(none).count() == 0

@@ -3,12 +3,13 @@
 A document's strength is a weighted sum of features of its whole text.  Of a
 pair of labelled documents the better one should win with probability
 ``sigmoid(strength difference)``, so the weights follow from a logistic loss on
-feature differences.  The threshold is a quantile of the strengths: the one
-that rejects the share of labelled documents that are marked as poor.  Scores
-are placed so that this threshold stands at ``ACCEPTED_FROM``.
+feature differences.  The threshold rejects as many of the labelled documents as
+are marked as poor.  Scores are placed so that this threshold stands at
+``ACCEPTED_FROM``.
 
 Features are worked out once for every document and kept in the shared folder.
-Only a bounded sample of labelled rows reaches the driver for the fit.
+Every labelled document takes part in the fit and in the threshold, which both run on
+Spark; only weights and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -17,13 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.llm.staging import read_table, stored
+from paystream.operators.ordered import running_aggregates
 
 #: Documents with this score or more are good enough.
 ACCEPTED_FROM = 0.3
+#: Labelled documents that one task puts in order.
+ROWS_PER_RANGE = 100_000
 #: Characters whose shares of a text are features, one group each.
 GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n",
           b".,;:", b"!?", b"|", b"#$%&*", b"()[]{}<>\\/=_~^@+-", b"'\"`", bytes(range(128, 256)))
@@ -60,65 +66,87 @@ def document_features(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     return stored(rows.mapInArrow(_features, "doc_id bigint, features array<float>"), "features")
 
 
-def fit_strength(features: np.ndarray, good: np.ndarray, pairs_each: int = 20, ridge: float = 1e-3,
-                 seed: int = 7) -> np.ndarray:
-    """Weights of the strength, from pairs of a good and a poor document, by Newton's method.
+def preference_pairs(labelled: DataFrame, n_good: int, n_poor: int, pairs_each: int = 20) -> DataFrame:
+    """Pairs of a good and a poor document: their ``difference`` in features, and ``won`` (1 if the first is the good one).
 
-    Every document of the rarer label meets ``pairs_each`` of the other.
-    All weights are 0 when one of the labels is missing.
+    ``labelled`` has ``features`` and ``good``.  Every document is in a pair, and those of the
+    rarer label are in ``pairs_each`` or more.
     """
-    better, worse = features[good], features[~good]
-    if not len(better) or not len(worse):
-        return np.zeros(features.shape[1])
-    rng = np.random.default_rng(seed)
-    n = min(len(better), len(worse)) * pairs_each
-    pick = lambda size: np.concatenate([rng.permutation(size) for _ in range(-(-n // size))])[:n]
-    difference = better[pick(len(better))] - worse[pick(len(worse))]
-    weights = np.zeros(features.shape[1])
-    for _ in range(30):
-        wins = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ (1 - wins) / n - ridge * weights
-        curvature = (difference * (wins * (1 - wins))[:, None]).T @ difference / n
-        step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
-
-
-def fit_ranking(features: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[np.ndarray, float]:
-    """Weights and threshold from ``labels`` (``doc_id``, ``label`` 0 or 1).
-
-    At most ``sample_rows`` labelled documents are used, picked by a hash of
-    their id.  Null labels are left out.
+    # Hashes are spread evenly, so ranges of one width hold about as many documents each.
+    width = 2 ** 64 / -(-(n_good + n_poor) // ROWS_PER_RANGE)
+    mixed = labelled.withColumn("at", F.xxhash64("doc_id", "features"))
+    numbered = running_aggregates(mixed, ["good"], ["at"], {"nth": ("count", "at")}, F.col("at"), width)
+    rarer = n_good <= n_poor
+    few, many = min(n_good, n_poor), max(n_good, n_poor)
+    rounds = -(-few * pairs_each // many)
+    one = numbered.where(F.col("good") != rarer).select(
+        F.col("features").alias("one"), F.explode(F.sequence(F.col("nth"), F.col("nth") + (rounds - 1))).alias("turn"))
+    other = numbered.where(F.col("good") == rarer).select(F.col("features").alias("other"), (F.col("nth") % few).alias("place"))
+    # Half of the pairs name the poor document first.
+    won = (F.col("turn") % 2).cast("double")
+    sign = F.when((won == 1) == F.lit(rarer), -1.0).otherwise(1.0)
+    return one.join(other, F.col("turn") % few == F.col("place")).select(
+        F.zip_with("one", "other", lambda x, y: (x - y) * sign).alias("difference"), won.alias("won"))
+
+
+def value_at(values: DataFrame, rank: int, bins: int = 1000) -> float:
+    """The ``value`` that stands after ``rank`` others in order.
+
+    Each pass counts the rows by bins and goes on inside the one that holds the rank.
     """
-    known = labels.where("label is not null").select(F.col("doc_id").alias("labelled"), "label")
-    sample = (features.join(known, F.col("doc_id") == F.col("labelled"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("features", "label").toPandas())
-    if sample.empty:
+    value = F.col("value")
+    low, high = values.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        place = F.least(F.floor((value - low) / ((high - low) / bins)), F.lit(bins - 1))
+        counted = values.where(value.between(low, high)).groupBy(place.alias("bin")).agg(
+            F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        for found in sorted(counted.collect(), key=lambda r: r.bin):
+            if rank < found.n:
+                break
+            rank -= found.n
+        low, high = found.low, found.high
+    return low
+
+
+def strength(features: Column, weights: np.ndarray) -> Column:
+    """The weighted sum of the features."""
+    terms = F.zip_with(features, F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x.cast("double") * w)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def fit_ranking(features: DataFrame, labels: DataFrame, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and threshold from all of ``labels`` (``doc_id``, ``label`` 0 or 1).
+
+    Null labels are left out.  All weights are 0 when one of the labels is missing.
+    """
+    known = labels.where("label is not null").select(F.col("doc_id").alias("labelled"), (F.col("label") == 1).alias("good"))
+    labelled = stored(features.join(known, F.col("doc_id") == F.col("labelled")).select("doc_id", "features", "good"), "labelled")
+    counts = {r.good: r["count"] for r in labelled.groupBy("good").count().collect()}
+    if len(counts) < 2:
         return np.zeros(len(GROUPS) + 7), 0.0
-    table, good = np.stack(sample["features"]).astype(float), sample["label"].to_numpy() == 1
-    weights = fit_strength(table, good)
-    return weights, float(np.quantile(table @ weights, 1 - good.mean()))
+    pairs = stored(preference_pairs(labelled, counts[True], counts[False]), "preference_pairs")
+    fitted = LogisticRegression(featuresCol="difference", labelCol="won", family="binomial", fitIntercept=False,
+                                standardization=False, regParam=ridge).fit(
+        pairs.select(array_to_vector("difference").alias("difference"), "won"))
+    weights = fitted.coefficients.toArray()
+    strengths = stored(labelled.select(strength(F.col("features"), weights).alias("value")), "strengths")
+    return weights, value_at(strengths, counts[False])
 
 
 def quality_score(features: Column, weights: np.ndarray, threshold: float) -> Column:
     """Score from 0 to 1; the threshold stands at ``ACCEPTED_FROM``."""
-    terms = F.zip_with(features, F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x.cast("double") * w)
-    strength = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     shift = float(np.log(ACCEPTED_FROM / (1 - ACCEPTED_FROM)))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(threshold - shift) - strength))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(threshold - shift) - strength(features, weights)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                  sample_rows: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every row of ``docs``.
 
     Only the text counts; null and empty texts get the score of a text
     without words.  With no usable labels every score is ``ACCEPTED_FROM``.
     """
     features = document_features(docs, text, doc_id)
-    weights, threshold = fit_ranking(features, labels, sample_rows)
+    weights, threshold = fit_ranking(features, labels)
     return features.select("doc_id", quality_score(F.col("features"), weights, threshold).alias("score"))
 
 

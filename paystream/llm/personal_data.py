@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.staging import read_table, stored
+from paystream.operators.ordered import running_aggregates
 
 #: Kinds in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -43,8 +44,8 @@ PROPOSED = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9A-Za-z])",
 }
-#: What a text must contain for a search to be worthwhile.
-HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\]?\.", "card": "[0-9]{4}", "phone": "[0-9]{3}"}
+#: What every text with a match of a kind, certain or proposed, contains.
+HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\[?\.", "card": r"(?:[0-9][\x20-]?){12}[0-9]", "phone": r"\+[0-9]|[0-9]{3}"}
 #: Looser spellings of certain spans: a pattern and what replaces it.
 SPELLINGS = {"email": ("@", " [at] "), "ip": (r"\.", "[.]"), "card": (r"([0-9]{4})(?=[0-9])", "$1 "),
              "phone": (r"^\+[0-9]{1,3}[\x20.-]?", "")}
@@ -105,16 +106,15 @@ def span_features(spans: DataFrame) -> DataFrame:
     return spans.withColumns({name: c.cast("double") for name, c in (number | flag).items()})
 
 
-def _examples(proposals: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` proposals with a label, and the examples among them once more in a looser spelling."""
+def _examples(proposals: DataFrame) -> DataFrame:
+    """All proposals with a label, and the examples among them once more in a looser spelling."""
     found, kind = F.col("found"), F.col("kind")
     strict = F.when(kind == 0, found.rlike(f"^(?:{CERTAIN['email']})$")).when(kind == 1, ~found.contains("[")).when(
         kind == 2, True).otherwise(found.startswith("+"))
     # Numbers without a country code stay open, but not runs of bare digits; so do masked addresses.
     open_ = F.when(kind == 3, ~found.rlike("^[0-9]+$")).otherwise(found.rlike(r"[\[(]"))
     labelled = proposals.withColumn("label", F.when(strict & keeps_rules(kind, found), 1.0).when(strict | ~open_, 0.0))
-    chosen = (labelled.where("label is not null").select("kind", "found", "before", "after", "label")
-              .orderBy(F.xxhash64("found", "before", "after"), "found", "before", "after").limit(most))
+    chosen = labelled.where("label is not null").select("kind", "found", "before", "after", "label")
     looser = F.coalesce(*[F.when(kind == k, F.regexp_replace(found, *SPELLINGS[name])) for k, name in enumerate(KINDS)])
     chosen = stored(chosen, "span_examples")
     return span_features(chosen.unionByName(chosen.where("label = 1").withColumn("found", looser))).withColumn(
@@ -140,36 +140,41 @@ class SpanModel:
         return self.scored(spans).where(F.col("score") >= least)
 
 
-def train(proposals: DataFrame, most: int = 20_000, precision: float = 0.98) -> SpanModel | None:
-    """A model from at most ``most`` labelled proposals; none if these are all of one label.
+def least_scores(tried: DataFrame, precision: float) -> dict[int, float]:
+    """Per ``kind`` the least ``score`` from which at least the share ``precision`` of all rows have the ``label`` 1."""
+    counts = tried.groupBy("kind", (-F.col("score")).alias("down")).agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+    so_far = running_aggregates(counts, ["kind"], ["down"], {"of": ("sum", "n"), "hits": ("sum", "right")})
+    reached = so_far.where(F.col("hits") >= precision * F.col("of"))
+    return {r.kind: -r.down for r in reached.groupBy("kind").agg(F.max("down").alias("down")).collect()}
+
+
+def train(proposals: DataFrame, precision: float = 0.98) -> SpanModel | None:
+    """A model from all labelled proposals; none if these are all of one label.
 
     A kind's threshold is the least score from which at least ``precision`` of
     the held-out proposals, a quarter of all, are examples.
     """
-    examples = _examples(proposals, most)
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples).select(
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_examples(proposals)).select(
         "kind", "label", "held_out", "features")
     rows = stored(rows, "span_features")
     seen = rows.where("not held_out")
     if seen.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(seen.coalesce(4))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(seen)
     tried = trees.transform(rows.where("held_out")).select("kind", "label", vector_to_array("probability")[1].alias("score"))
-    by_score = Window.partitionBy("kind").orderBy(F.desc("score"))  # at most the bounded examples
-    reached = tried.withColumn("share", F.avg("label").over(by_score)).where(F.col("share") >= precision)
-    return SpanModel(trees, {r.kind: r.least for r in reached.groupBy("kind").agg(F.min("score").alias("least")).collect()})
+    return SpanModel(trees, least_scores(tried, precision))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", training_spans: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Personal data in every document.
 
     Returns ``doc_id`` and ``spans``, one row per input row: an array of
     ``kind`` (its number in ``KINDS``), ``start``, ``end`` (code points, end
     exclusive), ``certain`` (found by rule) and ``score`` (null if certain),
     ordered by kind and start.  An added span never overlaps a certain one, and
-    of added ones that overlap the best stays.  The trees learn from at
-    most ``training_spans`` proposals of ``docs`` itself; without examples of
-    both labels nothing is added.
+    of added ones that overlap the best stays.  The trees learn from all
+    proposals of ``docs`` itself; without examples of both labels nothing is
+    added.
 
     Null and empty texts have no spans, nor has an empty table rows.  Repeated
     rows are judged alike, rows without an id keep their null, and extra
@@ -193,7 +198,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     certain = spans.where("certain").select("row", "kind", "start", "end", "certain", F.lit(None).cast("double").alias("score"))
     proposals = spans.where("not certain")
-    model = train(proposals, training_spans)
+    model = train(proposals)
     kept = certain
     if model:
         added = model.selected(proposals).select("row", "kind", "start", "end", "certain", "score")

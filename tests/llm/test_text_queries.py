@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paystream.llm import fill_in_middle, personal_data, secrets, whitening
 from tests.llm.texts import odd_texts, prose, table
@@ -69,6 +70,27 @@ def test_personal_data(spark, odd, scratch):
     assert_personal_data(personal_data.document_personal_data(spark, scratch).collect(), dict(texts))
 
 
+def test_personal_data_with_gaps_between_digits(spark, scratch):
+    """Numbers, all made up, without a long run of digits."""
+    texts = {1: "+33 6 12 34 56 78", 2: "4 5 3 9 1 4 8 8 0 3 4 3 6 4 6 7", 3: "+1 2 3", 4: "45-39-14-88-03-43-64-67"}
+    table(spark, list(texts.items())).write.parquet(f"{scratch}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, scratch).collect()
+    assert_personal_data(rows, texts)
+    assert {r.doc_id: (r.n_card, r.n_phone) for r in rows} == {1: (0, 1), 2: (1, 0), 3: (0, 0), 4: (1, 0)}
+
+
+def test_masked_addresses_are_proposed(spark):
+    text = "10[.]0[.]0[.]1"
+    assert spark.range(1).select(F.lit(text).rlike(personal_data.HINTS["ip"])).first()[0]
+
+
+def test_threshold_of_added_spans(spark):
+    tried = spark.createDataFrame([(0, 0.9, 1.0)] * 3 + [(0, 0.5, 1.0), (0, 0.5, 0.0), (0, 0.1, 0.0), (1, 0.7, 0.0)],
+                                  "kind int, score double, label double")
+    assert personal_data.least_scores(tried, 0.98) == {0: 0.9}
+    assert personal_data.least_scores(tried, 0.8) == {0: 0.5}
+
+
 def test_personal_data_beyond_the_rules(spark):
     """Trees trained on plain spellings accept looser ones, and leave other numbers alone; all of it is made up."""
     rows = [(k, f"{prose(k, 9)} +1 (559) 555-{1000 + k} {prose(k + 1, 5)} jo{k}@mail{k % 7}.example.org {prose(k, 3)} "

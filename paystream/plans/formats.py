@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.functions import avro
@@ -201,20 +201,22 @@ def avro_accounts_decode(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- Avro encoding
 
 def encode_framed(df: DataFrame, registry: DataFrame, subject: str, key: str,
-                  columns: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+                  columns: dict[str, str], seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(key, value) records of ``df`` under the registry schema of ``subject``.
 
     ``columns`` maps each schema field to a column of ``df``.  Rows with a
     null in any mapped column cannot be encoded (the schema has no nullable
     field); they are returned as the second DataFrame, with the null fields
-    named, for reporting.
+    named, for reporting.  With ``seen``, their number is also observed as
+    ``held_back`` while the records are written.
     """
     schema_id, text = avro.registry_schema(registry, subject)
     fields = avro.record_fields(text)
     cols = [F.col(columns[name]) for name, _ in fields]
     nulls = F.concat_ws(", ", *[F.when(F.col(columns[n]).isNull(), F.lit(n)) for n, _ in fields])
     complete = F.coalesce(*[F.when(c.isNull(), F.lit(False)) for c in cols], F.lit(True))
-    body = avro.encode_columns(df.where(complete), [columns[n] for n, _ in fields], fields, "_body")
+    watched = df if seen is None else df.observe(seen, F.count_if(~complete).alias("held_back"))
+    body = avro.encode_columns(watched.where(complete), [columns[n] for n, _ in fields], fields, "_body")
     encoded = body.select(F.col(key).cast("string").alias("key"),
                           add_frame(F.col("_body"), schema_id).alias("value"))
     rejected = df.where(~complete).withColumn("null_fields", nulls)
@@ -228,23 +230,23 @@ ACCOUNT_FIELDS = {"accountId": "account_id", "surname": "surname", "lastname": "
 JOINED_FIELDS = {c: c for c in JOINED_COLUMNS}
 
 
-def payment_export(payments: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+def payment_export(payments: DataFrame, registry: DataFrame, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Current payments as framed Avro ``Payment`` records keyed by payment id."""
     return encode_framed(current_payments_of(payments), registry, PAYMENT_SUBJECT,
-                         "payment_id", PAYMENT_FIELDS)
+                         "payment_id", PAYMENT_FIELDS, seen)
 
 
-def account_export(accounts: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+def account_export(accounts: DataFrame, registry: DataFrame, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Current accounts as framed Avro ``Account`` records keyed by account id."""
     return encode_framed(current_accounts_of(accounts), registry, ACCOUNT_SUBJECT,
-                         "account_id", ACCOUNT_FIELDS)
+                         "account_id", ACCOUNT_FIELDS, seen)
 
 
 def joined_export(payments: DataFrame, accounts: DataFrame, registry: DataFrame,
-                  lastname: str = "Fischer") -> tuple[DataFrame, DataFrame]:
+                  lastname: str = "Fischer", seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """The last-name join as framed Avro ``AccountPayment`` records keyed by transaction id."""
     joined = join_current_tables(payments, accounts, lastname)
-    return encode_framed(joined, registry, JOINED_SUBJECT, "transactionId", JOINED_FIELDS)
+    return encode_framed(joined, registry, JOINED_SUBJECT, "transactionId", JOINED_FIELDS, seen)
 
 
 def avro_payment_export(spark: SparkSession, folder: str) -> DataFrame:

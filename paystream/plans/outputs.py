@@ -126,13 +126,15 @@ def publish_topics(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     Records go to ``target/<topic>``.  ``delivered`` counts the records
     written, ``held_back`` the source rows that a null field keeps from being
-    published.  A write that fails fails the job.
+    published; both are observed in the one pass that writes.  A write that fails fails the job.
     """
     pays, accounts, registry = (read_table(spark, source, t) for t in ("card_payments", "account_updates", "schema_registry"))
-    exports = {"accounts": formats.account_export(accounts, registry), "payments": formats.payment_export(pays, registry),
-               "payments-by-lastname": formats.joined_export(pays, accounts, registry)}
-    report = [(topic, publish_records(records, f"{target}/{topic}", name=f"publish_{topic}"), skipped.count())
-              for topic, (records, skipped) in exports.items()]
+    held = {topic: Observation(f"held_back_{topic}") for topic in ("accounts", "payments", "payments-by-lastname")}
+    exports = {"accounts": formats.account_export(accounts, registry, held["accounts"]),
+               "payments": formats.payment_export(pays, registry, held["payments"]),
+               "payments-by-lastname": formats.joined_export(pays, accounts, registry, seen=held["payments-by-lastname"])}
+    report = [(topic, publish_records(records, f"{target}/{topic}", name=f"publish_{topic}"), int(held[topic].get["held_back"]))
+              for topic, (records, _) in exports.items()]
     return spark.createDataFrame(report, "topic string, delivered bigint, held_back bigint")
 
 

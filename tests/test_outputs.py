@@ -6,6 +6,7 @@ import os
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Observation
 
 from paystream.plans import formats, outputs, tables
 from paystream.sources.logs import read_table
@@ -96,3 +97,15 @@ def test_published_account_changes(spark, odd, scratch):
     assert all(v == (framed[k] if k in new else None) for k, v in got.items())
     assert outputs.publish_account_changes(spark, odd, f"{scratch}/changes") == {"delivered": len(got), "not_published": len(held_back)}
     assert formats.changed_account_export(log, arrivals, registry, last)[0].count() == 0
+
+
+def test_held_back_rows_are_counted_while_records_are_written(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", None), (None, None)], "account_id string, surname string").selectExpr(
+        "*", "'l' AS lastname", "'s' AS street", "'c' AS city")
+    registry = spark.createDataFrame(
+        [(1, formats.ACCOUNT_SUBJECT, '{"type": "record", "name": "Account", "fields": [{"name": "accountId", "type": "string"}, '
+          '{"name": "surname", "type": "string"}]}', 1)], "schema_id int, subject string, schema_text string, version int")
+    seen = Observation("held_back")
+    records, rejected = formats.encode_framed(df, registry, formats.ACCOUNT_SUBJECT, "account_id", formats.ACCOUNT_FIELDS, seen)
+    assert [r.key for r in records.collect()] == ["a"]
+    assert seen.get["held_back"] == rejected.count() == 2

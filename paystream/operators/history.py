@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def newest_at(df: DataFrame, key: str, at: str, order: str = "log_offset") -> DataFrame:
-    """One row per ``key`` and ``at``: the one with the largest ``order``."""
+    """One row per ``key`` and ``at``: the one with the largest ``order``.
+
+    All rows of a key come together, so :func:`periods` needs no further shuffle.
+    """
     rest = [c for c in df.columns if c not in (key, at)]
-    newest = df.groupBy(key, at).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
+    newest = df.repartition(key).groupBy(key, at).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
     return newest.select(key, at, "_row.*")
 
 

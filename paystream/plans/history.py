@@ -15,11 +15,14 @@ ACCOUNT_VALUES = ["surname", "lastname", "street", "city"]
 
 
 def arrived(log: DataFrame, arrivals: DataFrame, log_name: str) -> DataFrame:
-    """The records of a log with ``arrived_ts``; copies count once, records without an arrival are left out."""
+    """The records of a log with ``arrived_ts``; copies count once, records without an arrival are left out.
+
+    Both sides are dealt by position first, so that dropping copies and joining share one shuffle.
+    """
     when = unique_records(arrivals.where(F.col("log_name") == log_name).select(
-        F.col("log_partition").alias("_part"), F.col("log_offset").alias("_offset"), "arrived_ts"))
+        F.col("log_partition").alias("_part"), F.col("log_offset").alias("_offset"), "arrived_ts").repartition("_part", "_offset"))
     here = (F.col("log_partition") == F.col("_part")) & (F.col("log_offset") == F.col("_offset"))
-    return unique_records(log).join(when, here).drop("_part", "_offset")
+    return unique_records(log.repartition("log_partition", "log_offset")).join(when, here).drop("_part", "_offset")
 
 
 def _arrived_by_day(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
@@ -58,12 +61,15 @@ def fischer_join_daily_changes(spark: SparkSession, folder: str, lastname: str =
         F.greatest("valid_from", "_from").alias("start"), F.least("valid_to", "_to").alias("end"))
     of_payment = Window.partitionBy("payment_id").orderBy("start")
     seen = joined.withColumn("next_start", F.lead("start").over(of_payment))
-    begun = seen.select(F.col("start").alias("day"), F.lit("upsert").alias("op"), "row.*")
-    ended = seen.where(F.col("end").isNotNull() & ~F.col("end").eqNullSafe(F.col("next_start"))).select(
-        F.col("end").alias("day"), F.lit("delete").alias("op"),
-        *[(F.col("payment_id") if c == "transactionId" else F.lit(None).cast(joined.schema["row"].dataType[c].dataType)).alias(c)
-          for c in JOINED_COLUMNS])
-    return begun.unionByName(ended).select(F.col("day").cast("timestamp").alias("batch_start"), "op", *JOINED_COLUMNS)
+    gone = F.struct(*[(F.col("payment_id") if f.name == "transactionId" else F.lit(None).cast(f.dataType)).alias(f.name)
+                      for f in joined.schema["row"].dataType])
+    ends = F.col("end").isNotNull() & ~F.col("end").eqNullSafe(F.col("next_start"))
+    # Both changes come from one row, so that the join runs once.
+    changes = F.array(F.struct(F.col("start").alias("day"), F.lit("upsert").alias("op"), "row"),
+                      F.when(ends, F.struct(F.col("end").alias("day"), F.lit("delete").alias("op"), gone.alias("row"))))
+    return seen.select(F.explode(changes).alias("change")).where("change is not null").select(
+        F.col("change.day").cast("timestamp").alias("batch_start"), "change.op", "change.row.*").select(
+        "batch_start", "op", *JOINED_COLUMNS)
 
 
 def daily_turnover_restatements(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from paystream.plans import aggregates, formats, joins, payments, tables
+from paystream.operators.history import newest_at, periods
+from paystream.plans import aggregates, formats, history, joins, payments, tables
 
 
 def plan_text(df) -> str:
@@ -60,3 +62,18 @@ def test_time_bounds_reach_scan(spark, sf001):
 def test_amount_filter_reaches_scan(spark, sf001):
     text = plan_text(payments.high_value_payments(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(amount,500", text)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_each_side_of_a_log_and_its_arrivals_is_shuffled_once(spark):
+    log = spark.createDataFrame([], "log_partition int, log_offset bigint, amount double")
+    arrivals = spark.createDataFrame([], "log_name string, log_partition int, log_offset bigint, arrived_ts timestamp")
+    assert shuffles(history.arrived(log, arrivals, "card_payments")) == 2
+
+
+def test_periods_share_the_shuffle_of_the_newest_versions(spark):
+    log = spark.createDataFrame([], "id string, day date, amount double, log_offset bigint, deleted boolean")
+    assert shuffles(periods(newest_at(log, "id", "day"), "id", "day", ["amount"], ~F.col("deleted"))) == 1

@@ -77,13 +77,16 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files under ``path``, or an empty table if the path does not exist yet."""
+    """The Parquet files under ``path``, or an empty table if the path does not exist yet.
+
+    The filter tells the optimizer that the table is empty, so joins with it cost nothing.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 class StoredTable:

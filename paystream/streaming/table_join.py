@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,28 +78,21 @@ def join_changes(tables: PaymentTables, result: StoredTable, n: int, lastname: s
     moved = (new.join(old, F.col("new_id") == F.col("old_id"), "left").where(~F.col("new").eqNullSafe(F.col("old")))
              .select(F.col("new_id").alias("moved_id")))
 
-    corrected = tables.payments.changed(n).select(F.col("payment_id").alias("corrected_id"))
-    reached = (tables.payments.read(n + 1)
-               .join(corrected, F.col("payment_id") == F.col("corrected_id"), "left")
-               .join(moved, F.col("account_id") == F.col("moved_id"), "left")
-               .where("corrected_id is not null or moved_id is not null"))
-    joined = reached.where("not deleted").join(accounts(n + 1, "held"), F.col("account_id") == F.col("held_id")).where(
-        "held is not null").select(F.col("account_id").alias("accountId"), "held.*", F.col("payment_id").alias("transactionId"),
-                                   F.col("card_number").alias("cardNumber"), F.col("card_type").alias("cardType"), "amount")
-
-    def as_struct(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("transactionId").alias(f"{name}_key"), F.struct(*JOINED_COLUMNS).alias(name))
-
-    before = as_struct(result.read(n).where("op = 'upsert'"), "before")
-    differing = (as_struct(joined, "after")
-                 .join(_only(before, "before_key", reached.select("payment_id")), F.col("after_key") == F.col("before_key"), "full")
-                 .where(~F.col("after").eqNullSafe(F.col("before"))))
-
-    def value(name: str) -> Column:
-        return F.coalesce("after_key", "before_key") if name == "transactionId" else F.col(f"after.{name}")
-
-    return differing.select(F.when(F.col("after").isNull(), "delete").otherwise("upsert").alias("op"),
-                            *[value(c).alias(c) for c in JOINED_COLUMNS])
+    # A payment whose newest version came with an earlier batch is as it was, whatever older version this batch brought.
+    known = accounts(n + 1, "held").join(moved, F.col("held_id") == F.col("moved_id"), "left")
+    reached = tables.payments.read(n + 1).join(known, F.col("account_id") == F.col("held_id"), "left").where(
+        (F.col("batch_id") == n) | F.col("moved_id").isNotNull())
+    row = F.struct(F.col("account_id").alias("accountId"), *[F.col(f"held.{c}").alias(c) for c in details],
+                   F.col("payment_id").alias("transactionId"), F.col("card_number").alias("cardNumber"),
+                   F.col("card_type").alias("cardType"), "amount")
+    after = reached.select("payment_id", F.when(~F.col("deleted") & F.col("held").isNotNull(), row).alias("after"))
+    before = result.read(n).where("op = 'upsert'").select(F.col("transactionId").alias("before_key"),
+                                                          F.struct(*JOINED_COLUMNS).alias("before"))
+    differing = after.join(before, F.col("payment_id") == F.col("before_key"), "left").where(
+        ~F.col("after").eqNullSafe(F.col("before")))
+    return differing.select(
+        F.when(F.col("after").isNull(), "delete").otherwise("upsert").alias("op"),
+        *[F.col("payment_id" if c == "transactionId" else f"after.{c}").alias(c) for c in JOINED_COLUMNS])
 
 
 def overview_changes(tables: PaymentTables, n: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystream.plans import aggregates, formats, joins, payments, tables
 from paystream.session import job_dir
 from paystream.sources.logs import read_table
-from paystream.sources.sinks import fold_changelog, read_changelog
+from paystream.sources.sinks import fold_changelog, read_changelog, read_if_present
 from paystream.streaming import jobs, replays
 from paystream.streaming.runner import late_rows
 from paystream.streaming.table_join import (PaymentTables, change_events, current_overview, folded_result, join_changes,
@@ -402,3 +402,10 @@ def test_recent_counts_on_fresh_payments(spark, sf0001, scratch):
     fresh.write.parquet(f"{scratch}/card_payments.parquet")
     got = replays.last_minute_counts_stream(spark, scratch).collect()
     assert [(r.card_type, r.payment_count) for r in got] == [("Debit", log.where("log_offset % 2 = 0").count())]
+
+
+def test_joins_with_a_table_that_is_not_there_yet_cost_nothing(spark, tmp_path):
+    missing = read_if_present(spark, f"{tmp_path}/none", "id bigint, v string")
+    joined = spark.range(3).withColumnRenamed("id", "k").join(missing, F.col("k") == F.col("id"), "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.v for r in joined.collect()] == [None] * 3

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.staging import read_table
+from paystream.llm.staging import read_table, small_batches
 
 #: The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered pieces and token pairs per worker process; both are emptied when full.
-REMEMBERED = 300_000
+#: Remembered pieces, and token pairs, per worker process.  Pairs are all forgotten when full; of
+#: the pieces, as many older ones stay until the next time.
+REMEMBERED = 200_000
+#: Bytes at the start of a piece whose table is remembered for other pieces.
+SHARED_START = 5
+#: Above all ranks.
+UNRANKED = 1 << 40
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -36,58 +42,108 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Vocabulary:
-    """Ranks of a tokenizer, and which token may follow which."""
+class Followers(dict):
+    """Whether a token may come directly after ``left``, or first when ``left`` is None; worked out when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary, left: int | None):
+        super().__init__()
+        self.vocabulary = vocabulary
+        self.left = left
+
+    def __missing__(self, right: int) -> bool:
+        self.vocabulary.remember_pair()
+        known = self[right] = self.left is None or self.vocabulary.stay_apart(self.left, right)
+        return known
+
+
+class Vocabulary(dict):
+    """Ranks of a tokenizer, and the ``Followers`` of each token."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self._follows: dict[tuple[int, int], bool] = {}
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """``data`` after merging, lowest rank first and leftmost among equals."""
-        parts = [data[k:k + 1] for k in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 40), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def follows(self, left: int | None, right: int) -> bool:
-        """Whether ``right`` may come directly after ``left``, or first when ``left`` is None."""
-        known = self._follows.get((left, right))
+        self._halves: dict[int, tuple[int, int]] = {}
+        self._pairs = 0
+
+    def __missing__(self, left: int | None) -> Followers:
+        known = self[left] = Followers(self, left)
+        return known
+
+    def remember_pair(self) -> None:
+        """Counts one more token pair, and forgets all of them when there are too many."""
+        if self._pairs >= REMEMBERED:
+            self.clear()
+            self._pairs = 0
+        self._pairs += 1
+
+    def halves(self, token: int) -> tuple[int, int]:
+        """The two tokens whose merge gives ``token``; a single byte is both of its halves."""
+        known = self._halves.get(token)
         if known is None:
-            if len(self._follows) >= REMEMBERED:
-                self._follows.clear()
-            pair = [self.tokens[t] for t in (left, right) if t is not None]
-            known = self._follows[left, right] = self.merge(b"".join(pair)) == pair
+            data = self.tokens[token]
+            parts = [data[k:k + 1] for k in range(len(data))]
+            while len(parts) > 2:
+                _, at = min((self.ranks.get(a + b, UNRANKED), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            known = self._halves[token] = self.ranks[parts[0]], self.ranks[parts[-1]]
         return known
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both tokens gives back just these two.
+
+        Takes back the merges next to the border, the latest first.  None of
+        them may have come after a merge across the border was possible.
+        """
+        limit = UNRANKED
+        while True:
+            if self.ranks.get(self.tokens[left] + self.tokens[right], UNRANKED) < limit:
+                return False
+            inner, outer = self.halves(left)[1], self.halves(right)[0]
+            if inner == left and outer == right:
+                return True
+            if outer == right or inner != left and left > right:
+                limit, left = left, inner
+            else:
+                limit, right = right + 1, outer
+
 
 class PrefixTable:
-    """A piece of text with the valid last token of each of its prefixes."""
+    """A piece of text with the valid last token of each of its prefixes.
+
+    ``last`` has those of the first prefixes, where they are known.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
+    def __init__(self, vocabulary: Vocabulary, data: bytes = b"", last: Sequence[int | None] = (None,)):
         self.vocabulary = vocabulary
         self.data = b""
-        self.last: list[int | None] = [None]
+        self.last = [*last]
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        vocabulary, data, last = self.vocabulary, self.data, self.last
-        for start in range(max(0, end - vocabulary.longest), end):
-            token = vocabulary.ranks.get(data[start:end])
-            if token is not None and vocabulary.follows(last[start], token):
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
+    def _fill(self, stop: int) -> None:
+        """Add the last tokens of all prefixes up to ``stop``.
+
+        Each has only one, so the search may go in any order: mostly it is the
+        last token found, longer by one byte, or else a short one.
+        """
+        data, last, rank, followers = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary
+        start = len(last) - 1
+        for end in range(len(last), stop + 1):
+            token = rank(data[start:end])
+            if token is None or not followers[last[start]][token]:
+                for start in range(end - 1, max(0, end - followers.longest) - 1, -1):
+                    token = rank(data[start:end])
+                    if token is not None and followers[last[start]][token]:
+                        break
+                else:
+                    raise ValueError("the vocabulary lacks a single byte")
+            last.append(token)
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; the table so far stays."""
         self.data += more
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._fill(len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of bytes ``start`` to ``end``; returns how many prefixes were worked out again.
@@ -103,7 +159,7 @@ class PrefixTable:
             if agree >= self.vocabulary.longest:
                 self.last += old[at - moved:]
                 return at - start - 1
-            self.last.append(self._last_token(at))
+            self._fill(at)
             agree = agree + 1 if at > start + len(new) and self.last[at] == old[at - moved] else 0
         return len(self.data) - start
 
@@ -122,15 +178,30 @@ class PieceEncodings(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
+        self.starts: dict[bytes, list[int | None]] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8")
+    def encode(self, data: bytes) -> bytes:
+        """The ids of one piece."""
         whole = self.vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        packed = np.array(ids, "<u4").tobytes()
+        if whole is not None:
+            return struct.pack("<I", whole)
+        start = data[:SHARED_START]
+        last = self.starts.get(start)
+        if last is None:
+            last = self.starts[start] = PrefixTable(self.vocabulary, start).last
+        ids = PrefixTable(self.vocabulary, data, last).tokens()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = self.encode(piece.encode("utf-8"))
         if len(piece) <= 64:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
+                self.starts.clear()
             self[piece] = packed
         return packed
 
@@ -141,7 +212,7 @@ def _encode(shared, text: str, pattern: str):
         if "encodings" not in state:  # once for each worker process
             state["encodings"] = PieceEncodings(Vocabulary(state["ranks"]))
         encodings, split = state["encodings"], regex.compile(pattern).findall
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [b"".join(map(encodings.__getitem__, split(value.as_py() or ""))) for value in batch.column(text)]
             rest = [n for n in batch.schema.names if n != text]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array(ids, pa.binary())],
@@ -153,10 +224,12 @@ def _decode(shared):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
         if "tokens" not in state:
-            state["tokens"] = {rank: token for token, rank in state["ranks"].items()}
-        token = state["tokens"].__getitem__
-        for batch in batches:
-            data = [None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
+            state["tokens"] = np.full(max(state["ranks"].values()) + 1, None)
+            for token, rank in state["ranks"].items():
+                state["tokens"][rank] = token
+        tokens = state["tokens"]
+        for batch in small_batches(batches):
+            data = [None if ids is None else b"".join(tokens[np.frombuffer(ids, "<u4")].tolist())
                     for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())],
                                              [*batch.schema.names, "decoded"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.staging import read_table, stored
+from paystream.llm.staging import read_table, small_batches, stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FOLDED = "digest binary, text string, keep_id bigint, keep_rows bigint, group_size bigint, settled boolean"
@@ -48,7 +48,7 @@ def _fold(budget_bytes: int, last: bool):
 
         table: dict[str, list] = {}
         held = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             over: list[list] = [[], [], [], [], []]
             for row in zip(*(batch.column(n).to_pylist() for n in names[:5])):
                 digest, text, keep, copies, size = row
@@ -68,8 +68,8 @@ def _fold(budget_bytes: int, last: bool):
             if over[0]:
                 yield rows(over, False)
         found = list(table.items())
-        for start in range(0, len(found), 2000):
-            part = found[start:start + 2000]
+        for start in range(0, len(found), 500):
+            part = found[start:start + 500]
             yield rows([[e[0] for _, e in part], [None if last else t for t, _ in part],
                         *([e[k] for _, e in part] for k in (1, 2, 3))], last)
     return fold

@@ -160,3 +160,11 @@ def test_empty_tables(spark):
                 near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates,
                 repeated_passages.repeated_passages, repeated_passages.drop_repeated_passages):
         assert job(none).count() == 0
+
+
+def test_exact_duplicates_leave_a_partition_in_small_batches():
+    rows = pa.table({"digest": [str(k).encode() for k in range(2000)], "text": [f"text {k}" for k in range(2000)],
+                     "keep_id": range(2000), "keep_rows": [1] * 2000, "group_size": [1] * 2000})
+    folded = list(exact_duplicates._fold(1 << 20, last=True)(iter(rows.to_batches())))
+    assert max(batch.num_rows for batch in folded) <= 500
+    assert sorted(k for batch in folded for k in batch.column("keep_id").to_pylist()) == list(range(2000))

topic_delivery_report: find the current payments once for both topics

Symptom: the job shuffled 433 MB for 0.07 GB of input, most of it payments.
Evidence: the payment log was read and shuffled by payment id twice (158 and 139 MB), once for the payments topic and once for the join with accounts.
Fix: the current payments are found once, with only the columns that the records need, stored in the shared folder and read by both exports; a table that is current already is not reduced again.
Effect: at 1 GB of input CPU 1032 -> 904 s, shuffle 4.44 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.70 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4894 -> 4464 s, shuffle 27.35 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 16.91 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1032 -> 985 s, shuffle 4.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.62 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -33,8 +33,11 @@ def current_table(df: DataFrame, key: str, order: str = "log_offset") -> DataFra
     """Latest state per key with deleted keys removed and ``deleted`` dropped.
 
     The tombstone test runs after the latest row is chosen; filtering before
-    would revive the version a tombstone removed.
+    would revive the version a tombstone removed.  A table without ``deleted``
+    is current already and comes back as it is.
     """
+    if "deleted" not in df.columns:
+        return df
     latest = latest_by_key(df, key, order)
     return latest.where(~F.col("deleted")).drop("deleted")
 

@@ -28,22 +28,19 @@ def join_current_tables(payments: DataFrame, accounts: DataFrame,
 
     Both logs are first reduced to their current tables, so re-sends,
     corrections, deletes and copies only matter through their final state.
+    Either can also be given as its current table, without ``deleted``.
     ``lastname`` keeps only accounts with exactly that last name; the filter
     runs on the current accounts (never on the raw log, which would revive
     an older version of a renamed account).  Accounts holding many payments
     are split across tasks.
     """
-    pays = current_table(payments.select(
-        "payment_id", "account_id", "card_number", "card_type", "amount",
-        "log_offset", "deleted"), "payment_id").select(
+    pays = current_table(payments.drop("event_ts", "log_partition"), "payment_id").select(
         F.col("payment_id").alias("transactionId"),
         F.col("account_id").alias("payAccountId"),
         F.col("card_number").alias("cardNumber"),
         F.col("card_type").alias("cardType"),
         "amount")
-    accts = current_table(accounts.select(
-        "account_id", "surname", "lastname", "street", "city", "log_offset", "deleted"),
-        "account_id").select(
+    accts = current_table(accounts.drop("event_ts", "log_partition"), "account_id").select(
         F.col("account_id").alias("accountId"), "surname", "lastname", "street", "city")
     if lastname is not None:
         accts = accts.where(F.col("lastname") == F.lit(lastname))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paystream.plans import formats, payments, tables
 from paystream.plans.joins import join_current_tables
-from paystream.session import job_dir
+from paystream.session import job_dir, stored
 from paystream.sources.logs import read_table
 from paystream.sources.sinks import publish_table, write_version
 
@@ -127,8 +127,11 @@ def publish_topics(spark: SparkSession, source: str, target: str) -> DataFrame:
     Records go to ``target/<topic>``.  ``delivered`` counts the records
     written, ``held_back`` the source rows that a null field keeps from being
     published; both are observed in the one pass that writes.  A write that fails fails the job.
+    The current payments go to two topics and are found once.
     """
     pays, accounts, registry = (read_table(spark, source, t) for t in ("card_payments", "account_updates", "schema_registry"))
+    needed = formats.PAYMENT_FIELDS.values()
+    pays = stored(tables.current_payments_of(pays.select(*needed, "log_offset", "deleted")).select(*needed), "current_payments")
     held = {topic: Observation(f"held_back_{topic}") for topic in ("accounts", "payments", "payments-by-lastname")}
     exports = {"accounts": formats.account_export(accounts, registry, held["accounts"]),
                "payments": formats.payment_export(pays, registry, held["payments"]),

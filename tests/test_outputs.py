@@ -77,6 +77,42 @@ def test_delivery_report_accounts_for_every_row(spark, odd):
     assert rows == {r.topic: (r.delivered, r.held_back) for r in outputs.topic_delivery_report(spark, odd).collect()}
 
 
+def test_topics_share_the_current_payments(spark, sf0001, scratch, monkeypatch):
+    """No topic is written from the payment log itself, so the log is reduced once."""
+    read, publish = {}, outputs.publish_records
+
+    def watched(records, target, **how):
+        read[target.split("/")[-1]] = {table for table in ("card_payments", "current_payments", "account_updates")
+                                       if any(f"/{table}" in file for file in records.inputFiles())}
+        return publish(records, target, **how)
+
+    monkeypatch.setattr(outputs, "publish_records", watched)
+    outputs.publish_topics(spark, sf0001, f"{scratch}/topics")
+    assert read == {"accounts": {"account_updates"}, "payments": {"current_payments"},
+                    "payments-by-lastname": {"current_payments", "account_updates"}}
+
+
+def test_topics_keep_null_keys_and_repeated_rows_out(spark, scratch):
+    """Rows made up for the test: null keys, a row stored twice, a correction, a tombstone and an empty account log."""
+    time = "timestamp '2026-03-02 10:00:00'"
+    spark.sql(f"""SELECT * FROM VALUES ('p1', 'a1', 1L, 'Debit', 1.0D, {time}, 0, 1L, false), ('p1', 'a1', 1L, 'Debit', 1.0D, {time}, 0, 1L, false),
+        ('p2', 'a1', 1L, 'Debit', 1.0D, {time}, 0, 2L, false), ('p2', null, 1L, 'Debit', 2.0D, {time}, 0, 3L, false),
+        ('p3', 'a1', 1L, 'Debit', 1.0D, {time}, 0, 4L, false), ('p3', null, null, null, null, {time}, 0, 5L, true),
+        (null, 'a1', 1L, 'Debit', 1.0D, {time}, 0, 6L, false)
+        AS t(payment_id, account_id, card_number, card_type, amount, event_ts, log_partition, log_offset, deleted)""").write.parquet(
+        f"{scratch}/card_payments.parquet")
+    accounts = spark.sql(f"""SELECT * FROM VALUES ('a1', 'Ada', 'Fischer', 'Weg 1', 'Thun', {time}, 0, 1L, false),
+        ('a1', 'Ada', 'Fischer', 'Weg 1', 'Thun', {time}, 0, 1L, false), (null, 'Bo', 'Fischer', 'Weg 2', 'Thun', {time}, 0, 2L, false)
+        AS t(account_id, surname, lastname, street, city, event_ts, log_partition, log_offset, deleted)""")
+    for name, log, expected in (("full", accounts, {("accounts", 1, 0), ("payments", 1, 1), ("payments-by-lastname", 1, 0)}),
+                                ("empty", accounts.limit(0), {("accounts", 0, 0), ("payments", 1, 1), ("payments-by-lastname", 0, 0)})):
+        folder = f"{scratch}/{name}"
+        spark.read.parquet(f"{scratch}/card_payments.parquet").write.parquet(f"{folder}/card_payments.parquet")
+        log.write.parquet(f"{folder}/account_updates.parquet")
+        read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "schema_registry").write.parquet(f"{folder}/schema_registry.parquet")
+        assert {tuple(r) for r in outputs.publish_topics(spark, folder, f"{folder}/topics").collect()} == expected
+
+
 def test_published_account_changes(spark, odd, scratch):
     """Applying the changes to the accounts published before gives those of today."""
     log, arrivals, registry = (read_table(spark, odd, t) for t in ("account_updates", "log_arrivals", "schema_registry"))

@@ -70,6 +70,7 @@ def test_latest_and_compaction_laws(spark, rows, copies, rnd):
     compacted = compact_log(log, "key")
     assert rows_of(compact_log(compacted, "key")) == rows_of(compacted)
     assert rows_of(current_table(compacted, "key")) == rows_of(current_table(log, "key"))
+    assert rows_of(current_table(current_table(log, "key"), "key")) == rows_of(current_table(log, "key"))
     shuffled = spark.createDataFrame(rnd.sample(raw, len(raw)), SCHEMA)
     assert rows_of(current_table(shuffled, "key")) == rows_of(current_table(log, "key"))
 

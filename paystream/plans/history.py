@@ -82,14 +82,15 @@ def daily_turnover_restatements(spark: SparkSession, folder: str) -> DataFrame:
         "payment_day", F.to_date("event_ts"))
     standing = periods(versions, "payment_id", "day", ["payment_day", "amount"], ~F.col("deleted"))
     sums = standing.groupBy("payment_day", "valid_from", "valid_to").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
-    closes = (sums.select("payment_day", F.explode(F.array("valid_from", "valid_to")).alias("closed_day"))
-              .where("closed_day is not null").distinct())
-    of_day = sums.withColumnRenamed("payment_day", "_day")
-    open_then = ((F.col("payment_day") == F.col("_day")) & (F.col("valid_from") <= F.col("closed_day"))
+    # Every sum is set against all closes of its day, so that a close after which no payment stands is there too.
+    of_day = Window.partitionBy("payment_day")
+    closes = F.array_union(F.collect_set("valid_from").over(of_day), F.collect_set("valid_to").over(of_day))
+    open_then = (F.col("payment_day").isNotNull() & (F.col("valid_from") <= F.col("closed_day"))
                  & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("closed_day"))))
-    return closes.join(of_day, open_then, "left").groupBy("payment_day", "closed_day").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("payment_count"),
-        (F.lit(0.0) + F.coalesce(F.sum("total"), F.lit(0.0))).alias("total_amount"))
+    each = sums.withColumn("closes", closes).withColumn("closed_day", F.explode("closes"))
+    return each.groupBy("payment_day", "closed_day").agg(
+        F.coalesce(F.sum(F.when(open_then, F.col("n"))), F.lit(0)).cast("bigint").alias("payment_count"),
+        (F.lit(0.0) + F.coalesce(F.sum(F.when(open_then, F.col("total"))), F.lit(0.0))).alias("total_amount"))
 
 
 def lateness(records: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.operators.joins import hot_keys
-from paystream.plans import aggregates, joins
+from paystream.plans import aggregates, history, joins
 from paystream.streaming.table_join import change_events, run_table_join
 from tests.helpers import write_table
 
@@ -153,3 +153,20 @@ def test_hot_keys_hold_more_than_an_even_share_of_all_rows(spark):
     assert hot_keys(keys, "key", rows_per_task=10, partitions=4) == {"a": 2}
     assert hot_keys(keys, "key", rows_per_task=100, partitions=4) == {}
     assert hot_keys(keys.limit(0), "key", rows_per_task=10, partitions=4) == {}
+
+
+ARRIVAL = pa.schema([("log_name", pa.string()), ("log_partition", pa.int32()), ("log_offset", pa.int64()),
+                     ("arrived_ts", pa.timestamp("us", tz="UTC"))])
+
+
+def test_turnover_without_standing_payments_or_days(spark, scratch):
+    """A payment deleted a day later, one stored twice, one without a time and one without an arrival."""
+    next_day = T0 + dt.timedelta(days=1)
+    twice = pay("q", "a", 3, 7.0, ts=next_day)
+    write_table([pay("p", "a", 1, 5.0), pay("p", "a", 2, deleted=True, ts=next_day), twice, twice, pay("r", "a", 4, ts=None),
+                 pay("s", "a", 5)], PAYMENT, scratch, "card_payments")
+    write_table([{"log_name": "card_payments", "log_partition": 0, "log_offset": n, "arrived_ts": at}
+                 for n, at in ((1, T0), (2, next_day), (3, next_day), (4, next_day))], ARRIVAL, scratch, "log_arrivals")
+    first, second = T0.date(), next_day.date()
+    assert {tuple(r) for r in history.daily_turnover_restatements(spark, scratch).collect()} == {
+        (first, first, 1, 5.0), (first, second, 0, 0.0), (second, second, 1, 7.0), (None, second, 0, 0.0)}

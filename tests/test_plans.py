@@ -77,3 +77,8 @@ def test_each_side_of_a_log_and_its_arrivals_is_shuffled_once(spark):
 def test_periods_share_the_shuffle_of_the_newest_versions(spark):
     log = spark.createDataFrame([], "id string, day date, amount double, log_offset bigint, deleted boolean")
     assert shuffles(periods(newest_at(log, "id", "day"), "id", "day", ["amount"], ~F.col("deleted"))) == 1
+
+
+def test_turnover_reads_the_payment_versions_once(spark, sf001):
+    leaves = history.daily_turnover_restatements(spark, sf001)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert leaves.size() == 2  # the payment log and its arrivals

@@ -56,20 +56,18 @@ def fischer_join_daily_changes(spark: SparkSession, folder: str, lastname: str =
             & (F.col("_to").isNull() | (F.col("valid_from") < F.col("_to")))
             & (F.col("valid_to").isNull() | (F.col("_from") < F.col("valid_to"))))
     joined = pays.join(accounts, meet).select(
-        F.struct("accountId", *ACCOUNT_VALUES, F.col("payment_id").alias("transactionId"), F.col("card_number").alias("cardNumber"),
-                 F.col("card_type").alias("cardType"), "amount").alias("row"), "payment_id",
-        F.greatest("valid_from", "_from").alias("start"), F.least("valid_to", "_to").alias("end"))
-    of_payment = Window.partitionBy("payment_id").orderBy("start")
+        "accountId", *ACCOUNT_VALUES, F.col("payment_id").alias("transactionId"), F.col("card_number").alias("cardNumber"),
+        F.col("card_type").alias("cardType"), "amount", F.greatest("valid_from", "_from").alias("start"),
+        F.least("valid_to", "_to").alias("end"))
+    of_payment = Window.partitionBy("transactionId").orderBy("start")
     seen = joined.withColumn("next_start", F.lead("start").over(of_payment))
-    gone = F.struct(*[(F.col("payment_id") if f.name == "transactionId" else F.lit(None).cast(f.dataType)).alias(f.name)
-                      for f in joined.schema["row"].dataType])
     ends = F.col("end").isNotNull() & ~F.col("end").eqNullSafe(F.col("next_start"))
     # Both changes come from one row, so that the join runs once.
-    changes = F.array(F.struct(F.col("start").alias("day"), F.lit("upsert").alias("op"), "row"),
-                      F.when(ends, F.struct(F.col("end").alias("day"), F.lit("delete").alias("op"), gone.alias("row"))))
-    return seen.select(F.explode(changes).alias("change")).where("change is not null").select(
-        F.col("change.day").cast("timestamp").alias("batch_start"), "change.op", "change.row.*").select(
-        "batch_start", "op", *JOINED_COLUMNS)
+    changes = F.array(F.struct(F.col("start").alias("day"), F.lit("upsert").alias("op")),
+                      F.when(ends, F.struct(F.col("end").alias("day"), F.lit("delete").alias("op"))))
+    held = [F.col(c) if c == "transactionId" else F.when(F.col("change.op") == "upsert", F.col(c)).alias(c) for c in JOINED_COLUMNS]
+    return seen.withColumn("change", F.explode(changes)).where("change is not null").select(
+        F.col("change.day").cast("timestamp").alias("batch_start"), "change.op", *held)
 
 
 def daily_turnover_restatements(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,26 @@ def test_turnover_without_standing_payments_or_days(spark, scratch):
     first, second = T0.date(), next_day.date()
     assert {tuple(r) for r in history.daily_turnover_restatements(spark, scratch).collect()} == {
         (first, first, 1, 5.0), (first, second, 0, 0.0), (second, second, 1, 7.0), (None, second, 0, 0.0)}
+
+
+def test_daily_changes_keep_null_values_and_clear_deleted_rows(spark, scratch):
+    """One payment without an amount loses its account's name for a day; another moves between accounts; rows come twice."""
+    days = [T0 + dt.timedelta(days=n) for n in range(3)]
+    pays = [pay("p", "a", 1, None), pay("q", "a", 2, 5.0), pay("q", "b", 3, 5.0), pay("n", None, 4), pay("s", "b", 5)]
+    accounts = [acct("a", "Fischer", 1), acct("b", "Fischer", 2), acct("a", "Meier", 3), acct("a", "Fischer", 4)]
+    arrivals = [("card_payments", 1, 0), ("card_payments", 2, 0), ("card_payments", 3, 1), ("card_payments", 4, 0),
+                ("account_updates", 1, 0), ("account_updates", 2, 0), ("account_updates", 3, 1), ("account_updates", 4, 2)]
+    write_table(pays * 2, PAYMENT, scratch, "card_payments")
+    write_table(accounts * 2, ACCOUNT, scratch, "account_updates")
+    write_table([{"log_name": name, "log_partition": 0, "log_offset": n, "arrived_ts": days[day]} for name, n, day in arrivals * 2],
+                ARRIVAL, scratch, "log_arrivals")
+    card = (9100002000000001, "Debit")
+
+    def row(day, payment, account, amount):
+        return (days[day].date(), "upsert", account, "Ana", "Fischer", "Weg 1", "Bern", payment, *card, amount)
+
+    changes = history.fischer_join_daily_changes(spark, scratch).withColumn("batch_start", F.to_date("batch_start"))
+    got = sorted(map(tuple, changes.collect()), key=lambda r: (r[0], r[7]))
+    assert got == [row(0, "p", "a", None), row(0, "q", "a", 5.0),
+                   (days[1].date(), "delete", None, None, None, None, None, "p", None, None, None),
+                   row(1, "q", "b", 5.0), row(2, "p", "a", None)]

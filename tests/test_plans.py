@@ -82,3 +82,8 @@ def test_periods_share_the_shuffle_of_the_newest_versions(spark):
 def test_turnover_reads_the_payment_versions_once(spark, sf001):
     leaves = history.daily_turnover_restatements(spark, sf001)._jdf.queryExecution().optimizedPlan().collectLeaves()
     assert leaves.size() == 2  # the payment log and its arrivals
+
+
+def test_joined_periods_are_shuffled_as_plain_columns(spark, sf001):
+    text = plan_text(history.fischer_join_daily_changes(spark, sf001))
+    assert "Exchange hashpartitioning(transactionId" in text and "struct(accountId" not in text

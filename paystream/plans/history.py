@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.operators.history import newest_at, periods
@@ -25,11 +25,15 @@ def arrived(log: DataFrame, arrivals: DataFrame, log_name: str) -> DataFrame:
     return unique_records(log.repartition("log_partition", "log_offset")).join(when, here).drop("_part", "_offset")
 
 
-def _arrived_by_day(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
-    """The newest version of every key on each day on which one arrived."""
+def _arrived_by_day(spark: SparkSession, folder: str, name: str, columns: list[str | Column]) -> DataFrame:
+    """The newest version of every key, the first of ``columns``, on each day on which one arrived.
+
+    Times of arrival are cut to days before they are shuffled.
+    """
     log = read_table(spark, folder, name).select(*columns, "log_partition", "log_offset", "deleted")
-    rows = arrived(log, read_table(spark, folder, "log_arrivals"), name).withColumn("day", F.to_date("arrived_ts"))
-    return newest_at(rows.drop("arrived_ts", "log_partition"), columns[0], "day")
+    arrivals = read_table(spark, folder, "log_arrivals").withColumn("arrived_ts", F.to_date("arrived_ts"))
+    rows = arrived(log, arrivals, name).withColumnRenamed("arrived_ts", "day")
+    return newest_at(rows.drop("log_partition"), columns[0], "day")
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +80,7 @@ def daily_turnover_restatements(spark: SparkSession, folder: str) -> DataFrame:
     Payments with the same day, first close and last close are summed once; a
     close adds up those sums, so an amount that was corrected leaves no trace.
     """
-    versions = _arrived_by_day(spark, folder, "card_payments", ["payment_id", "event_ts", "amount"]).withColumn(
-        "payment_day", F.to_date("event_ts"))
+    versions = _arrived_by_day(spark, folder, "card_payments", ["payment_id", F.to_date("event_ts").alias("payment_day"), "amount"])
     standing = periods(versions, "payment_id", "day", ["payment_day", "amount"], ~F.col("deleted"))
     sums = standing.groupBy("payment_day", "valid_from", "valid_to").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
     # Every sum is set against all closes of its day, so that a close after which no payment stands is there too.

@@ -87,3 +87,9 @@ def test_turnover_reads_the_payment_versions_once(spark, sf001):
 def test_joined_periods_are_shuffled_as_plain_columns(spark, sf001):
     text = plan_text(history.fischer_join_daily_changes(spark, sf001))
     assert "Exchange hashpartitioning(transactionId" in text and "struct(accountId" not in text
+
+
+def test_turnover_shuffles_days_instead_of_times(spark, sf001):
+    text = plan_text(history.daily_turnover_restatements(spark, sf001))
+    log, arrivals = text.split("Exchange hashpartitioning(log_partition")[1].split("Exchange hashpartitioning(_part")
+    assert re.search(r"cast\(event_ts#\d+ as date\)", log) and re.search(r"cast\(arrived_ts#\d+ as date\)", arrivals)
